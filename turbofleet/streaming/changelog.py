@@ -1,0 +1,47 @@
+"""Publish a streaming aggregate's updates as an append-only change log.
+
+A stateful aggregation in ``update`` mode emits, per micro-batch, the groups
+whose state changed.  Each batch is written to ``<path>/batch_id=<n>``, and a
+retried batch overwrites its own folder, so the log stays exactly-once even
+though ``foreachBatch`` itself is at-least-once.  ``read_latest`` folds the
+log into the current table: per key, the row from the highest batch.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from turbofleet.sources.storage import has_children
+
+BATCH_COLUMN = "batch_id"
+
+
+def changelog_writer(path: str, finish: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function writing ``finish(batch)`` under its batch id."""
+    root = path.rstrip("/")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        finish(batch).write.mode("overwrite").parquet(f"{root}/{BATCH_COLUMN}={batch_id}")
+
+    return write
+
+
+def read_latest(spark: SparkSession, path: str, keys: Sequence[str], schema: T.StructType) -> DataFrame:
+    """The latest published row of every key (NULL keys included).
+
+    ``schema`` is the published table's schema; an empty log gives no rows.
+    """
+    columns = schema.fieldNames()
+    if not has_children(spark, path):
+        return spark.createDataFrame([], schema)
+    log_schema = T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])
+    log = spark.read.schema(log_schema).parquet(path)
+    value_cols = [c for c in columns if c not in keys]
+    latest = log.groupBy(*keys).agg(
+        F.max_by(F.struct(*[F.col(c) for c in value_cols]), F.col(BATCH_COLUMN)).alias("_row")
+    )
+    return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in value_cols]).select(*columns)
