@@ -11,6 +11,7 @@ and return what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from turbofleet.functions.labels import DEFAULT_RULES, with_limit
 from turbofleet.operators import audits, raw, summary, views
@@ -305,3 +306,15 @@ def stream_message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_from_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch form of the Silver transform over the message table."""
     return to_silver(tables.read_messages(spark, data_dir))
+
+
+def local_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted cycle lines whose local engine id lies outside 1..1000.
+
+    Such ids collide with the next file's range once offset by 1000 x file
+    position, silently merging two engines in every downstream report.
+    """
+    lines = tables.read_cycle_lines(spark, data_dir)
+    return raw.check_local_ids(raw.parse_lines(lines)).select(
+        "file_name", "line_no", raw.position_from_name().alias("position"), F.col("engine_id").alias("local_id"), "cycle"
+    )
