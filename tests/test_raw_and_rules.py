@@ -177,6 +177,11 @@ def test_grades_use_rounded_maximum(spark):
     ([float("-inf"), float("inf")], NAN),
     ([None, 2.0], 2.0),
     ([None], None),
+    ([-0.015, 0.0], -0.01),  # half away from zero, like ROUND
+    ([-1.0, -2.0], -1.5),
+    ([250000.005, 250000.015], 250000.01),  # values beyond the integer fast path
+    ([250000.005, 0.005], 125000.01),
+    ([643.495, 643.515, 643.505], 643.51),
 ])
 def test_exact_means(spark, values, expected):
     from turbofleet.functions.numeric import finish_mean, mean_parts

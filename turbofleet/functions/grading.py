@@ -36,11 +36,15 @@ class GradePolicy:
 DEFAULT_POLICY = GradePolicy()
 
 
-def _branches(policy: GradePolicy, anomalies: Column, max_temperature: Column):
+def _branches(policy: GradePolicy, anomalies: str, max_temperature: str):
     return [
-        (anomalies > F.lit(policy.critical_above), CRITICAL, REASON_CRITICAL),
-        (anomalies > F.lit(policy.warning_above), WARNING, REASON_WARNING_COUNT),
-        (max_temperature > F.lit(float(policy.max_temperature_above)), WARNING, REASON_WARNING_TEMPERATURE),
+        (f"`{anomalies}` > {int(policy.critical_above)}", CRITICAL, REASON_CRITICAL),
+        (f"`{anomalies}` > {int(policy.warning_above)}", WARNING, REASON_WARNING_COUNT),
+        (
+            f"`{max_temperature}` > CAST({float(policy.max_temperature_above)!r} AS DOUBLE)",
+            WARNING,
+            REASON_WARNING_TEMPERATURE,
+        ),
     ]
 
 
@@ -50,11 +54,8 @@ def health_status(
     max_temperature: str = "max_temperature",
 ) -> Column:
     """Grade column from an anomaly total and a rounded maximum temperature."""
-    branches = _branches(policy, F.col(anomalies), F.col(max_temperature))
-    expr = F.when(branches[0][0], branches[0][1])
-    for test, grade, _ in branches[1:]:
-        expr = expr.when(test, grade)
-    return expr.otherwise(HEALTHY)
+    cases = " ".join(f"WHEN {test} THEN '{grade}'" for test, grade, _ in _branches(policy, anomalies, max_temperature))
+    return F.expr(f"CASE {cases} ELSE '{HEALTHY}' END")
 
 
 def grade_reason(
@@ -63,8 +64,5 @@ def grade_reason(
     max_temperature: str = "max_temperature",
 ) -> Column:
     """The grading branch that decided the grade."""
-    branches = _branches(policy, F.col(anomalies), F.col(max_temperature))
-    expr = F.when(branches[0][0], branches[0][2])
-    for test, _, reason in branches[1:]:
-        expr = expr.when(test, reason)
-    return expr.otherwise(REASON_HEALTHY)
+    cases = " ".join(f"WHEN {test} THEN '{why}'" for test, _, why in _branches(policy, anomalies, max_temperature))
+    return F.expr(f"CASE {cases} ELSE '{REASON_HEALTHY}' END")

@@ -30,14 +30,14 @@ class Rule:
     comparison: str  # ">" or "<"
     limit: float
 
+    def test_sql(self) -> str:
+        """The test as a SQL predicate (the limit as a DOUBLE literal)."""
+        if self.comparison not in (">", "<"):
+            raise ValueError(f"unsupported comparison {self.comparison!r}")
+        return f"`{self.column}` {self.comparison} CAST({float(self.limit)!r} AS DOUBLE)"
+
     def test(self) -> Column:
-        value = F.col(self.column)
-        limit = F.lit(float(self.limit))
-        if self.comparison == ">":
-            return value > limit
-        if self.comparison == "<":
-            return value < limit
-        raise ValueError(f"unsupported comparison {self.comparison!r}")
+        return F.expr(self.test_sql())
 
 
 # Default limits: temperature above 643.0, pressure below 553.0,
@@ -56,19 +56,23 @@ def with_limit(rules: Sequence[Rule], label: str, limit: float) -> tuple[Rule, .
     return tuple(replace(r, limit=limit) if r.label == label else r for r in rules)
 
 
+def anomaly_label_sql(rules: Sequence[Rule] = DEFAULT_RULES) -> str:
+    """The labelling rule as one SQL CASE expression."""
+    branches = " ".join(f"WHEN {r.test_sql()} THEN '{r.label}'" for r in rules)
+    return f"CASE {branches} ELSE '{NORMAL}' END" if rules else f"'{NORMAL}'"
+
+
 def anomaly_label(rules: Sequence[Rule] = DEFAULT_RULES) -> Column:
-    """A string column naming the first rule the row breaks, else NORMAL."""
-    if not rules:
-        return F.lit(NORMAL)
-    expr = None
-    for rule in rules:
-        expr = F.when(rule.test(), F.lit(rule.label)) if expr is None else expr.when(rule.test(), F.lit(rule.label))
-    return expr.otherwise(F.lit(NORMAL))
+    """A string column naming the first rule the row breaks, else NORMAL.
+
+    Built as one SQL expression, so composing it costs a single call into
+    the JVM however many rules there are.
+    """
+    return F.expr(anomaly_label_sql(rules))
 
 
 def is_anomaly(rules: Sequence[Rule] = DEFAULT_RULES) -> Column:
     """True when the row breaks any rule (its label is not NORMAL)."""
-    expr = F.lit(False)
-    for rule in rules:
-        expr = expr | F.coalesce(rule.test(), F.lit(False))
-    return expr
+    if not rules:
+        return F.lit(False)
+    return F.expr(" OR ".join(f"coalesce({r.test_sql()}, false)" for r in rules))

@@ -1,14 +1,22 @@
 """Exact, order-independent means rounded half up.
 
-A floating-point average depends on summation order, which depends on how the
-rows happen to be partitioned; on a rounding tie that moves the second decimal.
-Finite values are therefore averaged as decimals, which add exactly in any
-order, and only the final mean is rounded.  Non-finite values keep IEEE
-semantics: any NaN, or both infinities, gives NaN; one infinity gives itself.
-
+A floating-point average depends on summation order, which depends on how
+rows happen to be partitioned; on a rounding tie that moves the second
+decimal.  Means here are computed exactly instead, without a per-row decimal
+conversion (which would build a ``BigDecimal`` for every value):
+
+* a finite value below 1e5 in magnitude is scaled to an integer number of
+  1e-10 units with ``rint(x * 1e10)``, exact for such values, and split into
+  three signed parts below 1e6 that are summed as plain longs, so a group can
+  hold trillions of readings before any part could overflow;
+* larger finite values (normally none) are summed as decimals;
+* non-finite values are summed as doubles, which gives IEEE semantics for
+  free: any NaN, or both infinities, is NaN; one infinity is itself.
+
+The final mean is rounded half up with integer arithmetic on the exact sum.
 The aggregate is split into parts (``mean_parts``) and a finishing expression
-(``finish_mean``) so that the same parts serve batch aggregation and the
-stateful streaming aggregation, where the finish runs after the state update.
+(``finish_mean``) so the same parts serve batch aggregation and the stateful
+streaming aggregation, where the finish runs after the state update.
 """
 
 from __future__ import annotations
@@ -17,44 +25,60 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Ten decimal places hold sensor readings exactly; 28 digits leave room for
-# sums over very large histories.
-EXACT_DECIMAL = T.DecimalType(28, 10)
-
-_POS_INF = float("inf")
-_NEG_INF = float("-inf")
+# Values are exact to ten decimal places.
+SCALE_DIGITS = 10
+SMALL_LIMIT = "100000"
+_PART = "1000000"
+_INF = "CAST('Infinity' AS DOUBLE)"
 
 
-def _finite(value: Column) -> Column:
-    return F.when(~F.isnan(value) & (value != F.lit(_POS_INF)) & (value != F.lit(_NEG_INF)), value)
+def _names(column: str, prefix: str | None) -> dict[str, str]:
+    p = prefix or column
+    return {k: f"_{p}_{k}" for k in ("hi", "mid", "lo", "big", "nonfinite", "n")}
 
 
 def mean_parts(column: str, prefix: str | None = None) -> list[Column]:
     """Aggregate expressions whose combination ``finish_mean`` turns into a mean."""
-    p = prefix or column
-    value = F.col(column)
+    n = _names(column, prefix)
+    c = f"`{column}`"
+    units = f"CASE WHEN abs({c}) < {SMALL_LIMIT} THEN CAST(rint({c} * 1e{SCALE_DIGITS}) AS BIGINT) END"
+    finite = f"(NOT isnan({c}) AND abs({c}) != {_INF})"
     return [
-        F.avg(_finite(value).try_cast(EXACT_DECIMAL)).alias(f"_{p}_dec_mean"),
-        F.count_if(F.isnan(value)).alias(f"_{p}_nan"),
-        F.count_if(value == F.lit(_POS_INF)).alias(f"_{p}_pos_inf"),
-        F.count_if(value == F.lit(_NEG_INF)).alias(f"_{p}_neg_inf"),
+        F.expr(f"sum(({units}) div {_PART}{_PART[1:]}) AS `{n['hi']}`"),
+        F.expr(f"sum((({units}) div {_PART}) % {_PART}) AS `{n['mid']}`"),
+        F.expr(f"sum(({units}) % {_PART}) AS `{n['lo']}`"),
+        F.expr(
+            f"sum(CASE WHEN abs({c}) >= {SMALL_LIMIT} AND {finite} "
+            f"THEN try_cast({c} AS DECIMAL(38,{SCALE_DIGITS})) END) AS `{n['big']}`"
+        ),
+        F.expr(f"sum(CASE WHEN NOT {finite} THEN {c} END) AS `{n['nonfinite']}`"),
+        F.expr(f"count(CASE WHEN {finite} THEN 1 END) AS `{n['n']}`"),
     ]
 
 
 def mean_part_names(column: str, prefix: str | None = None) -> list[str]:
-    p = prefix or column
-    return [f"_{p}_dec_mean", f"_{p}_nan", f"_{p}_pos_inf", f"_{p}_neg_inf"]
+    return list(_names(column, prefix).values())
 
 
 def finish_mean(column: str, prefix: str | None = None, scale: int = 2) -> Column:
     """Mean of the non-NULL values, rounded half up to ``scale`` places."""
-    p = prefix or column
-    nan_n, pos_n, neg_n = F.col(f"_{p}_nan"), F.col(f"_{p}_pos_inf"), F.col(f"_{p}_neg_inf")
-    return (
-        F.when((nan_n > 0) | ((pos_n > 0) & (neg_n > 0)), F.lit(float("nan")))
-        .when(pos_n > 0, F.lit(_POS_INF))
-        .when(neg_n > 0, F.lit(_NEG_INF))
-        .otherwise(F.round(F.col(f"_{p}_dec_mean"), scale).cast(T.DoubleType()))
+    n = _names(column, prefix)
+    dec = "DECIMAL(38,0)"
+    zero = f"CAST(0 AS {dec})"
+
+    def part(name: str) -> str:
+        return f"coalesce(CAST(`{n[name]}` AS {dec}), {zero})"
+
+    total = (
+        f"({part('hi')} * 1{'0' * 12} + {part('mid')} * {_PART} + {part('lo')} "
+        f"+ coalesce(CAST(`{n['big']}` * 1{'0' * SCALE_DIGITS} AS {dec}), {zero}))"
+    )
+    half = f"(CAST(`{n['n']}` AS {dec}) * 1{'0' * (SCALE_DIGITS - int(scale))})"
+    return F.expr(
+        f"CASE WHEN `{n['nonfinite']}` IS NOT NULL THEN `{n['nonfinite']}` "
+        f"WHEN `{n['n']}` = 0 THEN CAST(NULL AS DOUBLE) "
+        f"WHEN {total} >= 0 THEN CAST((2 * {total} + {half}) div (2 * {half}) AS DOUBLE) / 1{'0' * int(scale)} "
+        f"ELSE -CAST((-2 * {total} + {half}) div (2 * {half}) AS DOUBLE) / 1{'0' * int(scale)} END"
     )
 
 

@@ -16,7 +16,13 @@ from pyspark.sql import types as T
 from turbofleet.schemas import RAW_FIELD_COUNT, RAW_FIELD_NAMES
 
 FIELD_PATTERN = r"[^ \t\r\n]+"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# A decimal number with optional sign, point and exponent (no backslashes,
+# so the same text works inside SQL string literals).
+NUMBER = r"[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?"
+DECIMAL_PATTERN = rf"^{NUMBER}$"
+_SEP = r"[ \t\r\n]"
+# The first 26 fields of a line are all decimal numbers.
+LEADING_NUMBERS_PATTERN = rf"^{_SEP}*(?:{NUMBER}{_SEP}+){{{RAW_FIELD_COUNT - 1}}}{NUMBER}(?:{_SEP}|$)"
 
 SHORT = "SHORT"
 NON_NUMERIC = "NON_NUMERIC"
@@ -31,33 +37,41 @@ def is_decimal(field: Column) -> Column:
     return field.rlike(DECIMAL_PATTERN)
 
 
-def leading_fields_numeric(fields: Column, n: int = RAW_FIELD_COUNT) -> Column:
-    """True when every one of the first ``n`` fields present is a decimal number."""
-    return F.forall(F.slice(fields, 1, n), lambda f: f.rlike(DECIMAL_PATTERN))
+def leading_fields_numeric(line: Column) -> Column:
+    """True when the line has at least 26 fields and the first 26 are decimal numbers.
 
+    One anchored pattern over the line, evaluated in generated code, instead
+    of a per-field check.
+    """
+    return line.rlike(LEADING_NUMBERS_PATTERN)
 
-def reject_reason(fields: Column) -> Column:
+
+def reject_reason(line: Column, fields: Column) -> Column:
     """SHORT, NON_NUMERIC or NULL for a readable line (SHORT wins)."""
     return (
         F.when(F.size(fields) == 0, F.lit(None).cast(T.StringType()))
         .when(F.size(fields) < RAW_FIELD_COUNT, F.lit(SHORT))
-        .when(~leading_fields_numeric(fields), F.lit(NON_NUMERIC))
+        .when(~leading_fields_numeric(line), F.lit(NON_NUMERIC))
     )
 
 
-def field_as_double(fields: Column, index: int) -> Column:
-    """Field ``index`` (0-based) as a double, NULL when absent or not numeric."""
-    token = F.get(fields, index)
-    return F.when(is_decimal(token), token.try_cast(T.DoubleType()))
-
+def _field_sql(fields: str, index: int, checked: bool) -> str:
+    token = f"get(`{fields}`, {index})"
+    as_double = f"try_cast({token} AS DOUBLE)"
+    return as_double if checked else f"CASE WHEN {token} RLIKE '{DECIMAL_PATTERN}' THEN {as_double} END"
 
-def field_as_int(fields: Column, index: int) -> Column:
-    """Field ``index`` truncated toward zero, so ``12.0`` reads as 12."""
-    return field_as_double(fields, index).try_cast(T.IntegerType())
 
+def typed_fields(fields: str, checked: bool) -> list[Column]:
+    """The 26 raw columns from the array column ``fields``, typed and named by position.
 
-def typed_fields(fields: Column) -> list[Column]:
-    """The 26 raw columns, typed and named by position."""
-    cols = [field_as_int(fields, 0).alias(RAW_FIELD_NAMES[0]), field_as_int(fields, 1).alias(RAW_FIELD_NAMES[1])]
-    cols += [field_as_double(fields, i).alias(RAW_FIELD_NAMES[i]) for i in range(2, RAW_FIELD_COUNT)]
+    ``checked`` says the first 26 fields are already known to be decimal
+    numbers; otherwise a field that is absent or not numeric gives NULL.
+    Ids and cycles are truncated toward zero, so ``12.0`` reads as 12.
+    """
+    cols = []
+    for i, name in enumerate(RAW_FIELD_NAMES):
+        value = _field_sql(fields, i, checked)
+        if i < 2:
+            value = f"try_cast({value} AS INT)"
+        cols.append(F.expr(f"{value} AS `{name}`"))
     return cols

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from turbofleet.functions.text import reject_reason, split_fields, typed_fields
+from turbofleet.functions.text import leading_fields_numeric, reject_reason, split_fields, typed_fields
 from turbofleet.schemas import RAW_FIELD_NAMES
 
 ID_STRIDE = 1000
@@ -33,20 +33,19 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ``engine_id`` is the local id as written in the file.
     """
     tok = _tokenized(lines)
-    return tok.where(F.size(_FIELDS) > 0).where(reject_reason(F.col(_FIELDS)).isNull()).select(
-        "file_name", "line_no", *typed_fields(F.col(_FIELDS))
-    )
+    accepted = tok.where(leading_fields_numeric(F.col("line")))
+    return accepted.select("file_name", "line_no", *typed_fields(_FIELDS, checked=True))
 
 
 def parse_lines_lenient(lines: DataFrame) -> DataFrame:
     """Every non-blank line, with NULL in each column whose field is absent or not numeric."""
     tok = _tokenized(lines)
-    return tok.where(F.size(_FIELDS) > 0).select("file_name", "line_no", *typed_fields(F.col(_FIELDS)))
+    return tok.where(F.size(_FIELDS) > 0).select("file_name", "line_no", *typed_fields(_FIELDS, checked=False))
 
 
 def reject_lines(lines: DataFrame) -> DataFrame:
     """Lines that cannot be read as a reading: reason SHORT or NON_NUMERIC."""
-    tok = _tokenized(lines).withColumn("reason", reject_reason(F.col(_FIELDS)))
+    tok = _tokenized(lines).withColumn("reason", reject_reason(F.col("line"), F.col(_FIELDS)))
     return tok.where(F.col("reason").isNotNull()).select(
         "file_name", "line_no", "line", "reason", F.size(_FIELDS).cast(T.IntegerType()).alias("field_count")
     )

@@ -16,15 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from turbofleet.functions.grading import DEFAULT_POLICY, GradePolicy, grade_reason, health_status
-from turbofleet.functions.labels import DEFAULT_RULES, Rule, anomaly_label
+from turbofleet.functions.labels import DEFAULT_RULES, Rule, anomaly_label, is_anomaly
 from turbofleet.functions.numeric import finish_mean, mean_parts, round_half_up
 from turbofleet.schemas import (
-    GOLD_COLUMNS,
     HIGH_FUEL_FLOW,
     HIGH_TEMPERATURE,
     LABEL_COUNT_COLUMNS,
     LOW_PRESSURE,
-    NORMAL,
     SUMMARY_SCHEMA,
 )
 
@@ -44,8 +42,11 @@ def relabel(readings: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, output:
     return readings.withColumn(output, anomaly_label(rules))
 
 
-def summary_aggregates(label: Column, with_freshness: bool = True) -> list[Column]:
-    """The aggregate expressions of one engine's summary (before finishing)."""
+def summary_aggregates(label: str = LABEL_COLUMN, with_freshness: bool = True) -> list[Column]:
+    """The aggregate expressions of one engine's summary (before finishing).
+
+    ``label`` names a column holding each reading's current label.
+    """
     aggs = [
         F.count(F.lit(1)).alias("total_records"),
         F.min("cycle").alias("first_cycle"),
@@ -54,50 +55,60 @@ def summary_aggregates(label: Column, with_freshness: bool = True) -> list[Colum
     ]
     for channel in MEAN_COLUMNS.values():
         aggs += mean_parts(channel)
-    aggs += [F.count_if(label == F.lit(lbl)).alias(col) for lbl, col in LABEL_COUNT_COLUMNS.items()]
+    aggs += [F.expr(f"count_if(`{label}` = '{lbl}') AS `{col}`") for lbl, col in LABEL_COUNT_COLUMNS.items()]
     if with_freshness:
         aggs.append(F.max("processed_at").alias("last_processed_at"))
     return aggs
 
 
-def finish_summary(aggregated: DataFrame, with_freshness: bool = True) -> DataFrame:
-    """Rounded statistics in Gold column order from ``summary_aggregates`` output."""
-    cols = [
-        F.col("engine_id"),
-        F.col("total_records"),
-        F.col("first_cycle"),
-        F.col("latest_cycle"),
-        finish_mean("temperature_sensor").alias("avg_temperature"),
-        round_half_up(F.col("_max_temperature")).alias("max_temperature"),
-        finish_mean("pressure_sensor").alias("avg_pressure"),
-        finish_mean("rpm_sensor").alias("avg_rpm"),
-        finish_mean("fuel_flow_sensor").alias("avg_fuel_flow"),
-        *[F.col(c) for c in LABEL_COUNT_COLUMNS.values()],
-    ]
+def labelled_channels(readings: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, with_freshness: bool = True) -> DataFrame:
+    """The columns a summary reads, plus each reading's current label."""
+    cols = ["engine_id", "cycle", *MEAN_COLUMNS.values()]
     if with_freshness:
-        cols.append(F.col("last_processed_at"))
+        cols.append("processed_at")
+    return readings.select(*cols, anomaly_label(rules).alias(LABEL_COLUMN))
+
+
+def finish_summary(aggregated: DataFrame, with_freshness: bool = True) -> DataFrame:
+    """Rounded statistics in Gold column order and types from ``summary_aggregates`` output."""
+    types = {f.name: f.dataType.simpleString() for f in SUMMARY_SCHEMA.fields}
+    exprs = {
+        "engine_id": "engine_id",
+        "total_records": "total_records",
+        "first_cycle": "first_cycle",
+        "latest_cycle": "latest_cycle",
+        "max_temperature": "round(_max_temperature, 2)",
+        **{c: f"`{c}`" for c in LABEL_COUNT_COLUMNS.values()},
+        "last_processed_at": "last_processed_at",
+    }
+    cols = []
+    for name in SUMMARY_SCHEMA.fieldNames():
+        if name == "last_processed_at" and not with_freshness:
+            continue
+        if name in MEAN_COLUMNS:
+            cols.append(finish_mean(MEAN_COLUMNS[name]).alias(name))
+        else:
+            cols.append(F.expr(f"CAST({exprs[name]} AS {types[name]}) AS `{name}`"))
     return aggregated.select(*cols)
 
 
 def summarize_engines(readings: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
     """One row per engine: extent, rounded statistics, label counts, freshness."""
-    label = anomaly_label(rules)
-    aggregated = readings.groupBy("engine_id").agg(*summary_aggregates(label))
-    out = finish_summary(aggregated)
-    return out.select(*[F.col(f.name).cast(f.dataType) for f in SUMMARY_SCHEMA.fields])
+    aggregated = labelled_channels(readings, rules).groupBy("engine_id").agg(*summary_aggregates())
+    return finish_summary(aggregated)
+
+
+ANOMALY_TOTAL_SQL = " + ".join(f"`{LABEL_COUNT_COLUMNS[lbl]}`" for lbl in (HIGH_TEMPERATURE, LOW_PRESSURE, HIGH_FUEL_FLOW))
 
 
 def anomaly_total() -> Column:
-    return (
-        F.col(LABEL_COUNT_COLUMNS[HIGH_TEMPERATURE])
-        + F.col(LABEL_COUNT_COLUMNS[LOW_PRESSURE])
-        + F.col(LABEL_COUNT_COLUMNS[HIGH_FUEL_FLOW])
-    ).cast(T.LongType())
+    return F.expr(f"CAST({ANOMALY_TOTAL_SQL} AS BIGINT)")
 
 
 def grade(summary: DataFrame, policy: GradePolicy = DEFAULT_POLICY) -> DataFrame:
     """Add ``total_anomaly_count`` and ``health_status`` to a summary."""
-    return summary.withColumn("total_anomaly_count", anomaly_total()).withColumn("health_status", health_status(policy))
+    with_total = summary.select("*", anomaly_total().alias("total_anomaly_count"))
+    return with_total.select("*", health_status(policy).alias("health_status"))
 
 
 def engine_health(
@@ -111,9 +122,14 @@ def engine_health(
     ``updated_at`` defaults to ``current_timestamp()``, which Spark fixes once
     per query, so every row carries the same value.
     """
-    stamp = F.current_timestamp() if updated_at is None else updated_at
-    graded = grade(summarize_engines(readings, rules), policy)
-    return graded.withColumn("analytics_updated_at", stamp.cast(T.TimestampType())).select(*GOLD_COLUMNS)
+    stamp = F.current_timestamp() if updated_at is None else updated_at.cast(T.TimestampType())
+    summary = summarize_engines(readings, rules).select("*", anomaly_total().alias("total_anomaly_count"))
+    return summary.select(
+        *SUMMARY_SCHEMA.fieldNames(),
+        "total_anomaly_count",
+        health_status(policy).alias("health_status"),
+        stamp.alias("analytics_updated_at"),
+    )
 
 
 def grade_reasons(gold: DataFrame, policy: GradePolicy = DEFAULT_POLICY) -> DataFrame:
@@ -128,10 +144,15 @@ def threshold_what_if(
     policy: GradePolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Grades under the current and a proposed rule set, in one aggregation pass."""
-    current, proposed = anomaly_label(rules), anomaly_label(proposed_rules)
-    agg = readings.groupBy("engine_id").agg(
-        F.count_if(current != F.lit(NORMAL)).alias("_current_anomalies"),
-        F.count_if(proposed != F.lit(NORMAL)).alias("_proposed_anomalies"),
+    labels = readings.select(
+        "engine_id",
+        "temperature_sensor",
+        is_anomaly(rules).alias("_current"),
+        is_anomaly(proposed_rules).alias("_proposed"),
+    )
+    agg = labels.groupBy("engine_id").agg(
+        F.count_if("_current").alias("_current_anomalies"),
+        F.count_if("_proposed").alias("_proposed_anomalies"),
         round_half_up(F.max("temperature_sensor")).alias("_max_temperature"),
     )
     out = agg.select(

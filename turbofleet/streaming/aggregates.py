@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from turbofleet.functions.grading import DEFAULT_POLICY, GradePolicy
 from turbofleet.functions.labels import DEFAULT_RULES, Rule, anomaly_label
 from turbofleet.operators.messages import decode_messages
-from turbofleet.operators.summary import finish_summary, grade, summary_aggregates
+from turbofleet.operators.summary import finish_summary, grade, labelled_channels, summary_aggregates
 from turbofleet.schemas import GOLD_SCHEMA
 from turbofleet.streaming.changelog import changelog_writer, read_latest
 from turbofleet.streaming.ingest import DEFAULT_TRIGGER, apply_trigger
@@ -41,8 +41,8 @@ LABEL_TOTALS_SCHEMA = T.StructType(
 
 def engine_health_updates(messages: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
     """Streaming aggregate of the summary parts per engine (not yet finished)."""
-    readings = decode_messages(messages, keep=[])
-    return readings.groupBy("engine_id").agg(*summary_aggregates(anomaly_label(rules), with_freshness=False))
+    readings = labelled_channels(decode_messages(messages, keep=[]), rules, with_freshness=False)
+    return readings.groupBy("engine_id").agg(*summary_aggregates(with_freshness=False))
 
 
 def finish_engine_health(policy: GradePolicy = DEFAULT_POLICY):
