@@ -184,10 +184,10 @@ def test_grades_use_rounded_maximum(spark):
     ([643.495, 643.515, 643.505], 643.51),
 ])
 def test_exact_means(spark, values, expected):
-    from turbofleet.functions.numeric import finish_mean, mean_parts
+    from turbofleet.functions.numeric import finish_mean, mean_parts, mean_total
 
     df = spark.createDataFrame([(v,) for v in values], "x double")
-    got = df.agg(*mean_parts("x")).select(finish_mean("x").alias("m")).first().m
+    got = df.agg(*mean_parts("x")).select("*", mean_total("x")).select(finish_mean("x").alias("m")).first().m
     if expected is None:
         assert got is None
     elif expected != expected:

@@ -60,8 +60,8 @@ def mean_part_names(column: str, prefix: str | None = None) -> list[str]:
     return list(_names(column, prefix).values())
 
 
-def finish_mean(column: str, prefix: str | None = None, scale: int = 2) -> Column:
-    """Mean of the non-NULL values, rounded half up to ``scale`` places."""
+def mean_total(column: str, prefix: str | None = None) -> Column:
+    """The exact sum of the finite values, in 1e-10 units (first finishing step)."""
     n = _names(column, prefix)
     dec = "DECIMAL(38,0)"
     zero = f"CAST(0 AS {dec})"
@@ -69,16 +69,24 @@ def finish_mean(column: str, prefix: str | None = None, scale: int = 2) -> Colum
     def part(name: str) -> str:
         return f"coalesce(CAST(`{n[name]}` AS {dec}), {zero})"
 
-    total = (
-        f"({part('hi')} * 1{'0' * 12} + {part('mid')} * {_PART} + {part('lo')} "
-        f"+ coalesce(CAST(`{n['big']}` * 1{'0' * SCALE_DIGITS} AS {dec}), {zero}))"
+    return F.expr(
+        f"{part('hi')} * 1{'0' * 12} + {part('mid')} * {_PART} + {part('lo')} "
+        f"+ coalesce(CAST(`{n['big']}` * 1{'0' * SCALE_DIGITS} AS {dec}), {zero}) AS `_{prefix or column}_total`"
     )
-    half = f"(CAST(`{n['n']}` AS {dec}) * 1{'0' * (SCALE_DIGITS - int(scale))})"
+
+
+def finish_mean(column: str, prefix: str | None = None, scale: int = 2) -> Column:
+    """Mean of the non-NULL values, rounded half up (away from zero) to ``scale`` places.
+
+    Reads the parts and the ``mean_total`` column of the same channel.
+    """
+    n = _names(column, prefix)
+    total = f"`_{prefix or column}_total`"
+    half = f"(CAST(`{n['n']}` AS DECIMAL(38,0)) * 1{'0' * (SCALE_DIGITS - int(scale))})"
     return F.expr(
         f"CASE WHEN `{n['nonfinite']}` IS NOT NULL THEN `{n['nonfinite']}` "
         f"WHEN `{n['n']}` = 0 THEN CAST(NULL AS DOUBLE) "
-        f"WHEN {total} >= 0 THEN CAST((2 * {total} + {half}) div (2 * {half}) AS DOUBLE) / 1{'0' * int(scale)} "
-        f"ELSE -CAST((-2 * {total} + {half}) div (2 * {half}) AS DOUBLE) / 1{'0' * int(scale)} END"
+        f"ELSE sign({total}) * CAST((2 * abs({total}) + {half}) div (2 * {half}) AS DOUBLE) / 1{'0' * int(scale)} END"
     )
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from turbofleet.functions.grading import DEFAULT_POLICY, GradePolicy, grade_reason, health_status
 from turbofleet.functions.labels import DEFAULT_RULES, Rule, anomaly_label, is_anomaly
-from turbofleet.functions.numeric import finish_mean, mean_parts, round_half_up
+from turbofleet.functions.numeric import finish_mean, mean_parts, mean_total, round_half_up
 from turbofleet.schemas import (
     HIGH_FUEL_FLOW,
     HIGH_TEMPERATURE,
@@ -81,6 +81,7 @@ def finish_summary(aggregated: DataFrame, with_freshness: bool = True) -> DataFr
         **{c: f"`{c}`" for c in LABEL_COUNT_COLUMNS.values()},
         "last_processed_at": "last_processed_at",
     }
+    totals = aggregated.select("*", *[mean_total(c) for c in MEAN_COLUMNS.values()])
     cols = []
     for name in SUMMARY_SCHEMA.fieldNames():
         if name == "last_processed_at" and not with_freshness:
@@ -89,7 +90,7 @@ def finish_summary(aggregated: DataFrame, with_freshness: bool = True) -> DataFr
             cols.append(finish_mean(MEAN_COLUMNS[name]).alias(name))
         else:
             cols.append(F.expr(f"CAST({exprs[name]} AS {types[name]}) AS `{name}`"))
-    return aggregated.select(*cols)
+    return totals.select(*cols)
 
 
 def summarize_engines(readings: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
