@@ -44,3 +44,18 @@ def test_publish_caps_records(spark, sf0001, scratch):
 def test_health_job_writes_gold(spark, sf0001, scratch):
     main(["health", "--data-dir", sf0001, "--out", f"{scratch}/gold"], spark)
     assert read_gold(spark, f"{scratch}/gold").count() > 0
+
+
+def test_publish_from_text_files_uses_list_positions(spark, scratch):
+    good = " ".join(["1", "1"] + ["0.5"] * 24)
+    paths = []
+    for name in ("test_FD001.txt", "train_FD001.txt"):
+        path = os.path.join(scratch, name)
+        with open(path, "w") as fh:
+            fh.write(good + "\n\n" + good.replace("1 1 ", "2 1 ", 1) + "\n")
+        paths.append(path)
+    main(["publish", "--files", *paths, "--topic-folder", f"{scratch}/topic", "--records", "0"], spark)
+    import json
+
+    ids = sorted(json.loads(r.value.decode())["engine_id"] for r in spark.read.parquet(f"{scratch}/topic").collect())
+    assert ids == [1, 2, 1001, 1002]

@@ -44,19 +44,16 @@ def _stream_source(spark: SparkSession, args: argparse.Namespace, starting_offse
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     from turbofleet.operators.messages import encode_messages
-    from turbofleet.operators.raw import fleet_union, fleet_union_ordered, positions_from_list, record_cap
+    from turbofleet.operators.raw import fleet_union, record_cap
+    from turbofleet.plans.end_to_end import load_fleet
     from turbofleet.sources.broker import publish_to_folder, write_kafka
-    from turbofleet.sources.raw_files import read_cycle_files
     from turbofleet.sources.tables import CYCLE_LINES_SCHEMA
 
     if args.lines_table:
-        lines = spark.read.schema(CYCLE_LINES_SCHEMA).parquet(args.lines_table)
-        fleet = fleet_union(lines)
+        fleet = fleet_union(spark.read.schema(CYCLE_LINES_SCHEMA).parquet(args.lines_table))
     else:
         # Positions follow the order of the files on the command line.
-        lines = read_cycle_files(spark, args.files)
-        names = [path.rstrip("/").rsplit("/", 1)[-1] for path in args.files]
-        fleet = fleet_union_ordered(lines, positions_from_list(spark, names))
+        fleet = load_fleet(spark, args.files)
     capped = record_cap(fleet, None if args.records <= 0 else args.records)
     messages = encode_messages(capped).select("value")
     if args.topic_folder:

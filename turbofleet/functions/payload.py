@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from turbofleet.schemas import CHANNELS, MESSAGE_SCHEMA, SENSOR_NAMES, SETTING_NAMES
 
 CORRUPT_COLUMN = "_corrupt_record"
-_TRAILING_BRACE = r"\}[ \t\r\n]*$"
+_JSON_WHITESPACE = " \t\r\n"
 
 _STRUCTURE_ONLY = T.StructType([T.StructField(CORRUPT_COLUMN, T.StringType())])
 
@@ -74,7 +74,10 @@ def is_json_object(text: Column, parsed: Column) -> Column:
         parsed[CORRUPT_COLUMN].isNull(), F.lit(True)
     ).otherwise(structure.isNotNull() & structure[CORRUPT_COLUMN].isNull())
     return F.coalesce(
-        text.isNotNull() & parsed.isNotNull() & structure_ok & text.rlike(_TRAILING_BRACE),
+        text.isNotNull()
+        & parsed.isNotNull()
+        & structure_ok
+        & F.rtrim(text, F.lit(_JSON_WHITESPACE)).endswith("}"),
         F.lit(False),
     )
 

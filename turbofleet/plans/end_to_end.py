@@ -10,14 +10,16 @@ recorded broker records.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from turbofleet.operators.messages import encode_messages
-from turbofleet.operators.raw import fleet_union
+from turbofleet.operators.raw import fleet_union, fleet_union_ordered, positions_from_list
 from turbofleet.plans.refresh import refresh_gold
 from turbofleet.sources.broker import publish_to_folder, read_recorded_stream
+from turbofleet.sources.raw_files import read_cycle_files
 from turbofleet.streaming.ingest import AVAILABLE_NOW, run_until_caught_up, start_ingest
 
 
@@ -34,6 +36,18 @@ class PipelinePaths:
         return cls(f"{root}/topic", f"{root}/silver", f"{root}/checkpoints/silver", f"{root}/gold")
 
 
+def load_fleet(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Accepted readings of an ordered list of raw cycle files, ids namespaced.
+
+    The file at list position ``p`` adds ``1000 * p`` to its local engine ids
+    (for example test then train files for each condition group, in turn).
+    """
+    names = [path.rstrip("/").rsplit("/", 1)[-1] for path in paths]
+    if len(set(names)) != len(names):
+        raise ValueError("file names must be distinct to take their list positions")
+    return fleet_union_ordered(read_cycle_files(spark, list(paths)), positions_from_list(spark, names))
+
+
 def publish_fleet(lines: DataFrame, topic_path: str) -> None:
     """Publish one message per accepted reading of the raw lines."""
     publish_to_folder(encode_messages(fleet_union(lines)).select("value"), topic_path)
