@@ -121,3 +121,29 @@ def record_cap(fleet: DataFrame, n: int | None = 50000) -> DataFrame:
     )
     candidates = fleet.join(F.broadcast(needed), "file_name", "left_semi")
     return candidates.orderBy("position", "file_name", "line_no").limit(n).select(*fleet.columns)
+
+
+def file_quality(lines: DataFrame) -> DataFrame:
+    """Per raw file: physical lines, blank lines, accepted and rejected lines, engines, last cycle.
+
+    One aggregation keyed by file; partial aggregation before the shuffle keeps
+    a very large file from landing whole in one task.
+    """
+    tok = _tokenized(lines).select(
+        "file_name",
+        F.size(_FIELDS).alias("_n"),
+        reject_reason(F.col("line"), F.col(_FIELDS)).alias("_reason"),
+        typed_fields(_FIELDS, checked=False)[0],
+        typed_fields(_FIELDS, checked=False)[1],
+    )
+    accepted = (F.col("_n") > 0) & F.col("_reason").isNull()
+    return tok.groupBy("file_name").agg(
+        F.first(position_from_name()).alias("position"),
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("_n") == 0).alias("blank_lines"),
+        F.count_if(accepted).alias("accepted_lines"),
+        F.count_if(F.col("_reason") == "SHORT").alias("short_lines"),
+        F.count_if(F.col("_reason") == "NON_NUMERIC").alias("non_numeric_lines"),
+        F.count_distinct(F.when(accepted, F.col("engine_id"))).cast(T.LongType()).alias("engines"),
+        F.max(F.when(accepted, F.col("cycle"))).alias("max_cycle"),
+    )

@@ -318,3 +318,8 @@ def local_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.check_local_ids(raw.parse_lines(lines)).select(
         "file_name", "line_no", raw.position_from_name().alias("position"), F.col("engine_id").alias("local_id"), "cycle"
     )
+
+
+def raw_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw cycle file: lines, blanks, accepted and rejected lines, engines, last cycle."""
+    return raw.file_quality(tables.read_cycle_lines(spark, data_dir))
