@@ -105,6 +105,7 @@ def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The argument parser of all jobs."""
     parser = argparse.ArgumentParser(prog="turbofleet", description=__doc__.split("\n\n")[0])
     parser.add_argument("--master", help="Spark master, e.g. local[8]; omit under spark-submit")
     jobs = parser.add_subparsers(dest="job", required=True)
@@ -162,6 +163,7 @@ JOBS = {
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one job; ``spark`` reuses an existing session."""
     args = build_parser().parse_args(argv)
     if spark is None:
         from turbofleet.session import create_session

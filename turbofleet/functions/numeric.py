@@ -57,6 +57,7 @@ def mean_parts(column: str, prefix: str | None = None) -> list[Column]:
 
 
 def mean_part_names(column: str, prefix: str | None = None) -> list[str]:
+    """Column names of ``mean_parts`` for one channel."""
     return list(_names(column, prefix).values())
 
 

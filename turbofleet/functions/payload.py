@@ -99,12 +99,17 @@ def decoded_fields(parsed: Column, readable: Column, channels: dict[str, str] |
 
 
 def encode_reading(engine_id: Column, cycle: Column, settings: list[Column], sensors: list[Column]) -> Column:
-    """One JSON object with the keys, settings and a nested ``sensors`` object."""
+    """One JSON object with the keys, settings and a nested ``sensors`` object.
+
+    Every key is always written (a NULL as JSON null), so each message has
+    exactly the same fields.
+    """
     return F.to_json(
         F.struct(
             engine_id.alias("engine_id"),
             cycle.alias("cycle"),
             *[c.alias(n) for c, n in zip(settings, SETTING_NAMES, strict=True)],
             F.struct(*[c.alias(n) for c, n in zip(sensors, SENSOR_NAMES, strict=True)]).alias("sensors"),
-        )
+        ),
+        {"ignoreNullFields": "false"},
     )

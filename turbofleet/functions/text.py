@@ -34,6 +34,7 @@ def split_fields(line: Column) -> Column:
 
 
 def is_decimal(field: Column) -> Column:
+    """True when the field is a decimal number (sign, point, exponent optional)."""
     return field.rlike(DECIMAL_PATTERN)
 
 

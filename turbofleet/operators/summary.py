@@ -103,6 +103,7 @@ ANOMALY_TOTAL_SQL = " + ".join(f"`{LABEL_COUNT_COLUMNS[lbl]}`" for lbl in (HIGH_
 
 
 def anomaly_total() -> Column:
+    """HIGH_TEMPERATURE + LOW_PRESSURE + HIGH_FUEL_FLOW counts."""
     return F.expr(f"CAST({ANOMALY_TOTAL_SQL} AS BIGINT)")
 
 

@@ -29,6 +29,7 @@ DISPLAY_LABEL = "display_anomaly_status"
 
 
 def with_display_label(silver: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
+    """Add ``display_anomaly_status``, the current label of each reading."""
     return silver.withColumn(DISPLAY_LABEL, anomaly_label(rules))
 
 
@@ -122,10 +123,12 @@ ANOMALY_SERIES_COLUMNS = ["engine_id", *[LABEL_COUNT_COLUMNS[lbl] for lbl in ANO
 
 
 def health_overview(gold: DataFrame) -> DataFrame:
+    """The 11-column per-engine health table, NULL id last."""
     return by_engine(gold.select(*HEALTH_OVERVIEW_COLUMNS))
 
 
 def anomaly_breakdown(gold: DataFrame) -> DataFrame:
+    """Per-engine label counts, anomaly total and grade, NULL id last."""
     return by_engine(gold.select(*ANOMALY_BREAKDOWN_COLUMNS))
 
 

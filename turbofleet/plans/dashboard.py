@@ -23,6 +23,7 @@ from turbofleet.sources.silver import read_silver
 def dashboard_views(
     silver: DataFrame, gold: DataFrame, engine_id: int | None, rules: Sequence[Rule] = DEFAULT_RULES
 ) -> dict[str, DataFrame]:
+    """Every view of the health page, by name, as lazy DataFrames."""
     out = {
         "fleet_kpis": views.fleet_kpis(gold),
         "health_distribution": views.health_distribution(gold),

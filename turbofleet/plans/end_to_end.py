@@ -54,6 +54,7 @@ def publish_fleet(lines: DataFrame, topic_path: str) -> None:
 
 
 def text_to_gold(spark: SparkSession, lines: DataFrame, paths: PipelinePaths) -> DataFrame:
+    """Publish the raw lines, stream them into Silver, refresh Gold; return Gold."""
     publish_fleet(lines, paths.topic)
     stream = read_recorded_stream(spark, paths.topic)
     run_until_caught_up(start_ingest(stream, paths.silver, paths.silver_checkpoint, AVAILABLE_NOW))

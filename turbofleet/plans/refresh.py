@@ -31,6 +31,7 @@ def refresh_gold(
     rules: Sequence[Rule] = DEFAULT_RULES,
     policy: GradePolicy = DEFAULT_POLICY,
 ) -> DataFrame:
+    """Rebuild Gold at ``gold_path`` from all Silver history; return it as written."""
     silver = require_silver(spark, silver_path)
     write_gold(engine_health(silver, rules, policy), gold_path)
     verify_gold(spark, gold_path)

@@ -109,14 +109,17 @@ def anomaly_relabel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stale_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored label against current label, with reading counts: what a rule change regrades."""
     return audits.stale_label_audit(_silver(spark, data_dir))
 
 
 def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored readings per current label across the fleet."""
     return audits.label_distribution(_silver(spark, data_dir))
 
 
 def engine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per engine: extent, exact rounded channel statistics, current label counts, freshness."""
     return summary.summarize_engines(_silver(spark, data_dir))
 
 
@@ -126,14 +129,17 @@ def engine_health_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def engine_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Engine ids with stored readings, ascending, for selecting an engine."""
     return views.engine_list(_silver(spark, data_dir))
 
 
 def gold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold totals against the stored history; evaluating it fails unless every reading is counted once."""
     return audits.gold_reconciliation(_silver(spark, data_dir), _gold(spark, data_dir))
 
 
 def approx_engine_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cheap HyperLogLog estimate of the distinct engines in the stored history."""
     return audits.approx_engine_count(_silver(spark, data_dir))
 
 
@@ -144,14 +150,17 @@ def threshold_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored history under the fixed Silver schema; empty when the folder is absent."""
     return read_silver(spark, tables.processed_readings_path(data_dir))
 
 
 def require_silver_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored history, or an error when it is missing or has no rows (the refresh gate)."""
     return require_silver(spark, tables.processed_readings_path(data_dir))
 
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each engine's most recent reading with its current label."""
     return views.latest_snapshot(_silver(spark, data_dir))
 
 
@@ -161,18 +170,22 @@ def engine_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recent_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest 200 stored readings with their current labels."""
     return views.recent_readings(_silver(spark, data_dir), RECENT_ROWS)
 
 
 def replay_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(engine, cycle) readings stored more than once, with copies and batches."""
     return audits.replay_duplicates(_silver(spark, data_dir))
 
 
 def late_reading_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings stored after a higher cycle of the same engine was already stored."""
     return audits.late_readings(_silver(spark, data_dir))
 
 
 def microbatch_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, engines and current anomalies per stored micro-batch."""
     return audits.microbatch_sizes(_silver(spark, data_dir))
 
 
@@ -180,30 +193,37 @@ def microbatch_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fleet_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline numbers: engines, readings, engines per grade."""
     return views.fleet_kpis(_gold(spark, data_dir))
 
 
 def health_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Engines per health grade, largest group first."""
     return views.health_distribution(_gold(spark, data_dir))
 
 
 def grade_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each engine's grade with the grading branch that decided it."""
     return summary.grade_reasons(_gold(spark, data_dir))
 
 
 def health_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-engine health table ordered by engine id."""
     return views.health_overview(_gold(spark, data_dir))
 
 
 def anomaly_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-engine label counts with anomaly total and grade."""
     return views.anomaly_breakdown(_gold(spark, data_dir))
 
 
 def anomaly_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three anomaly counts per engine, one column each."""
     return views.anomaly_series(_gold(spark, data_dir))
 
 
 def anomaly_series_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three anomaly counts per engine, one row per anomaly type."""
     return views.anomaly_series_long(_gold(spark, data_dir))
 
 

@@ -22,6 +22,7 @@ DEFAULT_CONF = {
 
 
 def create_session(app_name: str = "turbofleet", master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
+    """A session with the pipeline's defaults; ``conf`` entries override them."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)

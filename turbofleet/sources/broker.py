@@ -33,6 +33,7 @@ def kafka_source_options(
 
 
 def kafka_sink_options(servers: str, topic: str = DEFAULT_TOPIC) -> dict[str, str]:
+    """Options for ``write.format('kafka')`` to the telemetry topic."""
     return {"kafka.bootstrap.servers": servers, "topic": topic}
 
 

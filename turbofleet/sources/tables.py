@@ -35,10 +35,12 @@ PROCESSED_READINGS = "processed_readings"
 
 
 def table_path(folder: str, name: str) -> str:
+    """Where table ``name`` lives in a data folder."""
     return os.path.join(folder, f"{name}.parquet")
 
 
 def read_cycle_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw cycle lines: (file_name, line_no, line)."""
     return spark.read.schema(CYCLE_LINES_SCHEMA).parquet(table_path(folder, CYCLE_TEXT_LINES))
 
 
@@ -48,12 +50,15 @@ def read_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_processed_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored Silver history under its fixed schema."""
     return spark.read.schema(SILVER_SCHEMA).parquet(table_path(folder, PROCESSED_READINGS))
 
 
 def processed_readings_path(folder: str) -> str:
+    """Path of the stored Silver history in a data folder."""
     return table_path(folder, PROCESSED_READINGS)
 
 
 def messages_path(folder: str) -> str:
+    """Path of the recorded message topic in a data folder."""
     return table_path(folder, TELEMETRY_MESSAGES)

@@ -46,6 +46,7 @@ def engine_health_updates(messages: DataFrame, rules: Sequence[Rule] = DEFAULT_R
 
 
 def finish_engine_health(policy: GradePolicy = DEFAULT_POLICY):
+    """The per-batch step that turns updated state rows into graded summary rows."""
     def finish(parts: DataFrame) -> DataFrame:
         graded = grade(finish_summary(parts, with_freshness=False), policy)
         return graded.select(*[F.col(f.name).cast(f.dataType) for f in STREAM_HEALTH_SCHEMA.fields])
@@ -61,6 +62,7 @@ def start_engine_health_stream(
     rules: Sequence[Rule] = DEFAULT_RULES,
     policy: GradePolicy = DEFAULT_POLICY,
 ) -> StreamingQuery:
+    """Start the stateful per-engine health stream; updates go to ``output_path``."""
     writer = (
         engine_health_updates(messages, rules)
         .writeStream.outputMode("update")
@@ -76,6 +78,7 @@ def read_engine_health(spark: SparkSession, output_path: str) -> DataFrame:
 
 
 def label_total_updates(messages: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
+    """Streaming count of readings per current label."""
     readings = decode_messages(messages, keep=[])
     return readings.groupBy(anomaly_label(rules).alias("anomaly_status")).agg(
         F.count(F.lit(1)).alias("reading_count")
@@ -89,6 +92,7 @@ def start_label_totals_stream(
     trigger: str = DEFAULT_TRIGGER,
     rules: Sequence[Rule] = DEFAULT_RULES,
 ) -> StreamingQuery:
+    """Start the running label totals stream; updates go to ``output_path``."""
     writer = (
         label_total_updates(messages, rules)
         .writeStream.outputMode("update")
@@ -99,4 +103,5 @@ def start_label_totals_stream(
 
 
 def read_label_totals(spark: SparkSession, output_path: str) -> DataFrame:
+    """The current label totals."""
     return read_latest(spark, output_path, ["anomaly_status"], LABEL_TOTALS_SCHEMA)

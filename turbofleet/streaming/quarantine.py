@@ -30,6 +30,7 @@ QUARANTINE_SCHEMA = T.StructType(
 def start_quarantine_stream(
     messages: DataFrame, quarantine_path: str, checkpoint: str, trigger: str = DEFAULT_TRIGGER
 ) -> StreamingQuery:
+    """Start appending unreadable messages to ``quarantine_path``."""
     check_checkpoint_pairing(messages.sparkSession, quarantine_path, checkpoint)
     writer = (
         quarantine_messages(messages)
@@ -42,6 +43,7 @@ def start_quarantine_stream(
 
 
 def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
+    """Quarantined messages; empty when the folder is absent."""
     if not path_exists(spark, quarantine_path):
         return spark.createDataFrame([], QUARANTINE_SCHEMA)
     return spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path)
