@@ -59,3 +59,14 @@ def test_publish_from_text_files_uses_list_positions(spark, scratch):
 
     ids = sorted(json.loads(r.value.decode())["engine_id"] for r in spark.read.parquet(f"{scratch}/topic").collect())
     assert ids == [1, 2, 1001, 1002]
+
+
+def test_gold_stream_job(spark, sf0001, scratch, capsys):
+    silver = os.path.join(sf0001, "processed_readings.parquet")
+    main(["gold-stream", "--silver", silver, "--gold-log", f"{scratch}/log", "--checkpoint", f"{scratch}/cp"], spark)
+    from turbofleet.streaming.gold_stream import read_streamed_gold
+    from turbofleet import queries as q
+
+    got = read_streamed_gold(spark, f"{scratch}/log").drop("analytics_updated_at")
+    want = q.engine_health_summary(spark, sf0001).drop("analytics_updated_at")
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()

@@ -157,3 +157,28 @@ def test_dashboard_refresh_writes_every_view(spark, sf0001):
     assert out["fleet_kpis"] == 1 and out["recent_readings"] == 200
     assert set(out) >= {"health_distribution", "health_overview", "anomaly_breakdown", "anomaly_series",
                         "engine_list", "latest_snapshot", "engine_trend"}
+
+
+def test_incremental_gold_equals_full_refresh(spark, sf0001, scratch):
+    from turbofleet.operators.summary import engine_health
+    from turbofleet.streaming.gold_stream import read_streamed_gold, start_gold_stream
+
+    topic = f"{scratch}/topic"
+    _topic_files(spark, sf0001, topic, 2)
+    silver = _ingest(spark, topic, scratch)
+
+    def run_gold():
+        run_until_caught_up([start_gold_stream(spark, f"{scratch}/silver", f"{scratch}/gold-log", f"{scratch}/gold-cp",
+                                               max_files_per_trigger=1)])
+        return read_streamed_gold(spark, f"{scratch}/gold-log").drop("analytics_updated_at")
+
+    def full():
+        return engine_health(read_silver(spark, f"{scratch}/silver")).drop("analytics_updated_at")
+
+    first = run_gold()
+    assert first.exceptAll(full()).isEmpty() and full().exceptAll(first).isEmpty()
+    _topic_files(spark, sf0001, topic, 1)  # more history arrives
+    assert _ingest(spark, topic, scratch).count() == 2 * silver.count()
+    second = run_gold()
+    assert second.exceptAll(full()).isEmpty() and full().exceptAll(second).isEmpty()
+    assert run_gold().exceptAll(second).isEmpty()  # nothing new, nothing changes

@@ -5,6 +5,7 @@ Jobs
   ingest         message stream -> Silver (runs until stopped; --trigger available-now to catch up and stop)
   backfill       every message already on the topic -> Silver, in one bounded run
   refresh-gold   Silver -> gated Gold rebuild and verification
+  gold-stream    Silver -> Gold kept incrementally (only new Silver files are read)
   verify-gold    read Gold back and report its row count; fails when it is empty
   health         print or write the graded per-engine summary of a data folder
   dashboard      write every monitoring view from Silver and Gold
@@ -82,6 +83,18 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     _show_by_engine(refresh_gold(spark, args.silver, args.gold))
 
 
+def _gold_stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    from turbofleet.streaming.gold_stream import read_streamed_gold, start_gold_stream
+    from turbofleet.streaming.ingest import run_until_caught_up
+
+    query = start_gold_stream(spark, args.silver, args.gold_log, args.checkpoint, args.trigger)
+    if args.trigger == AVAILABLE_NOW:
+        run_until_caught_up([query])
+        _show_by_engine(read_streamed_gold(spark, args.gold_log))
+    else:
+        query.awaitTermination()
+
+
 def _verify(spark: SparkSession, args: argparse.Namespace) -> None:
     from turbofleet.sources.gold import verify_gold
 
@@ -136,6 +149,12 @@ def build_parser() -> argparse.ArgumentParser:
     p.add_argument("--silver", required=True)
     p.add_argument("--gold", required=True)
 
+    p = jobs.add_parser("gold-stream", help="keep Gold up to date from new Silver files")
+    p.add_argument("--silver", required=True)
+    p.add_argument("--gold-log", required=True, help="folder of per-run Gold updates")
+    p.add_argument("--checkpoint", required=True)
+    p.add_argument("--trigger", default=AVAILABLE_NOW, help=f"{AVAILABLE_NOW} (default) or an interval")
+
     p = jobs.add_parser("verify-gold", help="report Gold's row count; fail when empty")
     p.add_argument("--gold", required=True)
 
@@ -156,6 +175,7 @@ JOBS = {
     "ingest": _ingest,
     "backfill": lambda spark, args: _ingest(spark, args, backfill=True),
     "refresh-gold": _refresh,
+    "gold-stream": _gold_stream,
     "verify-gold": _verify,
     "health": _health,
     "dashboard": _dashboard,

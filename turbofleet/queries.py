@@ -343,3 +343,13 @@ def local_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per raw cycle file: lines, blanks, accepted and rejected lines, engines, last cycle."""
     return raw.file_quality(tables.read_cycle_lines(spark, data_dir))
+
+
+def incremental_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold kept by a stateful stream over the stored history's files, then read back."""
+    from turbofleet.streaming.gold_stream import read_streamed_gold, start_gold_stream
+
+    root = new_work_dir(spark, "incremental-gold")
+    query = start_gold_stream(spark, tables.processed_readings_path(data_dir), f"{root}/gold-log", f"{root}/checkpoint")
+    run_until_caught_up([query])
+    return read_streamed_gold(spark, f"{root}/gold-log")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turbofleet.schemas import BROKER_RECORD_SCHEMA, DEFAULT_TOPIC
-from turbofleet.sources.storage import is_file
+from turbofleet.sources.storage import file_source_path
 
 
 def kafka_source_options(
@@ -64,10 +64,7 @@ def read_recorded_stream(spark: SparkSession, path: str, max_files_per_trigger:
     reader = spark.readStream.schema(BROKER_RECORD_SCHEMA)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if is_file(spark, path):
-        # The file source takes folders or globs; a one-file glob names just this file.
-        path = path[:-1] + f"[{path[-1]}]"
-    return reader.parquet(path)
+    return reader.parquet(file_source_path(spark, path))
 
 
 def publish_to_folder(messages: DataFrame, path: str, topic: str = DEFAULT_TOPIC) -> None:

@@ -37,6 +37,14 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
 
 
+def file_source_path(spark: SparkSession, path: str) -> str:
+    """A path the streaming file source accepts: folders and globs as they are,
+    a single file as a glob that matches only that file."""
+    if is_file(spark, path):
+        return path[:-1] + f"[{path[-1]}]"
+    return path
+
+
 def has_children(spark: SparkSession, path: str) -> bool:
     """True when ``path`` is a folder with at least one entry."""
     fs, hpath = _fs_and_path(spark, path)
