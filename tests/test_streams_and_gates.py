@@ -182,3 +182,11 @@ def test_incremental_gold_equals_full_refresh(spark, sf0001, scratch):
     second = run_gold()
     assert second.exceptAll(full()).isEmpty() and full().exceptAll(second).isEmpty()
     assert run_gold().exceptAll(second).isEmpty()  # nothing new, nothing changes
+
+
+def test_gold_write_refuses_a_folder_of_other_data(spark, sf0001, scratch):
+    other = f"{scratch}/other"
+    spark.createDataFrame([(1,)], "x int").write.parquet(other)
+    with pytest.raises(ValueError, match="not overwriting"):
+        refresh_gold(spark, os.path.join(sf0001, "processed_readings.parquet"), other)
+    assert spark.read.parquet(other).count() == 1

@@ -40,7 +40,7 @@ def _stream_source(spark: SparkSession, args: argparse.Namespace, starting_offse
         return read_recorded_stream(spark, args.topic_folder)
     if not args.servers:
         raise SystemExit("give --servers (Kafka) or --topic-folder (recorded broker records)")
-    return read_kafka_stream(spark, args.servers, args.topic, starting_offsets)
+    return read_kafka_stream(spark, args.servers, args.topic, starting_offsets, args.max_offsets_per_trigger)
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -103,10 +103,11 @@ def _verify(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _health(spark: SparkSession, args: argparse.Namespace) -> None:
     from turbofleet.queries import engine_health_summary
+    from turbofleet.sources.gold import write_gold
 
     gold = engine_health_summary(spark, args.data_dir)
     if args.out:
-        gold.write.mode("overwrite").parquet(args.out)
+        write_gold(gold, args.out)
     else:
         _show_by_engine(gold)
 
@@ -140,6 +141,7 @@ def build_parser() -> argparse.ArgumentParser:
         topic_args(p)
         p.add_argument("--silver", required=True)
         p.add_argument("--checkpoint", required=True)
+        p.add_argument("--max-offsets-per-trigger", type=int, help="bound each micro-batch (Kafka)")
         if name == "ingest":
             p.add_argument("--trigger", default=DEFAULT_TRIGGER, help=f"interval, or {AVAILABLE_NOW}")
             p.add_argument("--starting-offsets", default="latest")

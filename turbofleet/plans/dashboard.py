@@ -18,6 +18,7 @@ from turbofleet.functions.labels import DEFAULT_RULES, Rule
 from turbofleet.operators import views
 from turbofleet.sources.gold import read_gold
 from turbofleet.sources.silver import read_silver
+from turbofleet.sources.storage import replace_table
 
 
 def dashboard_views(
@@ -61,7 +62,7 @@ def refresh_dashboard(
         root = out_path.rstrip("/")
         counts = []
         for name, df in dashboard_views(silver, gold, engine_id, rules).items():
-            df.write.mode("overwrite").parquet(f"{root}/{name}")
+            replace_table(df, f"{root}/{name}")
             counts.append((name, spark.read.parquet(f"{root}/{name}").count()))
     finally:
         gold.unpersist()

@@ -38,11 +38,19 @@ def kafka_sink_options(servers: str, topic: str = DEFAULT_TOPIC) -> dict[str, st
 
 
 def read_kafka_stream(
-    spark: SparkSession, servers: str, topic: str = DEFAULT_TOPIC, starting_offsets: str = "latest"
+    spark: SparkSession,
+    servers: str,
+    topic: str = DEFAULT_TOPIC,
+    starting_offsets: str = "latest",
+    max_offsets_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Subscribe to the telemetry topic as a stream of broker records."""
+    """Subscribe to the telemetry topic as a stream of broker records.
+
+    ``max_offsets_per_trigger`` bounds each micro-batch, so a backfill over a
+    long topic runs as a sequence of batches of known size.
+    """
     reader = spark.readStream.format("kafka")
-    for k, v in kafka_source_options(servers, topic, starting_offsets).items():
+    for k, v in kafka_source_options(servers, topic, starting_offsets, max_offsets_per_trigger).items():
         reader = reader.option(k, v)
     return reader.load()
 

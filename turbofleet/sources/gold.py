@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turbofleet.schemas import GOLD_COLUMNS, GOLD_SCHEMA
-from turbofleet.sources.storage import path_exists
+from turbofleet.sources.storage import path_exists, replace_table
 
 
 def read_gold(spark: SparkSession, path: str, missing_ok: bool = True) -> DataFrame:
@@ -24,8 +24,12 @@ def read_gold(spark: SparkSession, path: str, missing_ok: bool = True) -> DataFr
 
 
 def write_gold(gold: DataFrame, path: str) -> None:
-    """Replace the Gold table with ``gold`` (17 columns, schema order)."""
-    gold.select(*GOLD_COLUMNS).write.mode("overwrite").parquet(path)
+    """Replace the Gold table with ``gold`` (17 columns, schema order).
+
+    Only a previous Gold table is replaced: a folder holding anything else
+    is left alone and the write fails, so a wrong path cannot wipe other data.
+    """
+    replace_table(gold.select(*GOLD_COLUMNS), path)
 
 
 def verify_gold(spark: SparkSession, path: str) -> DataFrame:

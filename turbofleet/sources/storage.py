@@ -15,7 +15,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -78,3 +79,21 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the shared work root (not yet created)."""
     root = shared_work_root(spark).rstrip("/")
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def replace_table(df: DataFrame, path: str) -> None:
+    """Overwrite the Parquet table at ``path`` with ``df``.
+
+    Only a table with the same columns is replaced; a folder holding anything
+    else is left alone and the write fails, so a wrong path cannot wipe
+    unrelated data.
+    """
+    spark = df.sparkSession
+    if has_children(spark, path):
+        try:
+            same = spark.read.parquet(path).columns == df.columns
+        except AnalysisException:
+            same = False
+        if not same:
+            raise ValueError(f"{path} holds something other than this table; not overwriting it")
+    df.write.mode("overwrite").parquet(path)
