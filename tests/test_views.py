@@ -98,3 +98,25 @@ def test_approx_engine_count_within_five_percent(spark, sf001):
     from turbofleet.operators.audits import approx_engine_count
 
     assert approx_engine_count(empty).first().engine_estimate == 0.0
+
+
+def test_summary_does_not_depend_on_partitioning_or_order(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from turbofleet.operators.summary import summarize_engines
+    from turbofleet.sources.tables import read_processed_readings
+
+    s = read_processed_readings(spark, sf001)
+    base = summarize_engines(s)
+    for shuffled in (s.repartition(13), s.orderBy(F.rand(7)).coalesce(3), s.repartition(5, "processed_at")):
+        other = summarize_engines(shuffled)
+        assert base.exceptAll(other).isEmpty() and other.exceptAll(base).isEmpty()
+
+
+def test_label_counts_add_up_and_gold_covers_silver(spark, odd_dir):
+    from turbofleet import queries as q
+
+    for r in q.engine_summary(spark, odd_dir).collect():
+        assert r.normal_count + r.high_temperature_count + r.low_pressure_count + r.high_fuel_flow_count == r.total_records
+    rec = q.gold_reconciliation(spark, odd_dir).first()
+    assert rec.silver_rows == rec.gold_total_records == rec.label_count_total
