@@ -129,12 +129,13 @@ def file_quality(lines: DataFrame) -> DataFrame:
     One aggregation keyed by file; partial aggregation before the shuffle keeps
     a very large file from landing whole in one task.
     """
+    engine_id, cycle = typed_fields(_FIELDS, checked=False)[:2]
     tok = _tokenized(lines).select(
         "file_name",
         F.size(_FIELDS).alias("_n"),
         reject_reason(F.col("line"), F.col(_FIELDS)).alias("_reason"),
-        typed_fields(_FIELDS, checked=False)[0],
-        typed_fields(_FIELDS, checked=False)[1],
+        engine_id,
+        cycle,
     )
     accepted = (F.col("_n") > 0) & F.col("_reason").isNull()
     return tok.groupBy("file_name").agg(
