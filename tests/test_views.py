@@ -120,3 +120,15 @@ def test_label_counts_add_up_and_gold_covers_silver(spark, odd_dir):
         assert r.normal_count + r.high_temperature_count + r.low_pressure_count + r.high_fuel_flow_count == r.total_records
     rec = q.gold_reconciliation(spark, odd_dir).first()
     assert rec.silver_rows == rec.gold_total_records == rec.label_count_total
+
+
+def test_recent_readings_cutoff_keeps_the_same_rows(spark, odd_dir):
+    from turbofleet.sources.tables import read_processed_readings
+
+    s = read_processed_readings(spark, odd_dir)
+    pruned = views.recent_readings(s, 200)
+    full = views.recent_readings(s, 200, prune=False)
+    assert [tuple(map(repr, r)) for r in pruned.collect()] == [tuple(map(repr, r)) for r in full.collect()]
+    plan = pruned._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(processed_at" in plan
+    assert views.recent_readings(s, 10**7).count() == s.count()

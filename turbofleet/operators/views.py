@@ -147,13 +147,26 @@ def anomaly_series_long(gold: DataFrame) -> DataFrame:
     )
 
 
-def recent_readings(silver: DataFrame, n: int = 200, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
+def recent_readings(
+    silver: DataFrame, n: int = 200, rules: Sequence[Rule] = DEFAULT_RULES, prune: bool = True
+) -> DataFrame:
     """The newest ``n`` stored readings with their current labels.
 
     A whole micro-batch shares one ``processed_at``, so ties are broken by
     engine id, cycle and the channel values, making the result independent of
     partitioning.  The ordered take keeps at most ``n`` rows per task.
+
+    With ``prune`` (the default) the view first reads only ``processed_at``
+    to find the time of the ``n``-th newest reading (one small job), then
+    keeps rows at or after it.  That cutoff is a literal, so it reaches the
+    Parquet scan, and since Silver files are written in batch order the scan
+    skips the row groups of all older history.
     """
+    if prune and n > 0:
+        newest = silver.select("processed_at").orderBy(F.desc_nulls_last("processed_at")).limit(n)
+        cut = newest.agg(F.min("processed_at").alias("t"), F.count("processed_at").alias("k")).first()
+        if cut is not None and cut["k"] == n and cut["t"] is not None:
+            silver = silver.where(F.col("processed_at") >= F.lit(cut["t"]))
     ordered = with_display_label(silver, rules).orderBy(
         F.desc("processed_at"),
         F.asc_nulls_last("engine_id"),
