@@ -1,6 +1,6 @@
 """Column expressions that read and write telemetry message payloads.
 
-Reading follows a lenient, field-by-field contract:
+Reading is lenient, field by field:
 
 * the payload is decoded as UTF-8 with invalid bytes replaced;
 * it must be one complete JSON object (surrounding whitespace allowed);
