@@ -112,7 +112,8 @@ def _messages(spark, payloads):
     return spark.createDataFrame(rows, BROKER_RECORD_SCHEMA)
 
 
-# Payload, engine_id, cycle, label: one row per message.
+# Payload, engine_id, cycle, label: one row per message.  The payloads,
+# including the broken and truncated ones, are made up for the test.
 DECODE_CASES = [
     ('{"engine_id":1,"cycle":2,"sensors":{"sensor_2":643.2}}', 1, 2, "HIGH_TEMPERATURE"),
     ('{"engine_id":1,"cycle":2}', 1, 2, "NORMAL"),
@@ -144,6 +145,7 @@ def test_decode_boundary_cases(spark):
 
 
 def test_quarantine_reasons_and_invalid_bytes(spark):
+    # Made-up payloads; the last one is deliberately cut off and holds an invalid byte.
     payloads = [
         None,
         "heartbeat",
@@ -190,3 +192,30 @@ def test_encode_then_decode_round_trip(spark, sf001):
         *[F.col(s).alias(c) for c, s in CHANNELS.items()],
     )
     assert back.exceptAll(expected).isEmpty() and expected.exceptAll(back).isEmpty()
+
+
+def _python_label(temperature, pressure, fuel):
+    """The labelling rule in plain Python (NaN counts as greater than any number)."""
+    def above(v, limit):
+        return v is not None and (math.isnan(v) or v > limit)
+
+    def below(v, limit):
+        return v is not None and not math.isnan(v) and v < limit
+
+    if above(temperature, 643.0):
+        return "HIGH_TEMPERATURE"
+    if below(pressure, 553.0):
+        return "LOW_PRESSURE"
+    if above(fuel, 522.0):
+        return "HIGH_FUEL_FLOW"
+    return "NORMAL"
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_anomaly_labels_match_python_rule(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    got = {(r.topic, r.partition, r.offset): r.anomaly_status for r in q.anomaly_labels(spark, data_dir).collect()}
+    for r in spark.read.parquet(f"{data_dir}/telemetry_messages.parquet").collect():
+        decoded = python_decode(r.value)
+        temperature, pressure, _, fuel = decoded[5:]
+        assert got[(r.topic, r.partition, r.offset)] == _python_label(temperature, pressure, fuel)

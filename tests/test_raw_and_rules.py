@@ -35,6 +35,7 @@ def _lines(spark, rows):
 
 
 def test_separators_extras_and_number_forms(spark):
+    # Made-up cycle lines, some deliberately malformed.
     base = _line(GOOD)
     rows = [
         ("00000_a.txt", 1, base),
