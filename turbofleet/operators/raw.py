@@ -98,29 +98,55 @@ def check_local_ids(readings: DataFrame, stride: int = ID_STRIDE) -> DataFrame:
     return readings.where((F.col("engine_id") < 1) | (F.col("engine_id") > stride))
 
 
-def record_cap(fleet: DataFrame, n: int | None = 50000) -> DataFrame:
+CAP_BLOCK_LINES = 65536
+
+
+def record_cap(fleet: DataFrame, n: int | None = 50000, block_lines: int = CAP_BLOCK_LINES) -> DataFrame:
     """The first ``n`` readings in file-position order, then line order.
 
-    The cap is global and can cut an engine short.  Only files that can
-    contribute are scanned for the ordered take: a per-file count (one row
-    per file) finds the files whose preceding files hold fewer than ``n``
-    readings; at most ``n`` files qualify, so that list is small enough to
-    broadcast.  The take itself keeps at most ``n`` rows per task before the
-    final merge.  ``n=None`` returns every reading.
+    The cap is global and can cut an engine short.  It is cut exactly
+    without a global sort or an ordered take through one task:
+
+    1. accepted readings are counted per (file, block of ``block_lines`` line
+       numbers) -- a table about ``block_lines`` times smaller than the fleet;
+    2. a running total over that table finds the block holding the n-th
+       reading (a single row, read on the driver);
+    3. every reading before that block is kept with one range filter, and only
+       the readings of that one block are ranked by line number.
+
+    ``n=None`` returns every reading.
     """
     if n is None:
         return fleet
     if n <= 0:
         return fleet.limit(0)
-    per_file = fleet.groupBy("position", "file_name").agg(F.count(F.lit(1)).alias("_rows"))
-    order = Window.orderBy("position", "file_name").rowsBetween(Window.unboundedPreceding, -1)
-    needed = (
-        per_file.withColumn("_before", F.coalesce(F.sum("_rows").over(order), F.lit(0)))
-        .where(F.col("_before") < F.lit(n))
-        .select("file_name")
+    pos = F.coalesce(F.col("position"), F.lit(-(2**31)))
+    keyed = fleet.withColumn("_pos", pos).withColumn("_block", F.floor(F.col("line_no") / F.lit(block_lines)))
+    blocks = keyed.groupBy("_pos", "file_name", "_block").agg(F.count(F.lit(1)).alias("_rows"))
+    running = Window.orderBy("_pos", "file_name", "_block").rowsBetween(Window.unboundedPreceding, 0)
+    edge = (
+        blocks.withColumn("_through", F.sum("_rows").over(running))
+        .where(F.col("_through") >= F.lit(n))
+        .orderBy("_through")
+        .first()
+    )
+    if edge is None:
+        return fleet
+    needed = n - (edge["_through"] - edge["_rows"])
+    same_file = (F.col("_pos") == F.lit(edge["_pos"])) & (F.col("file_name") == F.lit(edge["file_name"]))
+    before = (
+        (F.col("_pos") < F.lit(edge["_pos"]))
+        | ((F.col("_pos") == F.lit(edge["_pos"])) & (F.col("file_name") < F.lit(edge["file_name"])))
+        | (same_file & (F.col("_block") < F.lit(edge["_block"])))
+    )
+    head = keyed.where(before)
+    in_block = Window.orderBy("line_no")
+    tail = (
+        keyed.where(same_file & (F.col("_block") == F.lit(edge["_block"])))
+        .withColumn("_rank", F.row_number().over(in_block))
+        .where(F.col("_rank") <= F.lit(needed))
     )
-    candidates = fleet.join(F.broadcast(needed), "file_name", "left_semi")
-    return candidates.orderBy("position", "file_name", "line_no").limit(n).select(*fleet.columns)
+    return head.select(*fleet.columns).unionByName(tail.select(*fleet.columns))
 
 
 def file_quality(lines: DataFrame) -> DataFrame:
