@@ -190,3 +190,19 @@ def test_gold_write_refuses_a_folder_of_other_data(spark, sf0001, scratch):
     with pytest.raises(ValueError, match="not overwriting"):
         refresh_gold(spark, os.path.join(sf0001, "processed_readings.parquet"), other)
     assert spark.read.parquet(other).count() == 1
+
+
+def test_change_log_snapshots_give_the_same_latest_rows(spark, sf0001, scratch):
+    from turbofleet.streaming.changelog import SNAPSHOTS
+
+    topic = f"{scratch}/topic"
+    _topic_files(spark, sf0001, topic, 5)
+    stream = read_recorded_stream(spark, topic, max_files_per_trigger=1)
+    run_until_caught_up([
+        start_engine_health_stream(stream, f"{scratch}/health", f"{scratch}/cp", AVAILABLE_NOW, snapshot_every=2)
+    ])
+    assert sorted(os.listdir(f"{scratch}/health/{SNAPSHOTS}")) == ["upto=1", "upto=3"]
+    got = read_engine_health(spark, f"{scratch}/health")
+    readings = decode_messages(read_messages(spark, sf0001), keep=[]).withColumn("processed_at", F.current_timestamp())
+    want = grade(summarize_engines(readings)).select(*STREAM_HEALTH_SCHEMA.fieldNames())
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()

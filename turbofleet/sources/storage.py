@@ -38,6 +38,14 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
 
 
+def list_children(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path``; empty if it does not exist."""
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(hpath)]
+
+
 def file_source_path(spark: SparkSession, path: str) -> str:
     """A path the streaming file source accepts: folders and globs as they are,
     a single file as a glob that matches only that file."""

@@ -27,7 +27,7 @@ from turbofleet.functions.labels import DEFAULT_RULES, Rule, anomaly_label
 from turbofleet.operators.messages import decode_messages
 from turbofleet.operators.summary import finish_summary, grade, labelled_channels, summary_aggregates
 from turbofleet.schemas import GOLD_SCHEMA
-from turbofleet.streaming.changelog import changelog_writer, read_latest
+from turbofleet.streaming.changelog import DEFAULT_SNAPSHOT_EVERY, changelog_writer, read_latest
 from turbofleet.streaming.ingest import DEFAULT_TRIGGER, apply_trigger
 
 # The streamed health summary: Gold without processing-time columns.
@@ -61,13 +61,16 @@ def start_engine_health_stream(
     trigger: str = DEFAULT_TRIGGER,
     rules: Sequence[Rule] = DEFAULT_RULES,
     policy: GradePolicy = DEFAULT_POLICY,
+    snapshot_every: int = DEFAULT_SNAPSHOT_EVERY,
 ) -> StreamingQuery:
     """Start the stateful per-engine health stream; updates go to ``output_path``."""
     writer = (
         engine_health_updates(messages, rules)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(changelog_writer(output_path, finish_engine_health(policy)))
+        .foreachBatch(
+            changelog_writer(output_path, finish_engine_health(policy), ["engine_id"], STREAM_HEALTH_SCHEMA, snapshot_every)
+        )
     )
     return apply_trigger(writer, trigger).start()
 
@@ -91,13 +94,22 @@ def start_label_totals_stream(
     checkpoint: str,
     trigger: str = DEFAULT_TRIGGER,
     rules: Sequence[Rule] = DEFAULT_RULES,
+    snapshot_every: int = DEFAULT_SNAPSHOT_EVERY,
 ) -> StreamingQuery:
     """Start the running label totals stream; updates go to ``output_path``."""
     writer = (
         label_total_updates(messages, rules)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(changelog_writer(output_path, lambda b: b.select("anomaly_status", "reading_count")))
+        .foreachBatch(
+            changelog_writer(
+                output_path,
+                lambda b: b.select("anomaly_status", "reading_count"),
+                ["anomaly_status"],
+                LABEL_TOTALS_SCHEMA,
+                snapshot_every,
+            )
+        )
     )
     return apply_trigger(writer, trigger).start()
 

@@ -5,6 +5,13 @@ whose state changed.  Each batch is written to ``<path>/batch_id=<n>``, and a
 retried batch overwrites its own folder, so the log stays exactly-once even
 though ``foreachBatch`` itself is at-least-once.  ``read_latest`` folds the
 log into the current table: per key, the row from the highest batch.
+
+So that reading never has to fold the whole history, every
+``snapshot_every`` batches the writer also stores the folded table as
+``<path>/_snapshots/upto=<n>``; a reader starts from the newest snapshot and
+folds only the batches after it (partition pruning on ``batch_id``).
+Folders starting with ``_`` are ignored by Spark's file listing, so the
+snapshots never mix with the batch folders.
 """
 
 from __future__ import annotations
@@ -15,31 +22,68 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from turbofleet.sources.storage import has_children
+from turbofleet.sources.storage import has_children, list_children
 
 BATCH_COLUMN = "batch_id"
+SNAPSHOTS = "_snapshots"
+DEFAULT_SNAPSHOT_EVERY = 100
+
 
+def changelog_writer(
+    path: str,
+    finish: Callable[[DataFrame], DataFrame],
+    keys: Sequence[str] = (),
+    schema: T.StructType | None = None,
+    snapshot_every: int = DEFAULT_SNAPSHOT_EVERY,
+) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function writing ``finish(batch)`` under its batch id.
 
-def changelog_writer(path: str, finish: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing ``finish(batch)`` under its batch id."""
+    With ``keys`` and ``schema``, every ``snapshot_every``-th batch also
+    stores the folded table up to that batch.
+    """
     root = path.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         finish(batch).write.mode("overwrite").parquet(f"{root}/{BATCH_COLUMN}={batch_id}")
+        if schema is not None and snapshot_every > 0 and (batch_id + 1) % snapshot_every == 0:
+            folded = read_latest(batch.sparkSession, root, keys, schema, upto=batch_id)
+            folded.write.mode("overwrite").parquet(f"{root}/{SNAPSHOTS}/upto={batch_id}")
 
     return write
 
 
-def read_latest(spark: SparkSession, path: str, keys: Sequence[str], schema: T.StructType) -> DataFrame:
+def _newest_snapshot(spark: SparkSession, root: str, upto: int | None) -> int | None:
+    best = None
+    for name in list_children(spark, f"{root}/{SNAPSHOTS}"):
+        if name.startswith("upto="):
+            n = int(name.split("=", 1)[1])
+            if (upto is None or n < upto) and (best is None or n > best):
+                best = n
+    return best
+
+
+def read_latest(
+    spark: SparkSession, path: str, keys: Sequence[str], schema: T.StructType, upto: int | None = None
+) -> DataFrame:
     """The latest published row of every key (NULL keys included).
 
     ``schema`` is the published table's schema; an empty log gives no rows.
+    ``upto`` limits the fold to batches up to that id.
     """
+    root = path.rstrip("/")
     columns = schema.fieldNames()
-    if not has_children(spark, path):
+    if not has_children(spark, root):
         return spark.createDataFrame([], schema)
     log_schema = T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])
-    log = spark.read.schema(log_schema).parquet(path)
+    log = spark.read.schema(log_schema).parquet(root)
+    start = _newest_snapshot(spark, root, upto)
+    if start is not None:
+        base = spark.read.schema(schema).parquet(f"{root}/{SNAPSHOTS}/upto={start}")
+        log = base.withColumn(BATCH_COLUMN, F.lit(start).cast(T.LongType())).unionByName(
+            log.where(F.col(BATCH_COLUMN) > F.lit(start))
+        )
+    if upto is not None:
+        log = log.where(F.col(BATCH_COLUMN) <= F.lit(upto))
     value_cols = [c for c in columns if c not in keys]
     latest = log.groupBy(*keys).agg(
         F.max_by(F.struct(*[F.col(c) for c in value_cols]), F.col(BATCH_COLUMN)).alias("_row")

@@ -25,7 +25,7 @@ from turbofleet.functions.labels import DEFAULT_RULES, Rule
 from turbofleet.operators.summary import finish_summary, grade, labelled_channels, summary_aggregates
 from turbofleet.schemas import GOLD_COLUMNS, GOLD_SCHEMA, SILVER_SCHEMA
 from turbofleet.sources.storage import file_source_path
-from turbofleet.streaming.changelog import changelog_writer, read_latest
+from turbofleet.streaming.changelog import DEFAULT_SNAPSHOT_EVERY, changelog_writer, read_latest
 from turbofleet.streaming.ingest import AVAILABLE_NOW, apply_trigger
 
 
@@ -56,6 +56,7 @@ def start_gold_stream(
     rules: Sequence[Rule] = DEFAULT_RULES,
     policy: GradePolicy = DEFAULT_POLICY,
     max_files_per_trigger: int | None = None,
+    snapshot_every: int = DEFAULT_SNAPSHOT_EVERY,
 ) -> StreamingQuery:
     """Fold new Silver files into per-engine state and publish changed Gold rows.
 
@@ -67,7 +68,7 @@ def start_gold_stream(
     writer = (
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(changelog_writer(gold_log_path, _finish(policy)))
+        .foreachBatch(changelog_writer(gold_log_path, _finish(policy), ["engine_id"], GOLD_SCHEMA, snapshot_every))
     )
     return apply_trigger(writer, trigger).start()
 
