@@ -33,12 +33,17 @@ def test_publish_ingest_refresh_verify(spark, sf0001, scratch, capsys):
     main(["verify-gold", "--gold", gold], spark)
     out = capsys.readouterr().out
     assert f"Gold rows: {read_gold(spark, gold).count()}" in out
+    assert f"Gold written to {gold}: {read_gold(spark, gold).count()} rows" in out
 
 
 def test_publish_caps_records(spark, sf0001, scratch):
     lines = os.path.join(sf0001, "cycle_text_lines.parquet")
-    main(["publish", "--lines-table", lines, "--topic-folder", f"{scratch}/topic", "--records", "25"], spark)
+    main(["publish", "--lines-table", lines, "--topic-folder", f"{scratch}/topic", "--records", "25",
+          "--rejects", f"{scratch}/rejects"], spark)
     assert spark.read.parquet(f"{scratch}/topic").count() == 25
+    from turbofleet import queries as q
+
+    assert spark.read.parquet(f"{scratch}/rejects").count() == q.raw_line_rejects(spark, sf0001).count()
 
 
 def test_health_job_writes_gold(spark, sf0001, scratch):

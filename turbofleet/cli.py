@@ -45,16 +45,22 @@ def _stream_source(spark: SparkSession, args: argparse.Namespace, starting_offse
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     from turbofleet.operators.messages import encode_messages
-    from turbofleet.operators.raw import fleet_union, record_cap
+    from turbofleet.operators.raw import fleet_union, record_cap, reject_lines
     from turbofleet.plans.end_to_end import load_fleet
     from turbofleet.sources.broker import publish_to_folder, write_kafka
+    from turbofleet.sources.raw_files import read_cycle_files
+    from turbofleet.sources.storage import replace_table
     from turbofleet.sources.tables import CYCLE_LINES_SCHEMA
 
     if args.lines_table:
-        fleet = fleet_union(spark.read.schema(CYCLE_LINES_SCHEMA).parquet(args.lines_table))
+        lines = spark.read.schema(CYCLE_LINES_SCHEMA).parquet(args.lines_table)
+        fleet = fleet_union(lines)
     else:
         # Positions follow the order of the files on the command line.
+        lines = read_cycle_files(spark, args.files)
         fleet = load_fleet(spark, args.files)
+    if args.rejects:
+        replace_table(reject_lines(lines), args.rejects)
     capped = record_cap(fleet, None if args.records <= 0 else args.records)
     messages = encode_messages(capped).select("value")
     if args.topic_folder:
@@ -80,7 +86,9 @@ def _ingest(spark: SparkSession, args: argparse.Namespace, backfill: bool = Fals
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     from turbofleet.plans.refresh import refresh_gold
 
-    _show_by_engine(refresh_gold(spark, args.silver, args.gold))
+    gold = refresh_gold(spark, args.silver, args.gold)
+    print(f"Gold written to {args.gold}: {gold.count()} rows")
+    _show_by_engine(gold)
 
 
 def _gold_stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -134,6 +142,7 @@ def build_parser() -> argparse.ArgumentParser:
     src.add_argument("--files", nargs="+", help="cycle text files, in file-position order")
     src.add_argument("--lines-table", help="Parquet table of (file_name, line_no, line)")
     p.add_argument("--records", type=int, default=50000, help="record cap; 0 publishes every reading")
+    p.add_argument("--rejects", help="write unreadable lines (with the reason) to this Parquet folder")
     topic_args(p)
 
     for name, help_text in (("ingest", "message stream -> Silver"), ("backfill", "all messages -> Silver, then stop")):

@@ -13,6 +13,7 @@ stored ``analytics_updated_at`` rather than a recomputation.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,8 @@ from turbofleet.operators.summary import engine_health
 from turbofleet.sources.gold import read_gold, verify_gold, write_gold
 from turbofleet.sources.silver import require_silver
 
+log = logging.getLogger(__name__)
+
 
 def refresh_gold(
     spark: SparkSession,
@@ -34,5 +37,6 @@ def refresh_gold(
     """Rebuild Gold at ``gold_path`` from all Silver history; return it as written."""
     silver = require_silver(spark, silver_path)
     write_gold(engine_health(silver, rules, policy), gold_path)
-    verify_gold(spark, gold_path)
+    rows = verify_gold(spark, gold_path).first()["gold_rows"]
+    log.info("Gold at %s written and verified: %d rows", gold_path, rows)
     return read_gold(spark, gold_path, missing_ok=False)
