@@ -132,3 +132,15 @@ def test_recent_readings_cutoff_keeps_the_same_rows(spark, odd_dir):
     plan = pruned._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(processed_at" in plan
     assert views.recent_readings(s, 10**7).count() == s.count()
+
+
+def test_reconciliation_fails_when_gold_misses_readings(spark):
+    import pytest
+    from pyspark.sql import functions as F
+
+    s = _silver(spark, [(1, 1, 642.0, T0), (2, 1, 642.0, T0), (2, 2, 644.0, T0)])
+    incomplete = engine_health(s).where(F.col("engine_id") != 2)
+    with pytest.raises(Exception, match="does not reconcile"):
+        gold_reconciliation(s, incomplete).collect()
+    ok = gold_reconciliation(s, engine_health(s)).first()
+    assert (ok.silver_rows, ok.gold_total_records, ok.label_count_total, ok.gold_rows, ok.null_engine_rows) == (3, 3, 3, 2, 0)
