@@ -206,3 +206,17 @@ def test_change_log_snapshots_give_the_same_latest_rows(spark, sf0001, scratch):
     readings = decode_messages(read_messages(spark, sf0001), keep=[]).withColumn("processed_at", F.current_timestamp())
     want = grade(summarize_engines(readings)).select(*STREAM_HEALTH_SCHEMA.fieldNames())
     assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+def test_a_started_checkpoint_without_commits_may_resume(spark, sf0001, scratch):
+    import shutil
+
+    from turbofleet.streaming.ingest import check_checkpoint_pairing
+
+    topic = f"{scratch}/topic"
+    _topic_files(spark, sf0001, topic, 1)
+    _ingest(spark, topic, scratch)
+    # Simulate a driver lost after the sink committed but before the checkpoint did.
+    shutil.rmtree(f"{scratch}/cp/commits")
+    check_checkpoint_pairing(spark, f"{scratch}/silver", f"{scratch}/cp")
+    assert _ingest(spark, topic, scratch).count() == read_messages(spark, sf0001).count()

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from turbofleet.functions.labels import DEFAULT_RULES, Rule, anomaly_label
 from turbofleet.operators.messages import decode_messages
 from turbofleet.schemas import CHANNELS, SILVER_COLUMNS
-from turbofleet.sources.storage import has_children
+from turbofleet.sources.storage import has_children, path_exists
 
 AVAILABLE_NOW = "available-now"
 DEFAULT_TRIGGER = "5 seconds"
@@ -45,10 +45,20 @@ def apply_trigger(writer: DataStreamWriter, trigger: str) -> DataStreamWriter:
     return writer.trigger(processingTime=trigger)
 
 
+def checkpoint_started(spark: SparkSession, checkpoint: str) -> bool:
+    """True once a query has started with this checkpoint (metadata or offsets written).
+
+    A query that died between the sink's commit and its own still counts as
+    started, so it can resume.
+    """
+    root = checkpoint.rstrip("/")
+    return path_exists(spark, f"{root}/metadata") or has_children(spark, f"{root}/offsets")
+
+
 def check_checkpoint_pairing(spark: SparkSession, sink_path: str, checkpoint: str) -> None:
     """Refuse a fresh checkpoint over a sink folder that already has a sink log."""
     sink_log = f"{sink_path.rstrip('/')}/_spark_metadata"
-    if has_children(spark, sink_log) and not has_children(spark, f"{checkpoint.rstrip('/')}/commits"):
+    if has_children(spark, sink_log) and not checkpoint_started(spark, checkpoint):
         raise RuntimeError(
             f"{sink_path} already holds a streaming sink log but checkpoint {checkpoint} is new; "
             "reuse the Silver checkpoint (or write to a new Silver folder)"
