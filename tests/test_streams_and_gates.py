@@ -63,7 +63,7 @@ def test_new_checkpoint_over_existing_silver_is_refused(spark, sf0001, scratch):
     topic = f"{scratch}/topic"
     _topic_files(spark, sf0001, topic, 1)
     _ingest(spark, topic, scratch)
-    with pytest.raises(RuntimeError, match="sink log"):
+    with pytest.raises(RuntimeError, match="not its own"):
         start_ingest(read_recorded_stream(spark, topic), f"{scratch}/silver", f"{scratch}/other-cp", AVAILABLE_NOW)
 
 
@@ -220,3 +220,17 @@ def test_a_started_checkpoint_without_commits_may_resume(spark, sf0001, scratch)
     shutil.rmtree(f"{scratch}/cp/commits")
     check_checkpoint_pairing(spark, f"{scratch}/silver", f"{scratch}/cp")
     assert _ingest(spark, topic, scratch).count() == read_messages(spark, sf0001).count()
+
+
+def test_a_checkpoint_that_stopped_early_is_refused(spark, sf0001, scratch):
+    topic = f"{scratch}/topic"
+    _topic_files(spark, sf0001, topic, 2)
+    _ingest(spark, topic, scratch)  # the paired checkpoint logs two batches
+    # A second checkpoint that only ever logged batch 0 of its own.
+    os.makedirs(f"{scratch}/short-cp/offsets")
+    with open(f"{scratch}/short-cp/metadata", "w") as fh:
+        fh.write('{"id":"00000000-0000-0000-0000-000000000000"}')
+    with open(f"{scratch}/short-cp/offsets/0", "w") as fh:
+        fh.write("v1")
+    with pytest.raises(RuntimeError, match="not its own"):
+        start_ingest(read_recorded_stream(spark, topic), f"{scratch}/silver", f"{scratch}/short-cp", AVAILABLE_NOW)

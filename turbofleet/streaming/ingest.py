@@ -21,7 +21,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from turbofleet.functions.labels import DEFAULT_RULES, Rule, anomaly_label
 from turbofleet.operators.messages import decode_messages
 from turbofleet.schemas import CHANNELS, SILVER_COLUMNS
-from turbofleet.sources.storage import has_children, path_exists
+from turbofleet.sources.storage import list_children
 
 AVAILABLE_NOW = "available-now"
 DEFAULT_TRIGGER = "5 seconds"
@@ -45,23 +45,35 @@ def apply_trigger(writer: DataStreamWriter, trigger: str) -> DataStreamWriter:
     return writer.trigger(processingTime=trigger)
 
 
-def checkpoint_started(spark: SparkSession, checkpoint: str) -> bool:
-    """True once a query has started with this checkpoint (metadata or offsets written).
-
-    A query that died between the sink's commit and its own still counts as
-    started, so it can resume.
-    """
-    root = checkpoint.rstrip("/")
-    return path_exists(spark, f"{root}/metadata") or has_children(spark, f"{root}/offsets")
+def _latest_batch_id(spark: SparkSession, log_dir: str) -> int | None:
+    """Highest batch id among a streaming log's entries (``7``, ``9.compact``, ...)."""
+    ids = []
+    for name in list_children(spark, log_dir):
+        head = name.split(".", 1)[0]
+        if head.isdigit():
+            ids.append(int(head))
+    return max(ids) if ids else None
 
 
 def check_checkpoint_pairing(spark: SparkSession, sink_path: str, checkpoint: str) -> None:
-    """Refuse a fresh checkpoint over a sink folder that already has a sink log."""
-    sink_log = f"{sink_path.rstrip('/')}/_spark_metadata"
-    if has_children(spark, sink_log) and not checkpoint_started(spark, checkpoint):
+    """Refuse a checkpoint that is not the sink folder's own.
+
+    The file sink logs every batch it commits; a checkpoint logs each batch's
+    offsets before the sink commits it.  So the checkpoint that belongs to a
+    sink has logged at least as many batches as the sink.  A new checkpoint,
+    or one that never got as far, would restart at batch ids the sink has
+    already logged, and the sink would silently drop those rows.  A paired
+    checkpoint that died between the sink's commit and its own still passes
+    and resumes.
+    """
+    sink_batch = _latest_batch_id(spark, f"{sink_path.rstrip('/')}/_spark_metadata")
+    if sink_batch is None:
+        return
+    offsets_batch = _latest_batch_id(spark, f"{checkpoint.rstrip('/')}/offsets")
+    if offsets_batch is None or offsets_batch < sink_batch:
         raise RuntimeError(
-            f"{sink_path} already holds a streaming sink log but checkpoint {checkpoint} is new; "
-            "reuse the Silver checkpoint (or write to a new Silver folder)"
+            f"{sink_path} already holds a streaming sink log up to batch {sink_batch} but checkpoint "
+            f"{checkpoint} is not its own; reuse the Silver checkpoint (or write to a new Silver folder)"
         )
 
 
