@@ -132,6 +132,12 @@ DECODE_CASES = [
     ('\n  {"engine_id": 5,\n   "cycle": 7}\n', 5, 7, "NORMAL"),
     ('{"engine_id": 99999999999, "cycle": 7}', None, 7, "NORMAL"),
     ('[{"engine_id": 5, "cycle": 7}]', None, None, "NORMAL"),
+    ('{"engine_id": 5, "cycle": 7} {"engine_id": 6}', None, None, "NORMAL"),
+    ('{"engine_id": 5, "cycle": 7}}', None, None, "NORMAL"),
+    ('{"engine_id": 5, "cycle": 7}]{"a": 1}', None, None, "NORMAL"),
+    ('{"engine_id": 5, "cycle": 7, "note": "a]b"}', 5, 7, "NORMAL"),
+    ('{"engine_id": 5, "cycle": 7, "sensors": {"sensor_2": 650.0}, "tags": [1, 2]}', 5, 7, "HIGH_TEMPERATURE"),
+    ('{"engine_id":1,"cycle":2,"sensors":{"sensor_1": 5535.0, ', None, None, "NORMAL"),
 ]
 
 

@@ -205,3 +205,10 @@ def test_record_cap_matches_a_sorted_take(spark, sf001, n, block):
     keys = sorted((r.position, r.file_name, r.line_no) for r in fleet.select("position", "file_name", "line_no").collect())
     got = sorted((r.position, r.file_name, r.line_no) for r in record_cap(fleet, n, block).collect())
     assert got == keys[:n]
+
+
+def test_record_cap_puts_files_without_a_position_last(spark):
+    rows = [("notes.txt", 1, _line(GOOD)), ("00001_x.txt", 1, _line(GOOD)), ("00001_x.txt", 2, _line(GOOD))]
+    fleet = fleet_union(_lines(spark, rows))
+    assert sorted(r.file_name for r in record_cap(fleet, 2).collect()) == ["00001_x.txt", "00001_x.txt"]
+    assert sorted(r.file_name for r in record_cap(fleet, 3).collect())[-1] == "notes.txt"

@@ -144,3 +144,11 @@ def test_reconciliation_fails_when_gold_misses_readings(spark):
         gold_reconciliation(s, incomplete).collect()
     ok = gold_reconciliation(s, engine_health(s)).first()
     assert (ok.silver_rows, ok.gold_total_records, ok.label_count_total, ok.gold_rows, ok.null_engine_rows) == (3, 3, 3, 2, 0)
+
+
+def test_late_audit_ignores_readings_without_a_batch_time(spark):
+    from turbofleet.operators.audits import late_readings
+
+    s = _silver(spark, [(1, 50, 642.0, None), (1, 10, 642.0, T0), (2, 9, 642.0, T0), (2, 3, 642.0, T0 + dt.timedelta(seconds=5))])
+    got = [(r.engine_id, r.cycle, r.later_cycle_seen) for r in late_readings(s).collect()]
+    assert got == [(2, 3, 9)]

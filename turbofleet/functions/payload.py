@@ -11,10 +11,11 @@ Reading is lenient, field by field:
   ``"12"`` give NULL; a DOUBLE takes numbers, NaN and the infinities) while the
   other fields survive.
 
-The typed parse is Spark's ``from_json`` in permissive mode.  Its corrupt-record
-column is set both for syntax errors and for single mistyped fields, so a
-second, structure-only parse (a schema without fields) tells the two apart; it
-runs only for the rare rows the first parse flagged.
+The typed parse is Spark's ``from_json`` in permissive mode, which keeps the
+good fields of an object with a mistyped one.  Whether the payload is one
+complete object is decided separately (``is_json_object``), because the typed
+parse flags mistyped fields and broken syntax alike and ignores trailing
+content.
 """
 
 from __future__ import annotations
@@ -30,7 +31,11 @@ from turbofleet.schemas import CHANNELS, MESSAGE_SCHEMA, SENSOR_NAMES, SETTING_N
 CORRUPT_COLUMN = "_corrupt_record"
 _JSON_WHITESPACE = " \t\r\n"
 
-_STRUCTURE_ONLY = T.StructType([T.StructField(CORRUPT_COLUMN, T.StringType())])
+# Objects read without fields: only their structure is checked.
+_OBJECTS = T.ArrayType(T.StructType([]))
+_WRAPPED = T.StructType(
+    [T.StructField("_", T.StructType([])), T.StructField(CORRUPT_COLUMN, T.StringType())]
+)
 
 
 def payload_text(value: Column) -> Column:
@@ -62,22 +67,29 @@ def parse_payload(text: Column, schema: T.StructType) -> Column:
 
 
 def is_json_object(text: Column, parsed: Column) -> Column:
-    """True when ``text`` is one complete JSON object.
-
-    ``parsed`` is the result of ``parse_payload`` on the same text.  A flagged
-    row is re-read without fields, which only fails on broken structure.
-    Spark ignores content after the first value, so the text must also end in
-    the object's closing brace.
+    """True when ``text`` is exactly one complete JSON object (whitespace around allowed).
+
+    Spark's parser reads the first JSON value and ignores whatever follows, so
+    the text is also read wrapped in ``[`` ``]`` as an array of objects
+    without fields: anything after the first object (another value, a stray
+    brace) breaks the array, and a truncated or non-object payload gives no
+    single object element.  A ``]`` inside the text could close that array
+    early, so only texts containing one are read a third time, wrapped as a
+    field of an object.  ``parsed`` is the typed parse of the same text.
     """
-    structure = F.from_json(text, _STRUCTURE_ONLY, {"columnNameOfCorruptRecord": CORRUPT_COLUMN})
-    structure_ok = F.when(
-        parsed[CORRUPT_COLUMN].isNull(), F.lit(True)
-    ).otherwise(structure.isNotNull() & structure[CORRUPT_COLUMN].isNull())
+    as_array = F.from_json(F.concat(F.lit("["), text, F.lit("]")), _OBJECTS)
+    one_object = as_array.isNotNull() & (F.size(as_array) == 1) & as_array[0].isNotNull()
+    as_field = F.from_json(
+        F.concat(F.lit('{"_":'), text, F.lit("}")), _WRAPPED, {"columnNameOfCorruptRecord": CORRUPT_COLUMN}
+    )
+    field_ok = as_field.isNotNull() & as_field["_"].isNotNull() & as_field[CORRUPT_COLUMN].isNull()
+    no_early_close = F.when(F.instr(text, "]") == 0, F.lit(True)).otherwise(field_ok)
     return F.coalesce(
         text.isNotNull()
         & parsed.isNotNull()
-        & structure_ok
-        & F.rtrim(text, F.lit(_JSON_WHITESPACE)).endswith("}"),
+        & one_object
+        & F.rtrim(text, F.lit(_JSON_WHITESPACE)).endswith("}")
+        & no_early_close,
         F.lit(False),
     )
 

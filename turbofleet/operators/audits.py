@@ -60,9 +60,10 @@ def late_readings(silver: DataFrame) -> DataFrame:
     readings is cheap to window over.  The distinct (engine, cycle, batch)
     rows are then matched to it by (engine, batch).
     """
-    rows = silver.where(F.col("engine_id").isNotNull() & F.col("cycle").isNotNull()).select(
-        "engine_id", "cycle", "processed_at"
-    )
+    # A reading without a batch time is never earlier or later than another.
+    rows = silver.where(
+        F.col("engine_id").isNotNull() & F.col("cycle").isNotNull() & F.col("processed_at").isNotNull()
+    ).select("engine_id", "cycle", "processed_at")
     batches = rows.groupBy("engine_id", "processed_at").agg(F.max("cycle").alias("_batch_max"))
     earlier = Window.partitionBy("engine_id").orderBy("processed_at").rowsBetween(Window.unboundedPreceding, -1)
     seen = batches.withColumn("later_cycle_seen", F.max("_batch_max").over(earlier)).where(

@@ -120,7 +120,8 @@ def record_cap(fleet: DataFrame, n: int | None = 50000, block_lines: int = CAP_B
         return fleet
     if n <= 0:
         return fleet.limit(0)
-    pos = F.coalesce(F.col("position"), F.lit(-(2**31)))
+    # Files without a position sort after all numbered files.
+    pos = F.coalesce(F.col("position").cast(T.LongType()), F.lit(2**40))
     keyed = fleet.withColumn("_pos", pos).withColumn("_block", F.floor(F.col("line_no") / F.lit(block_lines)))
     blocks = keyed.groupBy("_pos", "file_name", "_block").agg(F.count(F.lit(1)).alias("_rows"))
     running = Window.orderBy("_pos", "file_name", "_block").rowsBetween(Window.unboundedPreceding, 0)

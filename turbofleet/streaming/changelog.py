@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from turbofleet.sources.storage import has_children, list_children
+from turbofleet.sources.storage import has_children, list_children, path_exists
 
 BATCH_COLUMN = "batch_id"
 SNAPSHOTS = "_snapshots"
@@ -53,11 +53,13 @@ def changelog_writer(
 
 
 def _newest_snapshot(spark: SparkSession, root: str, upto: int | None) -> int | None:
+    """The newest fully written snapshot (its write committed a ``_SUCCESS`` marker)."""
     best = None
     for name in list_children(spark, f"{root}/{SNAPSHOTS}"):
-        if name.startswith("upto="):
+        if name.startswith("upto=") and name.split("=", 1)[1].isdigit():
             n = int(name.split("=", 1)[1])
-            if (upto is None or n < upto) and (best is None or n > best):
+            complete = path_exists(spark, f"{root}/{SNAPSHOTS}/{name}/_SUCCESS")
+            if complete and (upto is None or n < upto) and (best is None or n > best):
                 best = n
     return best
 
