@@ -212,3 +212,23 @@ def test_record_cap_puts_files_without_a_position_last(spark):
     fleet = fleet_union(_lines(spark, rows))
     assert sorted(r.file_name for r in record_cap(fleet, 2).collect()) == ["00001_x.txt", "00001_x.txt"]
     assert sorted(r.file_name for r in record_cap(fleet, 3).collect())[-1] == "notes.txt"
+
+
+def test_huge_and_overflowing_values(spark):
+    from turbofleet.functions.numeric import finish_mean, mean_parts, mean_total
+
+    df = spark.createDataFrame([(600.0,), (1e30,)], "x double")
+    got = df.agg(*mean_parts("x")).select("*", mean_total("x")).select(finish_mean("x").alias("m")).first().m
+    assert got == pytest.approx(5e29)
+    rows = [("00001_x.txt", 1, "2147483000 " + _line(GOOD[1:]))]
+    assert [r.engine_id for r in fleet_union(_lines(spark, rows)).collect()] == [None]
+
+
+def test_long_bad_lines_are_rejected_quickly(spark):
+    import time
+
+    # Made-up lines built to make a backtracking pattern explode.
+    rows = [("00000_x.txt", i, " ".join(["123"] * 25 + ["x"] * i)) for i in range(1, 4)]
+    start = time.perf_counter()
+    assert reject_lines(_lines(spark, rows)).count() == 3
+    assert time.perf_counter() - start < 30

@@ -234,3 +234,15 @@ def test_a_checkpoint_that_stopped_early_is_refused(spark, sf0001, scratch):
         fh.write("v1")
     with pytest.raises(RuntimeError, match="not its own"):
         start_ingest(read_recorded_stream(spark, topic), f"{scratch}/silver", f"{scratch}/short-cp", AVAILABLE_NOW)
+
+
+def test_stream_refuses_a_batch_written_folder_and_a_foreign_log(spark, sf0001, scratch):
+    topic = f"{scratch}/topic"
+    _topic_files(spark, sf0001, topic, 2)
+    spark.createDataFrame([(1,)], "x int").write.parquet(f"{scratch}/batch-silver")
+    with pytest.raises(RuntimeError, match="no streaming sink log"):
+        start_ingest(read_recorded_stream(spark, topic), f"{scratch}/batch-silver", f"{scratch}/cp1", AVAILABLE_NOW)
+    stream = read_recorded_stream(spark, topic, max_files_per_trigger=1)
+    run_until_caught_up([start_label_totals_stream(stream, f"{scratch}/totals", f"{scratch}/cp2", AVAILABLE_NOW)])
+    with pytest.raises(RuntimeError, match="another checkpoint"):
+        start_label_totals_stream(read_recorded_stream(spark, topic), f"{scratch}/totals", f"{scratch}/cp3", AVAILABLE_NOW)

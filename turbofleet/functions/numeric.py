@@ -9,7 +9,8 @@ conversion (which would build a ``BigDecimal`` for every value):
   1e-10 units with ``rint(x * 1e10)``, exact for such values, and split into
   three signed parts below 1e6 that are summed as plain longs, so a group can
   hold trillions of readings before any part could overflow;
-* larger finite values (normally none) are summed as decimals;
+* larger finite values (normally none) are summed as decimals, and values
+  beyond 1e27 as doubles;
 * non-finite values are summed as doubles, which gives IEEE semantics for
   free: any NaN, or both infinities, is NaN; one infinity is itself.
 
@@ -28,13 +29,16 @@ from pyspark.sql import types as T
 # Values are exact to ten decimal places.
 SCALE_DIGITS = 10
 SMALL_LIMIT = "100000"
+# Beyond this a value no longer fits the decimal sum; such values are summed
+# as doubles (the mean is then as exact as doubles allow).
+HUGE_LIMIT = "1e27"
 _PART = "1000000"
 _INF = "CAST('Infinity' AS DOUBLE)"
 
 
 def _names(column: str, prefix: str | None) -> dict[str, str]:
     p = prefix or column
-    return {k: f"_{p}_{k}" for k in ("hi", "mid", "lo", "big", "nonfinite", "n")}
+    return {k: f"_{p}_{k}" for k in ("hi", "mid", "lo", "big", "huge", "nonfinite", "n")}
 
 
 def mean_parts(column: str, prefix: str | None = None) -> list[Column]:
@@ -48,9 +52,10 @@ def mean_parts(column: str, prefix: str | None = None) -> list[Column]:
         F.expr(f"sum((({units}) div {_PART}) % {_PART}) AS `{n['mid']}`"),
         F.expr(f"sum(({units}) % {_PART}) AS `{n['lo']}`"),
         F.expr(
-            f"sum(CASE WHEN abs({c}) >= {SMALL_LIMIT} AND {finite} "
-            f"THEN try_cast({c} AS DECIMAL(38,{SCALE_DIGITS})) END) AS `{n['big']}`"
+            f"sum(CASE WHEN abs({c}) >= {SMALL_LIMIT} AND abs({c}) < {HUGE_LIMIT} AND {finite} "
+            f"THEN CAST({c} AS DECIMAL(38,{SCALE_DIGITS})) END) AS `{n['big']}`"
         ),
+        F.expr(f"sum(CASE WHEN abs({c}) >= {HUGE_LIMIT} AND {finite} THEN {c} END) AS `{n['huge']}`"),
         F.expr(f"sum(CASE WHEN NOT {finite} THEN {c} END) AS `{n['nonfinite']}`"),
         F.expr(f"count(CASE WHEN {finite} THEN 1 END) AS `{n['n']}`"),
     ]
@@ -87,6 +92,8 @@ def finish_mean(column: str, prefix: str | None = None, scale: int = 2) -> Colum
     return F.expr(
         f"CASE WHEN `{n['nonfinite']}` IS NOT NULL THEN `{n['nonfinite']}` "
         f"WHEN `{n['n']}` = 0 THEN CAST(NULL AS DOUBLE) "
+        f"WHEN `{n['huge']}` IS NOT NULL THEN round((CAST({total} AS DOUBLE) / 1e{SCALE_DIGITS} + `{n['huge']}`) "
+        f"/ `{n['n']}`, {int(scale)}) "
         f"ELSE sign({total}) * CAST((2 * abs({total}) + {half}) div (2 * {half}) AS DOUBLE) / 1{'0' * int(scale)} END"
     )
 

@@ -29,6 +29,8 @@ from pyspark.sql import types as T
 from turbofleet.schemas import CHANNELS, MESSAGE_SCHEMA, SENSOR_NAMES, SETTING_NAMES
 
 CORRUPT_COLUMN = "_corrupt_record"
+# Standard JSON only: Spark's reader would otherwise accept single quotes.
+_STRICT = {"allowSingleQuotes": "false"}
 _JSON_WHITESPACE = " \t\r\n"
 
 # Objects read without fields: only their structure is checked.
@@ -63,7 +65,7 @@ def _with_corrupt(schema: T.StructType) -> T.StructType:
 
 def parse_payload(text: Column, schema: T.StructType) -> Column:
     """Permissive typed parse, carrying the corrupt-record column."""
-    return F.from_json(text, _with_corrupt(schema), {"columnNameOfCorruptRecord": CORRUPT_COLUMN})
+    return F.from_json(text, _with_corrupt(schema), {**_STRICT, "columnNameOfCorruptRecord": CORRUPT_COLUMN})
 
 
 def is_json_object(text: Column, parsed: Column) -> Column:
@@ -77,10 +79,10 @@ def is_json_object(text: Column, parsed: Column) -> Column:
     early, so only texts containing one are read a third time, wrapped as a
     field of an object.  ``parsed`` is the typed parse of the same text.
     """
-    as_array = F.from_json(F.concat(F.lit("["), text, F.lit("]")), _OBJECTS)
+    as_array = F.from_json(F.concat(F.lit("["), text, F.lit("]")), _OBJECTS, _STRICT)
     one_object = as_array.isNotNull() & (F.size(as_array) == 1) & as_array[0].isNotNull()
     as_field = F.from_json(
-        F.concat(F.lit('{"_":'), text, F.lit("}")), _WRAPPED, {"columnNameOfCorruptRecord": CORRUPT_COLUMN}
+        F.concat(F.lit('{"_":'), text, F.lit("}")), _WRAPPED, {**_STRICT, "columnNameOfCorruptRecord": CORRUPT_COLUMN}
     )
     field_ok = as_field.isNotNull() & as_field["_"].isNotNull() & as_field[CORRUPT_COLUMN].isNull()
     no_early_close = F.when(F.instr(text, "]") == 0, F.lit(True)).otherwise(field_ok)

@@ -18,11 +18,17 @@ from turbofleet.schemas import RAW_FIELD_COUNT, RAW_FIELD_NAMES
 FIELD_PATTERN = r"[^ \t\r\n]+"
 # A decimal number with optional sign, point and exponent (no backslashes,
 # so the same text works inside SQL string literals).
-NUMBER = r"[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?"
+# Written so that every text has at most one way to match (digits, then an
+# optional point and digits): no backtracking blow-up on long bad lines.
+NUMBER = r"[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?"
 DECIMAL_PATTERN = rf"^{NUMBER}$"
 _SEP = r"[ \t\r\n]"
-# The first 26 fields of a line are all decimal numbers.
-LEADING_NUMBERS_PATTERN = rf"^{_SEP}*(?:{NUMBER}{_SEP}+){{{RAW_FIELD_COUNT - 1}}}{NUMBER}(?:{_SEP}|$)"
+# The first 26 fields of a line are all decimal numbers.  Atomic groups and
+# possessive separators stop the engine from retrying earlier fields when a
+# later one fails, so a bad line costs time linear in its length.
+LEADING_NUMBERS_PATTERN = (
+    rf"^{_SEP}*+(?>(?>{NUMBER}){_SEP}++){{{RAW_FIELD_COUNT - 1}}}(?>{NUMBER})(?:{_SEP}|$)"
+)
 
 SHORT = "SHORT"
 NON_NUMERIC = "NON_NUMERIC"

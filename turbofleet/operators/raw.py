@@ -59,10 +59,16 @@ def position_from_name(file_name_col: str = "file_name") -> F.Column:
 def namespace_ids(readings: DataFrame, position: F.Column, stride: int = ID_STRIDE) -> DataFrame:
     """Add ``stride * position`` to ``engine_id`` so ids from different files stay apart."""
     return readings.withColumn("position", position.cast(T.IntegerType())).withColumn(
-        "engine_id", (F.col("engine_id") + F.col("position") * F.lit(stride)).cast(T.IntegerType())
+        "engine_id", fleet_engine_id(F.col("engine_id"), F.col("position"), stride)
     )
 
 
+def fleet_engine_id(local_id: F.Column, position: F.Column, stride: int = ID_STRIDE) -> F.Column:
+    """``local_id + stride * position``; NULL where that leaves the 32-bit range."""
+    wide = local_id.cast(T.LongType()) + position.cast(T.LongType()) * F.lit(stride).cast(T.LongType())
+    return wide.try_cast(T.IntegerType())
+
+
 def fleet_union(lines: DataFrame, stride: int = ID_STRIDE) -> DataFrame:
     """All accepted readings of every file with fleet-wide engine ids.
 
@@ -87,9 +93,7 @@ def fleet_union_ordered(lines: DataFrame, positions: DataFrame, stride: int = ID
     Files not on the list are dropped.
     """
     readings = parse_lines(lines).join(F.broadcast(positions.select("file_name", "position")), "file_name")
-    out = readings.withColumn(
-        "engine_id", (F.col("engine_id") + F.col("position") * F.lit(stride)).cast(T.IntegerType())
-    )
+    out = readings.withColumn("engine_id", fleet_engine_id(F.col("engine_id"), F.col("position"), stride))
     return out.select("file_name", "line_no", "position", *RAW_FIELD_NAMES)
 
 

@@ -20,6 +20,7 @@ from turbofleet.operators.raw import fleet_union, fleet_union_ordered, positions
 from turbofleet.plans.refresh import refresh_gold
 from turbofleet.sources.broker import publish_to_folder, read_recorded_stream
 from turbofleet.sources.raw_files import read_cycle_files
+from turbofleet.sources.storage import is_file
 from turbofleet.streaming.ingest import AVAILABLE_NOW, run_until_caught_up, start_ingest
 
 
@@ -42,6 +43,9 @@ def load_fleet(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     The file at list position ``p`` adds ``1000 * p`` to its local engine ids
     (for example test then train files for each condition group, in turn).
     """
+    for path in paths:
+        if not is_file(spark, path):
+            raise ValueError(f"{path} is not a single existing file; list each cycle file in its position")
     names = [path.rstrip("/").rsplit("/", 1)[-1] for path in paths]
     if len(set(names)) != len(names):
         raise ValueError("file names must be distinct to take their list positions")

@@ -28,7 +28,7 @@ from turbofleet.operators.messages import decode_messages
 from turbofleet.operators.summary import finish_summary, grade, labelled_channels, summary_aggregates
 from turbofleet.schemas import GOLD_SCHEMA
 from turbofleet.streaming.changelog import DEFAULT_SNAPSHOT_EVERY, changelog_writer, read_latest
-from turbofleet.streaming.ingest import DEFAULT_TRIGGER, apply_trigger
+from turbofleet.streaming.ingest import DEFAULT_TRIGGER, apply_trigger, check_log_pairing
 
 # The streamed health summary: Gold without processing-time columns.
 STREAM_HEALTH_SCHEMA = T.StructType(
@@ -64,6 +64,7 @@ def start_engine_health_stream(
     snapshot_every: int = DEFAULT_SNAPSHOT_EVERY,
 ) -> StreamingQuery:
     """Start the stateful per-engine health stream; updates go to ``output_path``."""
+    check_log_pairing(messages.sparkSession, output_path, checkpoint)
     writer = (
         engine_health_updates(messages, rules)
         .writeStream.outputMode("update")
@@ -97,6 +98,7 @@ def start_label_totals_stream(
     snapshot_every: int = DEFAULT_SNAPSHOT_EVERY,
 ) -> StreamingQuery:
     """Start the running label totals stream; updates go to ``output_path``."""
+    check_log_pairing(messages.sparkSession, output_path, checkpoint)
     writer = (
         label_total_updates(messages, rules)
         .writeStream.outputMode("update")

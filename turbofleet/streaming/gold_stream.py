@@ -9,7 +9,8 @@ checkpointed state store.
 
 The labelling rule is fixed for the life of a checkpoint.  Because Gold
 relabels all history with the current rule, changing a limit means starting
-a new checkpoint (a full rebuild), exactly like the batch refresh.
+a new checkpoint with a new Gold log folder (a full rebuild), exactly like
+the batch refresh; a new checkpoint over an old log is refused.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from turbofleet.operators.summary import finish_summary, grade, labelled_channel
 from turbofleet.schemas import GOLD_COLUMNS, GOLD_SCHEMA, SILVER_SCHEMA
 from turbofleet.sources.storage import file_source_path
 from turbofleet.streaming.changelog import DEFAULT_SNAPSHOT_EVERY, changelog_writer, read_latest
-from turbofleet.streaming.ingest import AVAILABLE_NOW, apply_trigger
+from turbofleet.streaming.ingest import AVAILABLE_NOW, apply_trigger, check_log_pairing
 
 
 def silver_stream(spark: SparkSession, silver_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -63,6 +64,7 @@ def start_gold_stream(
     ``available-now`` (the default) suits a scheduled run: it processes the
     files committed since the last run and stops.
     """
+    check_log_pairing(spark, gold_log_path, checkpoint)
     rows = labelled_channels(silver_stream(spark, silver_path, max_files_per_trigger), rules)
     updates = rows.groupBy("engine_id").agg(*summary_aggregates())
     writer = (

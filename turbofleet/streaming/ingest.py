@@ -21,7 +21,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from turbofleet.functions.labels import DEFAULT_RULES, Rule, anomaly_label
 from turbofleet.operators.messages import decode_messages
 from turbofleet.schemas import CHANNELS, SILVER_COLUMNS
-from turbofleet.sources.storage import list_children
+from turbofleet.sources.storage import has_children, list_children
 
 AVAILABLE_NOW = "available-now"
 DEFAULT_TRIGGER = "5 seconds"
@@ -55,6 +55,23 @@ def _latest_batch_id(spark: SparkSession, log_dir: str) -> int | None:
     return max(ids) if ids else None
 
 
+def check_log_pairing(spark: SparkSession, log_path: str, checkpoint: str) -> None:
+    """Refuse a checkpoint that is not the change log's own (see ``streaming.changelog``).
+
+    Batch ids restart at 0 with a new checkpoint, so a new checkpoint over an
+    old log would be outranked by the old, higher batch folders.
+    """
+    ids = [int(n.split("=", 1)[1]) for n in list_children(spark, log_path) if n.startswith("batch_id=") and n.split("=", 1)[1].isdigit()]
+    if not ids:
+        return
+    offsets_batch = _latest_batch_id(spark, f"{checkpoint.rstrip('/')}/offsets")
+    if offsets_batch is None or offsets_batch < max(ids):
+        raise RuntimeError(
+            f"{log_path} already holds updates up to batch {max(ids)} from another checkpoint than {checkpoint}; "
+            "publish to a new folder when starting a new checkpoint"
+        )
+
+
 def check_checkpoint_pairing(spark: SparkSession, sink_path: str, checkpoint: str) -> None:
     """Refuse a checkpoint that is not the sink folder's own.
 
@@ -68,6 +85,11 @@ def check_checkpoint_pairing(spark: SparkSession, sink_path: str, checkpoint: st
     """
     sink_batch = _latest_batch_id(spark, f"{sink_path.rstrip('/')}/_spark_metadata")
     if sink_batch is None:
+        if has_children(spark, sink_path):
+            raise RuntimeError(
+                f"{sink_path} holds files but no streaming sink log; a stream writing there would hide "
+                "them from readers, so write the stream to a new folder"
+            )
         return
     offsets_batch = _latest_batch_id(spark, f"{checkpoint.rstrip('/')}/offsets")
     if offsets_batch is None or offsets_batch < sink_batch:
