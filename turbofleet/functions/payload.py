@@ -11,11 +11,10 @@ Reading is lenient, field by field:
   ``"12"`` give NULL; a DOUBLE takes numbers, NaN and the infinities) while the
   other fields survive.
 
-The typed parse is Spark's ``from_json`` in permissive mode, which keeps the
-good fields of an object with a mistyped one.  Whether the payload is one
-complete object is decided separately (``is_json_object``), because the typed
-parse flags mistyped fields and broken syntax alike and ignores trailing
-content.
+The parse is Spark's ``from_json`` in permissive mode, which keeps the good
+fields of an object with a mistyped one.  Spark reads only the first JSON
+value of a text, so the payload is parsed wrapped in ``[`` ``]``: trailing
+content then breaks the parse instead of being ignored (``parse_payload``).
 """
 
 from __future__ import annotations
@@ -33,8 +32,7 @@ CORRUPT_COLUMN = "_corrupt_record"
 _STRICT = {"allowSingleQuotes": "false"}
 _JSON_WHITESPACE = " \t\r\n"
 
-# Objects read without fields: only their structure is checked.
-_OBJECTS = T.ArrayType(T.StructType([]))
+# An object read without fields, as the only field of a wrapper object.
 _WRAPPED = T.StructType(
     [T.StructField("_", T.StructType([])), T.StructField(CORRUPT_COLUMN, T.StringType())]
 )
@@ -59,39 +57,40 @@ def message_schema(sensors: Iterable[str] | None = None) -> T.StructType:
     return T.StructType([*fields, T.StructField("sensors", sensor_struct)])
 
 
-def _with_corrupt(schema: T.StructType) -> T.StructType:
-    return T.StructType([*schema.fields, T.StructField(CORRUPT_COLUMN, T.StringType())])
+def parse_payload(text: Column, schema: T.StructType) -> Column:
+    """The payload read as an array of ``schema`` objects, by wrapping it in ``[`` ``]``.
+
+    One permissive parse gives both the values and the shape check: a single
+    complete object yields a one-element array whose mistyped fields are NULL
+    while the others survive; anything after the first object (another value,
+    a stray brace) or a truncated object breaks the array and yields NULL.
+    ``first_object`` takes the values, ``is_json_object`` the verdict.
+    """
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), _STRICT)
 
 
-def parse_payload(text: Column, schema: T.StructType) -> Column:
-    """Permissive typed parse, carrying the corrupt-record column."""
-    return F.from_json(text, _with_corrupt(schema), {**_STRICT, "columnNameOfCorruptRecord": CORRUPT_COLUMN})
+def first_object(parsed: Column) -> Column:
+    """The parsed object of ``parse_payload`` (NULL when there is none)."""
+    return F.get(parsed, 0)
 
 
 def is_json_object(text: Column, parsed: Column) -> Column:
     """True when ``text`` is exactly one complete JSON object (whitespace around allowed).
 
-    Spark's parser reads the first JSON value and ignores whatever follows, so
-    the text is also read wrapped in ``[`` ``]`` as an array of objects
-    without fields: anything after the first object (another value, a stray
-    brace) breaks the array, and a truncated or non-object payload gives no
-    single object element.  A ``]`` inside the text could close that array
-    early, so only texts containing one are read a third time, wrapped as a
-    field of an object.  ``parsed`` is the typed parse of the same text.
+    ``parsed`` is ``parse_payload`` of the same text.  It must hold exactly one
+    non-NULL object and the text must end with that object's brace.  A ``]``
+    inside the text could close the wrapping array early and hide trailing
+    content, so only texts containing one are read again, wrapped as a field
+    of an object.
     """
-    as_array = F.from_json(F.concat(F.lit("["), text, F.lit("]")), _OBJECTS, _STRICT)
-    one_object = as_array.isNotNull() & (F.size(as_array) == 1) & as_array[0].isNotNull()
+    one_object = parsed.isNotNull() & (F.size(parsed) == 1) & first_object(parsed).isNotNull()
     as_field = F.from_json(
         F.concat(F.lit('{"_":'), text, F.lit("}")), _WRAPPED, {**_STRICT, "columnNameOfCorruptRecord": CORRUPT_COLUMN}
     )
     field_ok = as_field.isNotNull() & as_field["_"].isNotNull() & as_field[CORRUPT_COLUMN].isNull()
     no_early_close = F.when(F.instr(text, "]") == 0, F.lit(True)).otherwise(field_ok)
     return F.coalesce(
-        text.isNotNull()
-        & parsed.isNotNull()
-        & one_object
-        & F.rtrim(text, F.lit(_JSON_WHITESPACE)).endswith("}")
-        & no_early_close,
+        text.isNotNull() & one_object & F.rtrim(text, F.lit(_JSON_WHITESPACE)).endswith("}") & no_early_close,
         F.lit(False),
     )
 

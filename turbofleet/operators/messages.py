@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from turbofleet.functions.payload import (
     decoded_fields,
     encode_reading,
+    first_object,
     is_json_object,
     message_schema,
     parse_payload,
@@ -37,7 +38,8 @@ def _parsed(messages: DataFrame, sensors: Iterable[str] | None, keep: list[str])
     schema = message_schema(sensors)
     text = messages.select(*keep, payload_text(F.col("value")).alias(_TEXT))
     parsed = text.withColumn(_PARSED, parse_payload(F.col(_TEXT), schema))
-    return parsed.withColumn(_READABLE, is_json_object(F.col(_TEXT), F.col(_PARSED)))
+    checked = parsed.withColumn(_READABLE, is_json_object(F.col(_TEXT), F.col(_PARSED)))
+    return checked.withColumn(_PARSED, first_object(F.col(_PARSED)))
 
 
 def _present(messages: DataFrame, candidates: list[str]) -> list[str]:
