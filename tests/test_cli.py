@@ -75,3 +75,13 @@ def test_gold_stream_job(spark, sf0001, scratch, capsys):
     got = read_streamed_gold(spark, f"{scratch}/log").drop("analytics_updated_at")
     want = q.engine_health_summary(spark, sf0001).drop("analytics_updated_at")
     assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+def test_repeated_publishing_keeps_message_keys_unique(spark, sf0001, scratch):
+    lines = os.path.join(sf0001, "cycle_text_lines.parquet")
+    for _ in range(2):
+        main(["publish", "--lines-table", lines, "--topic-folder", f"{scratch}/topic", "--records", "0"], spark)
+    topic = spark.read.parquet(f"{scratch}/topic")
+    assert topic.count() == topic.select("topic", "partition", "offset").distinct().count()
+    per_partition = topic.groupBy("partition").agg({"offset": "max", "*": "count"}).collect()
+    assert all(r["max(offset)"] == r["count(1)"] - 1 for r in per_partition)  # dense from 0

@@ -12,9 +12,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from turbofleet.schemas import BROKER_RECORD_SCHEMA, DEFAULT_TOPIC
-from turbofleet.sources.storage import file_source_path
+from turbofleet.sources.storage import file_source_path, has_children
 
 
 def kafka_source_options(
@@ -78,13 +79,21 @@ def read_recorded_stream(spark: SparkSession, path: str, max_files_per_trigger:
 def publish_to_folder(messages: DataFrame, path: str, topic: str = DEFAULT_TOPIC) -> None:
     """Append messages to a recorded-topic folder in the broker record layout.
 
-    Offsets are taken from the message order within one partition per file
-    position range; they identify rows for auditing, not for replay.
+    Like a broker, every write task gets its own partition number (after the
+    highest one already in the folder) and numbers its messages densely from
+    offset 0, so (topic, partition, offset) stays unique across appends.
     """
+    spark = messages.sparkSession
+    base = 0
+    if has_children(spark, path):
+        last = spark.read.schema(BROKER_RECORD_SCHEMA).parquet(path).agg(F.max("partition")).first()[0]
+        base = 0 if last is None else last + 1
+    task = F.spark_partition_id().cast(T.LongType())
     out = messages.select(
         F.lit(topic).alias("topic"),
-        F.lit(0).alias("partition"),
-        F.monotonically_increasing_id().alias("offset"),
+        (F.lit(base) + task).cast(T.IntegerType()).alias("partition"),
+        # The id holds the task number above bit 33 and the row's position below it.
+        (F.monotonically_increasing_id() - task * F.lit(2**33)).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.col("value").cast("binary").alias("value"),
     )
