@@ -246,3 +246,10 @@ def test_stream_refuses_a_batch_written_folder_and_a_foreign_log(spark, sf0001,
     run_until_caught_up([start_label_totals_stream(stream, f"{scratch}/totals", f"{scratch}/cp2", AVAILABLE_NOW)])
     with pytest.raises(RuntimeError, match="another checkpoint"):
         start_label_totals_stream(read_recorded_stream(spark, topic), f"{scratch}/totals", f"{scratch}/cp3", AVAILABLE_NOW)
+
+
+def test_a_sink_left_with_only_an_empty_log_may_restart(spark, scratch):
+    from turbofleet.streaming.ingest import check_checkpoint_pairing
+
+    os.makedirs(f"{scratch}/silver/_spark_metadata")
+    check_checkpoint_pairing(spark, f"{scratch}/silver", f"{scratch}/cp")

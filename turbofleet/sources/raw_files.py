@@ -24,7 +24,11 @@ from turbofleet.sources.storage import file_sizes
 
 # Broadcast the per-split table up to this many splits (~100 bytes each).
 BROADCAST_SPLITS = 200_000
-_UNITS = {"": 1, "b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
+# Units of Spark byte-size settings.
+_UNITS = {
+    "": 1, "b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20,
+    "g": 1 << 30, "gb": 1 << 30, "t": 1 << 40, "tb": 1 << 40, "p": 1 << 50, "pb": 1 << 50,
+}
 
 
 def _bytes(setting: str) -> int:
@@ -67,9 +71,11 @@ def read_cycle_files(spark: SparkSession, paths: Sequence[str] | str) -> DataFra
     splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).select(
         "_path", "_block", "_first", "_offset"
     )
-    step = smallest_split_bytes(spark)
-    most_splits = sum(math.ceil(size / step) + 1 for size in file_sizes(spark, list(paths)))
-    if most_splits <= BROADCAST_SPLITS:
+    try:
+        step = smallest_split_bytes(spark)
+    except ValueError:
+        step = None  # an unreadable setting: no bound, so no broadcast
+    if step is not None and sum(math.ceil(size / step) + 1 for size in file_sizes(spark, list(paths))) <= BROADCAST_SPLITS:
         splits = F.broadcast(splits)
     return (
         raw.join(splits, ["_path", "_block"])

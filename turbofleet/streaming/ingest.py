@@ -21,7 +21,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from turbofleet.functions.labels import DEFAULT_RULES, Rule, anomaly_label
 from turbofleet.operators.messages import decode_messages
 from turbofleet.schemas import CHANNELS, SILVER_COLUMNS
-from turbofleet.sources.storage import has_children, list_children
+from turbofleet.sources.storage import list_children
 
 AVAILABLE_NOW = "available-now"
 DEFAULT_TRIGGER = "5 seconds"
@@ -85,7 +85,8 @@ def check_checkpoint_pairing(spark: SparkSession, sink_path: str, checkpoint: st
     """
     sink_batch = _latest_batch_id(spark, f"{sink_path.rstrip('/')}/_spark_metadata")
     if sink_batch is None:
-        if has_children(spark, sink_path):
+        data = [n for n in list_children(spark, sink_path) if not n.startswith(("_", "."))]
+        if data:
             raise RuntimeError(
                 f"{sink_path} holds files but no streaming sink log; a stream writing there would hide "
                 "them from readers, so write the stream to a new folder"
