@@ -253,3 +253,9 @@ def test_a_sink_left_with_only_an_empty_log_may_restart(spark, scratch):
 
     os.makedirs(f"{scratch}/silver/_spark_metadata")
     check_checkpoint_pairing(spark, f"{scratch}/silver", f"{scratch}/cp")
+
+
+def test_gold_refresh_recovers_from_an_interrupted_overwrite(spark, sf0001, scratch):
+    os.makedirs(f"{scratch}/gold/_temporary/0")  # what a write killed mid-way leaves behind
+    gold = refresh_gold(spark, os.path.join(sf0001, "processed_readings.parquet"), f"{scratch}/gold")
+    assert gold.count() > 0

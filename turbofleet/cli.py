@@ -45,22 +45,28 @@ def _stream_source(spark: SparkSession, args: argparse.Namespace, starting_offse
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     from turbofleet.operators.messages import encode_messages
-    from turbofleet.operators.raw import fleet_union, record_cap, reject_lines
+    from turbofleet.operators.raw import fleet_union, position_from_name, record_cap, reject_lines
     from turbofleet.plans.end_to_end import load_fleet
     from turbofleet.sources.broker import publish_to_folder, write_kafka
     from turbofleet.sources.raw_files import read_cycle_files
     from turbofleet.sources.storage import replace_table
     from turbofleet.sources.tables import CYCLE_LINES_SCHEMA
 
+    if not (args.servers or args.topic_folder):
+        raise SystemExit("give --servers (Kafka) or --topic-folder (recorded broker records)")
     if args.lines_table:
         lines = spark.read.schema(CYCLE_LINES_SCHEMA).parquet(args.lines_table)
+        unnumbered = lines.select("file_name").distinct().where(position_from_name().isNull()).limit(5).collect()
+        if unnumbered:
+            names = ", ".join(str(r.file_name) for r in unnumbered)
+            raise SystemExit(f"file names need a five-digit position prefix to namespace engine ids: {names}")
         fleet = fleet_union(lines)
     else:
         # Positions follow the order of the files on the command line.
-        lines = read_cycle_files(spark, args.files)
         fleet = load_fleet(spark, args.files)
     if args.rejects:
-        replace_table(reject_lines(lines), args.rejects)
+        source = lines if args.lines_table else read_cycle_files(spark, args.files)
+        replace_table(reject_lines(source), args.rejects)
     capped = record_cap(fleet, None if args.records <= 0 else args.records)
     messages = encode_messages(capped).select("value")
     if args.topic_folder:

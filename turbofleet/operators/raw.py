@@ -124,11 +124,17 @@ def record_cap(fleet: DataFrame, n: int | None = 50000, block_lines: int = CAP_B
         return fleet
     if n <= 0:
         return fleet.limit(0)
-    # Files without a position sort after all numbered files.
+    # Files without a position, and lines without a number, sort last.
     pos = F.coalesce(F.col("position").cast(T.LongType()), F.lit(2**40))
-    keyed = fleet.withColumn("_pos", pos).withColumn("_block", F.floor(F.col("line_no") / F.lit(block_lines)))
-    blocks = keyed.groupBy("_pos", "file_name", "_block").agg(F.count(F.lit(1)).alias("_rows"))
-    running = Window.orderBy("_pos", "file_name", "_block").rowsBetween(Window.unboundedPreceding, 0)
+    line = F.coalesce(F.col("line_no").cast(T.LongType()), F.lit(2**62))
+    keyed = (
+        fleet.withColumn("_pos", pos)
+        .withColumn("_file", F.coalesce(F.col("file_name"), F.lit("\uffff")))
+        .withColumn("_line", line)
+        .withColumn("_block", F.floor(F.col("_line") / F.lit(block_lines)))
+    )
+    blocks = keyed.groupBy("_pos", "_file", "_block").agg(F.count(F.lit(1)).alias("_rows"))
+    running = Window.orderBy("_pos", "_file", "_block").rowsBetween(Window.unboundedPreceding, 0)
     edge = (
         blocks.withColumn("_through", F.sum("_rows").over(running))
         .where(F.col("_through") >= F.lit(n))
@@ -138,14 +144,19 @@ def record_cap(fleet: DataFrame, n: int | None = 50000, block_lines: int = CAP_B
     if edge is None:
         return fleet
     needed = n - (edge["_through"] - edge["_rows"])
-    same_file = (F.col("_pos") == F.lit(edge["_pos"])) & (F.col("file_name") == F.lit(edge["file_name"]))
+    if edge["_pos"] < 2**40:
+        # Five-digit zero-padded positions order file names exactly as the
+        # names themselves sort, so everything kept has a name up to the edge
+        # file's: a plain column bound that reaches the scan and skips the rest.
+        keyed = keyed.where(F.col("file_name") <= F.lit(edge["_file"]))
+    same_file = (F.col("_pos") == F.lit(edge["_pos"])) & (F.col("_file") == F.lit(edge["_file"]))
     before = (
         (F.col("_pos") < F.lit(edge["_pos"]))
-        | ((F.col("_pos") == F.lit(edge["_pos"])) & (F.col("file_name") < F.lit(edge["file_name"])))
+        | ((F.col("_pos") == F.lit(edge["_pos"])) & (F.col("_file") < F.lit(edge["_file"])))
         | (same_file & (F.col("_block") < F.lit(edge["_block"])))
     )
     head = keyed.where(before)
-    in_block = Window.orderBy("line_no")
+    in_block = Window.orderBy("_line")
     tail = (
         keyed.where(same_file & (F.col("_block") == F.lit(edge["_block"])))
         .withColumn("_rank", F.row_number().over(in_block))

@@ -125,12 +125,9 @@ def engine_health(
     per query, so every row carries the same value.
     """
     stamp = F.current_timestamp() if updated_at is None else updated_at.cast(T.TimestampType())
-    summary = summarize_engines(readings, rules).select("*", anomaly_total().alias("total_anomaly_count"))
-    return summary.select(
-        *SUMMARY_SCHEMA.fieldNames(),
-        "total_anomaly_count",
-        health_status(policy).alias("health_status"),
-        stamp.alias("analytics_updated_at"),
+    graded = grade(summarize_engines(readings, rules), policy)
+    return graded.select(
+        *SUMMARY_SCHEMA.fieldNames(), "total_anomaly_count", "health_status", stamp.alias("analytics_updated_at")
     )
 
 

@@ -164,9 +164,12 @@ def recent_readings(
     """
     if prune and n > 0:
         newest = silver.select("processed_at").orderBy(F.desc_nulls_last("processed_at")).limit(n)
-        cut = newest.agg(F.min("processed_at").alias("t"), F.count("processed_at").alias("k")).first()
+        cut = newest.agg(
+            F.unix_micros(F.min("processed_at")).alias("t"), F.count("processed_at").alias("k")
+        ).first()
         if cut is not None and cut["k"] == n and cut["t"] is not None:
-            silver = silver.where(F.col("processed_at") >= F.lit(cut["t"]))
+            # Microseconds since the epoch: no time-zone or daylight-saving reading involved.
+            silver = silver.where(F.col("processed_at") >= F.timestamp_micros(F.lit(cut["t"])))
     ordered = with_display_label(silver, rules).orderBy(
         F.desc("processed_at"),
         F.asc_nulls_last("engine_id"),

@@ -57,8 +57,7 @@ def refresh_dashboard(
     gold = read_gold(spark, gold_path).cache()
     try:
         if engine_id is None:
-            first = views.engine_list(silver).first()
-            engine_id = None if first is None else first["engine_id"]
+            engine_id = silver.agg(F.min("engine_id")).first()[0]
         root = out_path.rstrip("/")
         counts = []
         for name, df in dashboard_views(silver, gold, engine_id, rules).items():

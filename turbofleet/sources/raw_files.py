@@ -81,7 +81,8 @@ def read_cycle_files(spark: SparkSession, paths: Sequence[str] | str) -> DataFra
         raw.join(splits, ["_path", "_block"])
         .select(
             "file_name",
-            (F.col("_row") - F.col("_first") + F.col("_offset") + 1).cast("int").alias("line_no"),
+            # A long: a single very large file can hold more than 2^31 lines.
+            (F.col("_row") - F.col("_first") + F.col("_offset") + 1).alias("line_no"),
             "line",
         )
     )

@@ -114,7 +114,9 @@ def replace_table(df: DataFrame, path: str) -> None:
     unrelated data.
     """
     spark = df.sparkSession
-    if has_children(spark, path):
+    # Folders starting with "_" or "." (such as an interrupted write's
+    # _temporary) are not data; a folder holding only those may be replaced.
+    if any(not name.startswith(("_", ".")) for name in list_children(spark, path)):
         try:
             same = spark.read.parquet(path).columns == df.columns
         except AnalysisException:
