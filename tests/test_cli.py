@@ -85,3 +85,17 @@ def test_repeated_publishing_keeps_message_keys_unique(spark, sf0001, scratch):
     assert topic.count() == topic.select("topic", "partition", "offset").distinct().count()
     per_partition = topic.groupBy("partition").agg({"offset": "max", "*": "count"}).collect()
     assert all(r["max(offset)"] == r["count(1)"] - 1 for r in per_partition)  # dense from 0
+
+
+def test_publish_cap_follows_list_order_not_name_order(spark, scratch):
+    paths = []
+    for name, ids in (("b.txt", (1, 2)), ("a.txt", (1, 2, 3))):
+        path = os.path.join(scratch, name)
+        with open(path, "w") as fh:
+            fh.write("\n".join(" ".join([str(i), "1"] + ["0.5"] * 24) for i in ids) + "\n")
+        paths.append(path)
+    main(["publish", "--files", *paths, "--topic-folder", f"{scratch}/topic", "--records", "3"], spark)
+    import json
+
+    ids = sorted(json.loads(r.value.decode())["engine_id"] for r in spark.read.parquet(f"{scratch}/topic").collect())
+    assert ids == [1, 2, 1001]

@@ -197,13 +197,13 @@ def test_exact_means(spark, values, expected):
         assert got == expected
 
 
-@pytest.mark.parametrize("n,block", [(1, 2), (7, 3), (1000, 2), (1000, 64), (1387, 5), (5000, 2)])
-def test_record_cap_matches_a_sorted_take(spark, sf001, n, block):
+@pytest.mark.parametrize("n,block,by_name", [(1, 2, False), (7, 3, True), (1000, 2, False), (1000, 64, True), (1387, 5, True), (5000, 2, False)])
+def test_record_cap_matches_a_sorted_take(spark, sf001, n, block, by_name):
     from turbofleet import queries as q
 
     fleet = q.fleet_union(spark, sf001)
     keys = sorted((r.position, r.file_name, r.line_no) for r in fleet.select("position", "file_name", "line_no").collect())
-    got = sorted((r.position, r.file_name, r.line_no) for r in record_cap(fleet, n, block).collect())
+    got = sorted((r.position, r.file_name, r.line_no) for r in record_cap(fleet, n, block, by_name).collect())
     assert got == keys[:n]
 
 

@@ -67,7 +67,7 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.rejects:
         source = lines if args.lines_table else read_cycle_files(spark, args.files)
         replace_table(reject_lines(source), args.rejects)
-    capped = record_cap(fleet, None if args.records <= 0 else args.records)
+    capped = record_cap(fleet, None if args.records <= 0 else args.records, positions_from_names=bool(args.lines_table))
     messages = encode_messages(capped).select("value")
     if args.topic_folder:
         publish_to_folder(messages, args.topic_folder, args.topic)

@@ -105,7 +105,9 @@ def check_local_ids(readings: DataFrame, stride: int = ID_STRIDE) -> DataFrame:
 CAP_BLOCK_LINES = 65536
 
 
-def record_cap(fleet: DataFrame, n: int | None = 50000, block_lines: int = CAP_BLOCK_LINES) -> DataFrame:
+def record_cap(
+    fleet: DataFrame, n: int | None = 50000, block_lines: int = CAP_BLOCK_LINES, positions_from_names: bool = False
+) -> DataFrame:
     """The first ``n`` readings in file-position order, then line order.
 
     The cap is global and can cut an engine short.  It is cut exactly
@@ -118,7 +120,10 @@ def record_cap(fleet: DataFrame, n: int | None = 50000, block_lines: int = CAP_B
     3. every reading before that block is kept with one range filter, and only
        the readings of that one block are ranked by line number.
 
-    ``n=None`` returns every reading.
+    ``n=None`` returns every reading.  Set ``positions_from_names`` when the
+    positions are the five-digit name prefixes (``fleet_union``): positions
+    then order files exactly as their names sort, and the kept rows are also
+    bounded by file name, a filter that reaches the scan.
     """
     if n is None:
         return fleet
@@ -144,10 +149,9 @@ def record_cap(fleet: DataFrame, n: int | None = 50000, block_lines: int = CAP_B
     if edge is None:
         return fleet
     needed = n - (edge["_through"] - edge["_rows"])
-    if edge["_pos"] < 2**40:
-        # Five-digit zero-padded positions order file names exactly as the
-        # names themselves sort, so everything kept has a name up to the edge
-        # file's: a plain column bound that reaches the scan and skips the rest.
+    if positions_from_names and edge["_pos"] < 2**40:
+        # Zero-padded name prefixes order files exactly as the names sort, so
+        # everything kept has a name up to the edge file's.
         keyed = keyed.where(F.col("file_name") <= F.lit(edge["_file"]))
     same_file = (F.col("_pos") == F.lit(edge["_pos"])) & (F.col("_file") == F.lit(edge["_file"]))
     before = (

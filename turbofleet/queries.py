@@ -74,7 +74,8 @@ def fleet_union(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def record_cap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 50,000 fleet readings in file order, then line order."""
-    return raw.record_cap(raw.fleet_union(tables.read_cycle_lines(spark, data_dir)), RECORD_CAP)
+    fleet = raw.fleet_union(tables.read_cycle_lines(spark, data_dir))
+    return raw.record_cap(fleet, RECORD_CAP, positions_from_names=True)
 
 
 def encode_fleet_messages(spark: SparkSession, data_dir: str) -> DataFrame:
