@@ -232,3 +232,26 @@ def test_long_bad_lines_are_rejected_quickly(spark):
     start = time.perf_counter()
     assert reject_lines(_lines(spark, rows)).count() == 3
     assert time.perf_counter() - start < 30
+
+
+def test_large_readings_and_rule_edges(spark):
+    from turbofleet.functions.labels import Rule
+    from turbofleet.functions.numeric import finish_mean, mean_parts, mean_total
+
+    for values, expected in (([1e23, 2e23], 1.5e23), ([5e26, 5e26], 5e26), ([9e26] * 20, 9e26), ([123456.785, 0.005], 61728.4)):
+        df = spark.createDataFrame([(v,) for v in values], "x double")
+        got = df.agg(*mean_parts("x")).select("*", mean_total("x")).select(finish_mean("x").alias("m")).first().m
+        assert got == pytest.approx(expected, rel=1e-12)
+    off = with_limit(DEFAULT_RULES, "HIGH_FUEL_FLOW", float("inf"))
+    row = spark.createDataFrame([(642.0, 554.0, 1e9)], "temperature_sensor double, pressure_sensor double, fuel_flow_sensor double")
+    assert row.select(anomaly_label(off)).first()[0] == "NORMAL"
+    with pytest.raises(ValueError):
+        Rule("O'RING", "temperature_sensor", ">", 1.0)
+
+
+def test_line_terminator_characters_are_not_whitespace(spark):
+    # Made-up lines ending in Unicode line terminators.
+    rows = [("00000_x.txt", i, " ".join(["1"] * 25 + ["2" + end])) for i, end in enumerate(["\u0085", "\u2028", ""], 1)]
+    reasons = {r.line_no: r.reason for r in reject_lines(_lines(spark, rows)).collect()}
+    assert reasons == {1: "NON_NUMERIC", 2: "NON_NUMERIC"}
+    assert [r.line_no for r in parse_lines(_lines(spark, rows)).collect()] == [3]

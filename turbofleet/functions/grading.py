@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from turbofleet.functions.labels import double_sql
 from turbofleet.schemas import CRITICAL, HEALTHY, WARNING
 
 # Reasons, one per grading branch, in branch order.
@@ -41,7 +42,7 @@ def _branches(policy: GradePolicy, anomalies: str, max_temperature: str):
         (f"`{anomalies}` > {int(policy.critical_above)}", CRITICAL, REASON_CRITICAL),
         (f"`{anomalies}` > {int(policy.warning_above)}", WARNING, REASON_WARNING_COUNT),
         (
-            f"`{max_temperature}` > CAST({float(policy.max_temperature_above)!r} AS DOUBLE)",
+            f"`{max_temperature}` > {double_sql(policy.max_temperature_above)}",
             WARNING,
             REASON_WARNING_TEMPERATURE,
         ),

@@ -12,6 +12,8 @@ next read.
 
 from __future__ import annotations
 
+import math
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -21,6 +23,19 @@ from pyspark.sql import functions as F
 from turbofleet.schemas import HIGH_FUEL_FLOW, HIGH_TEMPERATURE, LOW_PRESSURE, NORMAL
 
 
+_NAME = re.compile(r"[A-Za-z0-9_]+")
+
+
+def double_sql(value: float) -> str:
+    """A DOUBLE literal in SQL text, infinities and NaN included."""
+    value = float(value)
+    if math.isnan(value):
+        return "CAST('NaN' AS DOUBLE)"
+    if math.isinf(value):
+        return "CAST('Infinity' AS DOUBLE)" if value > 0 else "CAST('-Infinity' AS DOUBLE)"
+    return f"CAST({value!r} AS DOUBLE)"
+
+
 @dataclass(frozen=True)
 class Rule:
     """One threshold test: ``column <comparison> limit`` gives ``label``."""
@@ -30,11 +45,15 @@ class Rule:
     comparison: str  # ">" or "<"
     limit: float
 
-    def test_sql(self) -> str:
-        """The test as a SQL predicate (the limit as a DOUBLE literal)."""
+    def __post_init__(self) -> None:
         if self.comparison not in (">", "<"):
             raise ValueError(f"unsupported comparison {self.comparison!r}")
-        return f"`{self.column}` {self.comparison} CAST({float(self.limit)!r} AS DOUBLE)"
+        if not _NAME.fullmatch(self.label) or not _NAME.fullmatch(self.column):
+            raise ValueError(f"labels and columns are letters, digits and underscores: {self.label!r}, {self.column!r}")
+
+    def test_sql(self) -> str:
+        """The test as a SQL predicate (the limit as a DOUBLE literal)."""
+        return f"`{self.column}` {self.comparison} {double_sql(self.limit)}"
 
     def test(self) -> Column:
         return F.expr(self.test_sql())

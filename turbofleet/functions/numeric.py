@@ -9,8 +9,8 @@ conversion (which would build a ``BigDecimal`` for every value):
   1e-10 units with ``rint(x * 1e10)``, exact for such values, and split into
   three signed parts below 1e6 that are summed as plain longs, so a group can
   hold trillions of readings before any part could overflow;
-* larger finite values (normally none) are summed as decimals, and values
-  beyond 1e27 as doubles;
+* larger finite values (normally none) are converted to the same units as
+  decimals and summed, and values beyond 1e15 are summed as doubles;
 * non-finite values are summed as doubles, which gives IEEE semantics for
   free: any NaN, or both infinities, is NaN; one infinity is itself.
 
@@ -29,9 +29,10 @@ from pyspark.sql import types as T
 # Values are exact to ten decimal places.
 SCALE_DIGITS = 10
 SMALL_LIMIT = "100000"
-# Beyond this a value no longer fits the decimal sum; such values are summed
-# as doubles (the mean is then as exact as doubles allow).
-HUGE_LIMIT = "1e27"
+# From here on a value's 1e-10 units no longer leave room to sum billions of
+# them in DECIMAL(38,0); such values are summed as doubles (the mean is then
+# as exact as doubles allow).
+HUGE_LIMIT = "1e15"
 _PART = "1000000"
 _INF = "CAST('Infinity' AS DOUBLE)"
 
@@ -53,7 +54,8 @@ def mean_parts(column: str, prefix: str | None = None) -> list[Column]:
         F.expr(f"sum(({units}) % {_PART}) AS `{n['lo']}`"),
         F.expr(
             f"sum(CASE WHEN abs({c}) >= {SMALL_LIMIT} AND abs({c}) < {HUGE_LIMIT} AND {finite} "
-            f"THEN CAST({c} AS DECIMAL(38,{SCALE_DIGITS})) END) AS `{n['big']}`"
+            f"THEN CAST(CAST({c} AS DECIMAL(38,{SCALE_DIGITS})) * 1{'0' * SCALE_DIGITS} AS DECIMAL(38,0)) END) "
+            f"AS `{n['big']}`"
         ),
         F.expr(f"sum(CASE WHEN abs({c}) >= {HUGE_LIMIT} AND {finite} THEN {c} END) AS `{n['huge']}`"),
         F.expr(f"sum(CASE WHEN NOT {finite} THEN {c} END) AS `{n['nonfinite']}`"),
@@ -76,8 +78,8 @@ def mean_total(column: str, prefix: str | None = None) -> Column:
         return f"coalesce(CAST(`{n[name]}` AS {dec}), {zero})"
 
     return F.expr(
-        f"{part('hi')} * 1{'0' * 12} + {part('mid')} * {_PART} + {part('lo')} "
-        f"+ coalesce(CAST(`{n['big']}` * 1{'0' * SCALE_DIGITS} AS {dec}), {zero}) AS `_{prefix or column}_total`"
+        f"{part('hi')} * 1{'0' * 12} + {part('mid')} * {_PART} + {part('lo')} + {part('big')} "
+        f"AS `_{prefix or column}_total`"
     )
 
 

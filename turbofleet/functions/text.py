@@ -21,13 +21,16 @@ FIELD_PATTERN = r"[^ \t\r\n]+"
 # Written so that every text has at most one way to match (digits, then an
 # optional point and digits): no backtracking blow-up on long bad lines.
 NUMBER = r"[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?"
-DECIMAL_PATTERN = rf"^{NUMBER}$"
+# "(?!.)" under the (?s) flag is the very end of the text; "$" would also
+# match before a final line terminator such as U+0085 or U+2028.
+_END = "(?!.)"
+DECIMAL_PATTERN = rf"(?s)^{NUMBER}{_END}"
 _SEP = r"[ \t\r\n]"
 # The first 26 fields of a line are all decimal numbers.  Atomic groups and
 # possessive separators stop the engine from retrying earlier fields when a
 # later one fails, so a bad line costs time linear in its length.
 LEADING_NUMBERS_PATTERN = (
-    rf"^{_SEP}*+(?>(?>{NUMBER}){_SEP}++){{{RAW_FIELD_COUNT - 1}}}(?>{NUMBER})(?:{_SEP}|$)"
+    rf"(?s)^{_SEP}*+(?>(?>{NUMBER}){_SEP}++){{{RAW_FIELD_COUNT - 1}}}(?>{NUMBER})(?:{_SEP}|{_END})"
 )
 
 SHORT = "SHORT"

@@ -135,14 +135,23 @@ def start_ingest(
 
 
 def run_until_caught_up(queries: Sequence[StreamingQuery], timeout_seconds: float | None = None) -> None:
-    """Wait for ``available-now`` queries to finish; re-raise a query's failure."""
-    for q in queries:
-        q.awaitTermination(timeout_seconds)
-        if q.isActive:
-            q.stop()
-        err = q.exception()
-        if err is not None:
-            raise err
+    """Wait for ``available-now`` queries to finish.
+
+    A query that fails, or is still running after ``timeout_seconds``, raises;
+    the other queries are stopped first, so nothing keeps running unseen.
+    """
+    try:
+        for q in queries:
+            finished = q.awaitTermination(timeout_seconds)
+            if finished is False:
+                raise TimeoutError(f"query {q.name or q.id} did not catch up within {timeout_seconds} s")
+            err = q.exception()
+            if err is not None:
+                raise err
+    finally:
+        for q in queries:
+            if q.isActive:
+                q.stop()
 
 
 def backfill_silver(
