@@ -259,3 +259,22 @@ def test_gold_refresh_recovers_from_an_interrupted_overwrite(spark, sf0001, scra
     os.makedirs(f"{scratch}/gold/_temporary/0")  # what a write killed mid-way leaves behind
     gold = refresh_gold(spark, os.path.join(sf0001, "processed_readings.parquet"), f"{scratch}/gold")
     assert gold.count() > 0
+
+
+def test_guards_against_emptied_folders_and_changed_rules(spark, sf0001, scratch):
+    import shutil
+
+    from turbofleet.functions.labels import DEFAULT_RULES, with_limit
+
+    topic = f"{scratch}/topic"
+    _topic_files(spark, sf0001, topic, 2)
+    _ingest(spark, topic, scratch)
+    shutil.move(f"{scratch}/silver", f"{scratch}/silver-moved")  # simulate an operator moving Silver away
+    with pytest.raises(RuntimeError, match="moved or emptied"):
+        start_ingest(read_recorded_stream(spark, topic), f"{scratch}/silver", f"{scratch}/cp", AVAILABLE_NOW)
+    stream = read_recorded_stream(spark, topic, max_files_per_trigger=1)
+    run_until_caught_up([start_label_totals_stream(stream, f"{scratch}/totals", f"{scratch}/tcp", AVAILABLE_NOW)])
+    stricter = with_limit(DEFAULT_RULES, "HIGH_TEMPERATURE", 642.9)
+    with pytest.raises(RuntimeError, match="other rules"):
+        start_label_totals_stream(read_recorded_stream(spark, topic), f"{scratch}/totals", f"{scratch}/tcp",
+                                  AVAILABLE_NOW, rules=stricter)

@@ -86,7 +86,12 @@ def _ingest(spark: SparkSession, args: argparse.Namespace, backfill: bool = Fals
     if trigger == AVAILABLE_NOW:
         run_until_caught_up(queries)
     else:
-        spark.streams.awaitAnyTermination()
+        # Silver is the job; the optional preview stops with it.
+        try:
+            queries[0].awaitTermination()
+        finally:
+            for q in queries[1:]:
+                q.stop()
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:

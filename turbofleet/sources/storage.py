@@ -46,6 +46,17 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text marker (one line) as a folder at ``path``."""
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("errorifexists").text(path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a marker written by ``write_text``."""
+    row = spark.read.text(path).first()
+    return "" if row is None else row[0]
+
+
 def file_sizes(spark: SparkSession, paths: list[str]) -> list[int]:
     """Sizes of the files the given paths (files, folders or globs) cover."""
     sizes = []

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from turbofleet.sources.storage import has_children, list_children, path_exists
+from turbofleet.sources.storage import list_children, path_exists, read_text, write_text
 
 BATCH_COLUMN = "batch_id"
 SNAPSHOTS = "_snapshots"
@@ -74,20 +74,44 @@ def read_latest(
     """
     root = path.rstrip("/")
     columns = schema.fieldNames()
-    if not has_children(spark, root):
-        return spark.createDataFrame([], schema)
     log_schema = T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])
-    log = spark.read.schema(log_schema).parquet(root)
     start = _newest_snapshot(spark, root, upto)
+    # Only the batch folders after the snapshot are listed to the reader.
+    ids = sorted(
+        int(n.split("=", 1)[1])
+        for n in list_children(spark, root)
+        if n.startswith(f"{BATCH_COLUMN}=") and n.split("=", 1)[1].isdigit()
+    )
+    ids = [i for i in ids if (start is None or i > start) and (upto is None or i <= upto)]
+    parts = []
     if start is not None:
         base = spark.read.schema(schema).parquet(f"{root}/{SNAPSHOTS}/upto={start}")
-        log = base.withColumn(BATCH_COLUMN, F.lit(start).cast(T.LongType())).unionByName(
-            log.where(F.col(BATCH_COLUMN) > F.lit(start))
-        )
-    if upto is not None:
-        log = log.where(F.col(BATCH_COLUMN) <= F.lit(upto))
+        parts.append(base.withColumn(BATCH_COLUMN, F.lit(start).cast(T.LongType())))
+    if ids:
+        paths = [f"{root}/{BATCH_COLUMN}={i}" for i in ids]
+        parts.append(spark.read.schema(log_schema).option("basePath", root).parquet(*paths))
+    if not parts:
+        return spark.createDataFrame([], schema)
+    log = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     value_cols = [c for c in columns if c not in keys]
     latest = log.groupBy(*keys).agg(
         F.max_by(F.struct(*[F.col(c) for c in value_cols]), F.col(BATCH_COLUMN)).alias("_row")
     )
     return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in value_cols]).select(*columns)
+
+
+def check_settings(spark: SparkSession, path: str, settings: str) -> None:
+    """Record the settings a change log is computed under; refuse different ones later.
+
+    The state behind a change log was built under one labelling rule and
+    grading policy; continuing it under others would mix the two.
+    """
+    marker = f"{path.rstrip('/')}/_settings"
+    if path_exists(spark, marker):
+        recorded = read_text(spark, marker)
+        if recorded != settings:
+            raise RuntimeError(
+                f"{path} was computed under other rules ({recorded}); use a new checkpoint and log for {settings}"
+            )
+    else:
+        write_text(spark, marker, settings)

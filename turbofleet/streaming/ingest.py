@@ -62,6 +62,12 @@ def check_log_pairing(spark: SparkSession, log_path: str, checkpoint: str) -> No
     old log would be outranked by the old, higher batch folders.
     """
     ids = [int(n.split("=", 1)[1]) for n in list_children(spark, log_path) if n.startswith("batch_id=") and n.split("=", 1)[1].isdigit()]
+    committed = _latest_batch_id(spark, f"{checkpoint.rstrip('/')}/commits")
+    if committed is not None and (not ids or max(ids) < committed):
+        raise RuntimeError(
+            f"checkpoint {checkpoint} has committed batch {committed} but {log_path} lacks it; "
+            "the log was moved or emptied, so start a new checkpoint and log together"
+        )
     if not ids:
         return
     offsets_batch = _latest_batch_id(spark, f"{checkpoint.rstrip('/')}/offsets")
@@ -84,6 +90,12 @@ def check_checkpoint_pairing(spark: SparkSession, sink_path: str, checkpoint: st
     and resumes.
     """
     sink_batch = _latest_batch_id(spark, f"{sink_path.rstrip('/')}/_spark_metadata")
+    committed = _latest_batch_id(spark, f"{checkpoint.rstrip('/')}/commits")
+    if committed is not None and (sink_batch is None or sink_batch < committed):
+        raise RuntimeError(
+            f"checkpoint {checkpoint} has committed batch {committed} but {sink_path} has no record of it; "
+            "the folder was moved or emptied, so resuming would skip those messages"
+        )
     if sink_batch is None:
         data = [n for n in list_children(spark, sink_path) if not n.startswith(("_", "."))]
         if data:
@@ -129,7 +141,13 @@ def start_ingest(
         writer = writer.queryName(query_name)
     queries = [apply_trigger(writer, trigger).start()]
     if console:
-        preview = silver.writeStream.format("console").outputMode("append").option("truncate", False)
+        # The preview keeps its own progress beside the Silver checkpoint, on shared storage.
+        preview = (
+            silver.writeStream.format("console")
+            .outputMode("append")
+            .option("truncate", False)
+            .option("checkpointLocation", f"{checkpoint.rstrip('/')}-console")
+        )
         queries.append(apply_trigger(preview, trigger).start())
     return queries
 
