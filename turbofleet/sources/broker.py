@@ -82,6 +82,9 @@ def publish_to_folder(messages: DataFrame, path: str, topic: str = DEFAULT_TOPIC
     Like a broker, every write task gets its own partition number (after the
     highest one already in the folder) and numbers its messages densely from
     offset 0, so (topic, partition, offset) stays unique across appends.
+    Finding that highest number reads the folder's ``partition`` column, and
+    two publishers appending at the same moment could pick the same numbers:
+    a recorded topic has one publisher at a time (a broker has no such limit).
     """
     spark = messages.sparkSession
     base = 0
