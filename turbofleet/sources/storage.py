@@ -48,7 +48,7 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text marker (one line) as a folder at ``path``."""
-    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("errorifexists").text(path)
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(path)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -27,7 +27,7 @@ from turbofleet.functions.labels import DEFAULT_RULES, Rule, anomaly_label
 from turbofleet.operators.messages import decode_messages
 from turbofleet.operators.summary import finish_summary, grade, labelled_channels, summary_aggregates
 from turbofleet.schemas import GOLD_SCHEMA
-from turbofleet.streaming.changelog import DEFAULT_SNAPSHOT_EVERY, changelog_writer, check_settings, read_latest
+from turbofleet.streaming.changelog import DEFAULT_SNAPSHOT_EVERY, changelog_writer, check_settings, read_latest, settings_text
 from turbofleet.streaming.ingest import DEFAULT_TRIGGER, apply_trigger, check_log_pairing
 
 # The streamed health summary: Gold without processing-time columns.
@@ -65,7 +65,7 @@ def start_engine_health_stream(
 ) -> StreamingQuery:
     """Start the stateful per-engine health stream; updates go to ``output_path``."""
     check_log_pairing(messages.sparkSession, output_path, checkpoint)
-    check_settings(messages.sparkSession, output_path, repr((tuple(rules), policy)))
+    check_settings(messages.sparkSession, output_path, settings_text(rules, policy), checkpoint)
     writer = (
         engine_health_updates(messages, rules)
         .writeStream.outputMode("update")
@@ -100,7 +100,7 @@ def start_label_totals_stream(
 ) -> StreamingQuery:
     """Start the running label totals stream; updates go to ``output_path``."""
     check_log_pairing(messages.sparkSession, output_path, checkpoint)
-    check_settings(messages.sparkSession, output_path, repr(tuple(rules)))
+    check_settings(messages.sparkSession, output_path, settings_text(rules), checkpoint)
     writer = (
         label_total_updates(messages, rules)
         .writeStream.outputMode("update")

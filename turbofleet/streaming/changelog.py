@@ -100,18 +100,36 @@ def read_latest(
     return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in value_cols]).select(*columns)
 
 
-def check_settings(spark: SparkSession, path: str, settings: str) -> None:
+# Version of the summary parts kept as streaming state; a change of the parts
+# makes earlier checkpoints unreadable, so it is part of the recorded settings.
+STATE_FORMAT = "summary-parts-2"
+
+
+def settings_text(rules: Sequence, policy: object | None = None) -> str:
+    """A canonical one-line description of the rules (and policy) a log is built under."""
+    parts = [STATE_FORMAT]
+    parts += [f"{r.label}:{r.column}{r.comparison}{float(r.limit)!r}" for r in rules]
+    if policy is not None:
+        parts.append(repr(policy))
+    return "; ".join(parts)
+
+
+def check_settings(spark: SparkSession, path: str, settings: str, checkpoint: str) -> None:
     """Record the settings a change log is computed under; refuse different ones later.
 
     The state behind a change log was built under one labelling rule and
-    grading policy; continuing it under others would mix the two.
+    grading policy; continuing it under others would mix the two.  Until the
+    checkpoint has committed a batch nothing has been built, so the recorded
+    settings may still be replaced.
     """
     marker = f"{path.rstrip('/')}/_settings"
+    committed = list_children(spark, f"{checkpoint.rstrip('/')}/commits")
     if path_exists(spark, marker):
         recorded = read_text(spark, marker)
-        if recorded != settings:
+        if recorded == settings:
+            return
+        if committed:
             raise RuntimeError(
                 f"{path} was computed under other rules ({recorded}); use a new checkpoint and log for {settings}"
             )
-    else:
-        write_text(spark, marker, settings)
+    write_text(spark, marker, settings)

@@ -26,7 +26,7 @@ from turbofleet.functions.labels import DEFAULT_RULES, Rule
 from turbofleet.operators.summary import finish_summary, grade, labelled_channels, summary_aggregates
 from turbofleet.schemas import GOLD_COLUMNS, GOLD_SCHEMA, SILVER_SCHEMA
 from turbofleet.sources.storage import file_source_path
-from turbofleet.streaming.changelog import DEFAULT_SNAPSHOT_EVERY, changelog_writer, check_settings, read_latest
+from turbofleet.streaming.changelog import DEFAULT_SNAPSHOT_EVERY, changelog_writer, check_settings, read_latest, settings_text
 from turbofleet.streaming.ingest import AVAILABLE_NOW, apply_trigger, check_log_pairing
 
 
@@ -65,7 +65,7 @@ def start_gold_stream(
     files committed since the last run and stops.
     """
     check_log_pairing(spark, gold_log_path, checkpoint)
-    check_settings(spark, gold_log_path, repr((tuple(rules), policy)))
+    check_settings(spark, gold_log_path, settings_text(rules, policy), checkpoint)
     rows = labelled_channels(silver_stream(spark, silver_path, max_files_per_trigger), rules)
     updates = rows.groupBy("engine_id").agg(*summary_aggregates())
     writer = (

@@ -12,6 +12,7 @@ already logged those batch ids), so starting that way is refused.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from turbofleet.functions.labels import DEFAULT_RULES, Rule, anomaly_label
 from turbofleet.operators.messages import decode_messages
 from turbofleet.schemas import CHANNELS, SILVER_COLUMNS
-from turbofleet.sources.storage import list_children
+from turbofleet.sources.storage import list_children, new_work_dir
 
 AVAILABLE_NOW = "available-now"
 DEFAULT_TRIGGER = "5 seconds"
@@ -125,8 +126,8 @@ def start_ingest(
 
     ``messages`` is any streaming DataFrame with a ``value`` column (a broker
     subscription or a recorded-topic folder).  The console preview is a
-    second, independent query without a durable checkpoint; it prints each
-    micro-batch untruncated.
+    second, independent query that prints each micro-batch untruncated; its
+    progress is not kept between runs.
     """
     spark = messages.sparkSession
     check_checkpoint_pairing(spark, silver_path, checkpoint)
@@ -141,12 +142,13 @@ def start_ingest(
         writer = writer.queryName(query_name)
     queries = [apply_trigger(writer, trigger).start()]
     if console:
-        # The preview keeps its own progress beside the Silver checkpoint, on shared storage.
+        # The preview only prints; it starts afresh each time, with its progress
+        # in a new folder on the cluster's shared storage.
         preview = (
             silver.writeStream.format("console")
             .outputMode("append")
             .option("truncate", False)
-            .option("checkpointLocation", f"{checkpoint.rstrip('/')}-console")
+            .option("checkpointLocation", new_work_dir(spark, "console-preview"))
         )
         queries.append(apply_trigger(preview, trigger).start())
     return queries
@@ -158,9 +160,11 @@ def run_until_caught_up(queries: Sequence[StreamingQuery], timeout_seconds: floa
     A query that fails, or is still running after ``timeout_seconds``, raises;
     the other queries are stopped first, so nothing keeps running unseen.
     """
+    deadline = None if timeout_seconds is None else time.monotonic() + timeout_seconds
     try:
         for q in queries:
-            finished = q.awaitTermination(timeout_seconds)
+            left = None if deadline is None else max(0.0, deadline - time.monotonic())
+            finished = q.awaitTermination(left)
             if finished is False:
                 raise TimeoutError(f"query {q.name or q.id} did not catch up within {timeout_seconds} s")
             err = q.exception()
