@@ -278,3 +278,23 @@ def test_guards_against_emptied_folders_and_changed_rules(spark, sf0001, scratch
     with pytest.raises(RuntimeError, match="other rules"):
         start_label_totals_stream(read_recorded_stream(spark, topic), f"{scratch}/totals", f"{scratch}/tcp",
                                   AVAILABLE_NOW, rules=stricter)
+
+
+def test_catch_up_wait_times_out_cleanly(spark, sf0001, scratch):
+    topic = f"{scratch}/topic"
+    _topic_files(spark, sf0001, topic, 1)
+    queries = start_ingest(read_recorded_stream(spark, topic), f"{scratch}/silver", f"{scratch}/cp", "1 second")
+    with pytest.raises(TimeoutError):
+        run_until_caught_up(queries, timeout_seconds=2)
+    assert not any(q.isActive for q in queries)
+
+
+def test_equal_policies_record_equal_settings():
+    from turbofleet.functions.grading import GradePolicy
+    from turbofleet.functions.labels import DEFAULT_RULES
+    from turbofleet.streaming.changelog import settings_text
+
+    assert settings_text(DEFAULT_RULES, GradePolicy(20, 5, 643.5)) == settings_text(DEFAULT_RULES, GradePolicy(20.0, 5, 643.5))
+    assert settings_text(DEFAULT_RULES, GradePolicy(max_temperature_above=643)) == settings_text(
+        DEFAULT_RULES, GradePolicy(max_temperature_above=643.0)
+    )

@@ -105,12 +105,15 @@ def read_latest(
 STATE_FORMAT = "summary-parts-2"
 
 
-def settings_text(rules: Sequence, policy: object | None = None) -> str:
+def settings_text(rules: Sequence, policy=None) -> str:
     """A canonical one-line description of the rules (and policy) a log is built under."""
     parts = [STATE_FORMAT]
     parts += [f"{r.label}:{r.column}{r.comparison}{float(r.limit)!r}" for r in rules]
     if policy is not None:
-        parts.append(repr(policy))
+        parts.append(
+            f"critical>{int(policy.critical_above)} warning>{int(policy.warning_above)} "
+            f"max_temperature>{float(policy.max_temperature_above)!r}"
+        )
     return "; ".join(parts)
 
 

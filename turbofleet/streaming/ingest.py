@@ -163,8 +163,12 @@ def run_until_caught_up(queries: Sequence[StreamingQuery], timeout_seconds: floa
     deadline = None if timeout_seconds is None else time.monotonic() + timeout_seconds
     try:
         for q in queries:
-            left = None if deadline is None else max(0.0, deadline - time.monotonic())
-            finished = q.awaitTermination(left)
+            left = None if deadline is None else deadline - time.monotonic()
+            if left is not None and left < 0.01:
+                # No time left to wait (Spark's wait takes at least a millisecond).
+                finished = not q.isActive
+            else:
+                finished = q.awaitTermination(left)
             if finished is False:
                 raise TimeoutError(f"query {q.name or q.id} did not catch up within {timeout_seconds} s")
             err = q.exception()
