@@ -298,3 +298,18 @@ def test_equal_policies_record_equal_settings():
     assert settings_text(DEFAULT_RULES, GradePolicy(max_temperature_above=643)) == settings_text(
         DEFAULT_RULES, GradePolicy(max_temperature_above=643.0)
     )
+
+
+def test_dashboard_replaces_every_view_even_without_engines(spark, sf0001, scratch):
+    from turbofleet.plans.dashboard import refresh_dashboard
+    from turbofleet.schemas import SILVER_SCHEMA
+
+    src = os.path.join(sf0001, "processed_readings.parquet")
+    refresh_gold(spark, src, f"{scratch}/gold")
+    refresh_dashboard(spark, src, f"{scratch}/gold", f"{scratch}/views")
+    assert spark.read.parquet(f"{scratch}/views/engine_trend").count() > 0
+    spark.createDataFrame([], SILVER_SCHEMA).write.parquet(f"{scratch}/empty-silver")
+    counts = {r.view: r.row_count for r in refresh_dashboard(spark, f"{scratch}/empty-silver", f"{scratch}/gold",
+                                                             f"{scratch}/views").collect()}
+    assert counts["engine_trend"] == 0 and counts["engine_list"] == 0
+    assert spark.read.parquet(f"{scratch}/views/engine_trend").count() == 0

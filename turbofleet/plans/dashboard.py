@@ -37,6 +37,9 @@ def dashboard_views(
     }
     if engine_id is not None:
         out["engine_trend"] = views.engine_trend(silver, engine_id)
+    else:
+        # No engine to show: an empty trend still replaces the previous one.
+        out["engine_trend"] = silver.select("cycle", "temperature_sensor").where(F.lit(False))
     return out
 
 
