@@ -14,7 +14,7 @@ from turbofleet.sources.silver import read_silver
 def test_parser_defaults_follow_the_streaming_job():
     args = build_parser().parse_args(["ingest", "--servers", "b:9092", "--silver", "s", "--checkpoint", "c"])
     assert (args.topic, args.trigger, args.starting_offsets, args.console) == (
-        "turbofan-telemetry", "5 seconds", "latest", False,
+        "turbofan-telemetry", "5 seconds", None, False,
     )
     with pytest.raises(SystemExit):
         build_parser().parse_args(["refresh-gold", "--silver", "s"])
@@ -99,3 +99,9 @@ def test_publish_cap_follows_list_order_not_name_order(spark, scratch):
 
     ids = sorted(json.loads(r.value.decode())["engine_id"] for r in spark.read.parquet(f"{scratch}/topic").collect())
     assert ids == [1, 2, 1001]
+
+
+def test_broker_only_options_are_refused_for_a_topic_folder(spark, scratch):
+    with pytest.raises(SystemExit):
+        main(["ingest", "--topic-folder", f"{scratch}/t", "--silver", f"{scratch}/s", "--checkpoint", f"{scratch}/c",
+              "--starting-offsets", "latest"], spark)

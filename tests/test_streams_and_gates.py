@@ -313,3 +313,10 @@ def test_dashboard_replaces_every_view_even_without_engines(spark, sf0001, scrat
                                                              f"{scratch}/views").collect()}
     assert counts["engine_trend"] == 0 and counts["engine_list"] == 0
     assert spark.read.parquet(f"{scratch}/views/engine_trend").count() == 0
+
+
+def test_tables_never_replace_a_sink_log(spark, sf0001, scratch):
+    os.makedirs(f"{scratch}/silver/_spark_metadata")
+    with pytest.raises(ValueError, match="not overwriting"):
+        refresh_gold(spark, os.path.join(sf0001, "processed_readings.parquet"), f"{scratch}/silver")
+    assert os.path.isdir(f"{scratch}/silver/_spark_metadata")

@@ -37,6 +37,9 @@ def _stream_source(spark: SparkSession, args: argparse.Namespace, starting_offse
     from turbofleet.sources.broker import read_kafka_stream, read_recorded_stream
 
     if args.topic_folder:
+        if getattr(args, "starting_offsets", None) or args.max_offsets_per_trigger:
+            raise SystemExit("--starting-offsets and --max-offsets-per-trigger apply to Kafka; "
+                             "a recorded-topic folder is always read from its first file")
         return read_recorded_stream(spark, args.topic_folder)
     if not args.servers:
         raise SystemExit("give --servers (Kafka) or --topic-folder (recorded broker records)")
@@ -78,7 +81,7 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
 def _ingest(spark: SparkSession, args: argparse.Namespace, backfill: bool = False) -> None:
     from turbofleet.streaming.ingest import run_until_caught_up, start_ingest
 
-    offsets = "earliest" if backfill else args.starting_offsets
+    offsets = "earliest" if backfill else (args.starting_offsets or "latest")
     trigger = AVAILABLE_NOW if backfill else args.trigger
     queries = start_ingest(
         _stream_source(spark, args, offsets), args.silver, args.checkpoint, trigger, console=getattr(args, "console", False)
@@ -164,7 +167,7 @@ def build_parser() -> argparse.ArgumentParser:
         p.add_argument("--max-offsets-per-trigger", type=int, help="bound each micro-batch (Kafka)")
         if name == "ingest":
             p.add_argument("--trigger", default=DEFAULT_TRIGGER, help=f"interval, or {AVAILABLE_NOW}")
-            p.add_argument("--starting-offsets", default="latest")
+            p.add_argument("--starting-offsets", help="Kafka only: latest (default) or earliest")
             p.add_argument("--console", action="store_true", help="also print each micro-batch")
 
     p = jobs.add_parser("refresh-gold", help="Silver -> Gold behind quality gates")

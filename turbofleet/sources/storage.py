@@ -125,9 +125,11 @@ def replace_table(df: DataFrame, path: str) -> None:
     unrelated data.
     """
     spark = df.sparkSession
-    # Folders starting with "_" or "." (such as an interrupted write's
-    # _temporary) are not data; a folder holding only those may be replaced.
-    if any(not name.startswith(("_", ".")) for name in list_children(spark, path)):
+    # An interrupted write leaves only _temporary (and checksum dot-files);
+    # such a folder may be replaced.  Anything else, a sink's _spark_metadata
+    # log included, must be a table of the same shape.
+    leftovers = ("_temporary", "_SUCCESS")
+    if any(name not in leftovers and not name.startswith(".") for name in list_children(spark, path)):
         try:
             same = spark.read.parquet(path).columns == df.columns
         except AnalysisException:
