@@ -320,3 +320,14 @@ def test_tables_never_replace_a_sink_log(spark, sf0001, scratch):
     with pytest.raises(ValueError, match="not overwriting"):
         refresh_gold(spark, os.path.join(sf0001, "processed_readings.parquet"), f"{scratch}/silver")
     assert os.path.isdir(f"{scratch}/silver/_spark_metadata")
+
+
+def test_tables_never_replace_a_filled_sink(spark, sf0001, scratch):
+    from turbofleet.sources.storage import replace_table
+
+    topic = f"{scratch}/topic"
+    _topic_files(spark, sf0001, topic, 1)
+    silver = _ingest(spark, topic, scratch)
+    with pytest.raises(ValueError, match="streaming sink"):
+        replace_table(silver.limit(1), f"{scratch}/silver")
+    assert read_silver(spark, f"{scratch}/silver").count() == silver.count()

@@ -129,7 +129,10 @@ def replace_table(df: DataFrame, path: str) -> None:
     # such a folder may be replaced.  Anything else, a sink's _spark_metadata
     # log included, must be a table of the same shape.
     leftovers = ("_temporary", "_SUCCESS")
-    if any(name not in leftovers and not name.startswith(".") for name in list_children(spark, path)):
+    entries = list_children(spark, path)
+    if "_spark_metadata" in entries:
+        raise ValueError(f"{path} is a streaming sink (it has a sink log); not overwriting it")
+    if any(name not in leftovers and not name.startswith(".") for name in entries):
         try:
             same = spark.read.parquet(path).columns == df.columns
         except AnalysisException:
