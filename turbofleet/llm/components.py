@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turbofleet.llm.spread import join_salted, kept
+from turbofleet.llm.spread import join_uneven, kept
 
 
-def _linked_to_smallest(links: DataFrame, larger_only: bool) -> DataFrame:
+def _linked_to_smallest(links: DataFrame, larger_only: bool, total: int) -> DataFrame:
     """Link the neighbours of every node to the smallest node around it.
 
     With ``larger_only`` the node's larger neighbours move, otherwise the node
@@ -20,8 +20,8 @@ def _linked_to_smallest(links: DataFrame, larger_only: bool) -> DataFrame:
         ends = ends.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     else:
         ends = ends.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    smallest = ends.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("low"))
-    moved = join_salted(ends, smallest, "a", "b")
+    smallest = ends.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("low"), F.count("*").alias("_n"))
+    moved = join_uneven(ends, smallest, "a", total)
     if larger_only:
         out = moved.where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
     else:
@@ -36,9 +36,9 @@ def component_roots(links: DataFrame) -> DataFrame:
     has no others is absent.
     """
     links = kept(links.where("a <> b").distinct())
-    state = None
+    total, state = links.count(), None
     while True:
-        links = kept(_linked_to_smallest(_linked_to_smallest(links, larger_only=True), larger_only=False))
+        links = kept(_linked_to_smallest(kept(_linked_to_smallest(links, True, total)), False, total))
         now = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
         if now == state:
             return links.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(

@@ -17,7 +17,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turbofleet.llm.spread import join_salted, kept
+from turbofleet.llm.spread import join_uneven, kept
 
 #: log2 of the filter's 64-bit words, which bounds its size: a million words are about 50 MB as a broadcast.
 FILTER_WORD_BITS = 20
@@ -69,8 +69,8 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     probed = _probe(digests, _repeated_bits(digests))
     single = probed.where("not _maybe").select("_id", "_digest", F.col("_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"))
     maybe = probed.where("_maybe").drop("_maybe")
-    groups = maybe.groupBy("_digest").agg(F.max("_id").alias("keep_id"), F.count("*").alias("group_size"))
-    grouped = join_salted(maybe, groups, "_digest", "_id")
+    groups = maybe.groupBy("_digest").agg(F.max("_id").alias("keep_id"), F.count("*").alias("group_size"), F.count("*").alias("_n"))
+    grouped = join_uneven(maybe, groups, "_digest", digests.count())
     return single.unionByName(grouped).select(
         F.col("_id").alias(id_col),
         "keep_id",

@@ -13,21 +13,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from turbofleet.llm.spread import join_salted, kept
+from turbofleet.llm.spread import join_uneven, kept
 from turbofleet.llm.words import word_count
 
-#: Sources up to this number are broadcast; more of them are joined by a shuffle.
-BROADCAST_SOURCES = 50_000
+#: Sources up to this number are broadcast, which reads the documents once; with more of them, only the crowded ones are.
+BROADCAST_SOURCES = 10_000
 
 
 def source_targets(docs: DataFrame, source_col: str = "source", text_col: str = "text", weights: tuple[float, ...] = (1, 2, 3), max_repeats: float = 3) -> DataFrame:
-    """Per source: (source, source_size, target) in words.
+    """Per source: (source, source_size, target) in words, and its documents in ``_n``.
 
     Sources in code-point order, null last, take ``weights`` in turn.  The
     targets add up to the size of all documents.
     """
     sizes = docs.select(F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"))
-    sizes = kept(sizes.groupBy("source").agg(F.sum("size").alias("source_size")))
+    sizes = kept(sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("_n")))
     place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))
     weight = F.element_at(F.array(*(F.lit(float(w)) for w in weights)), F.pmod(place - 1, F.lit(len(weights))).cast("int") + 1)
     # From the source that fills up first: with all before it full, the others share the rest at one level for each unit of weight.
@@ -41,7 +41,7 @@ def source_targets(docs: DataFrame, source_col: str = "source", text_col: str =
         .withColumn("level", (F.col("all_words") - F.coalesce(F.sum("most").over(before), F.lit(0.0))) / F.sum("weight").over(after))
     )
     level = F.min(F.when(F.col("level") <= F.col("full_at"), F.struct("full_at", "level"))).over(Window.partitionBy())["level"]
-    return levels.select("source", "source_size", F.least(level * F.col("weight"), F.col("most")).alias("target"))
+    return levels.select("source", "_n", "source_size", F.least(level * F.col("weight"), F.col("most")).alias("target"))
 
 
 def _rated(docs: DataFrame, id_col: str, source_col: str, text_col: str, weights: tuple[float, ...], max_repeats: float, seed: int) -> DataFrame:
@@ -52,12 +52,13 @@ def _rated(docs: DataFrame, id_col: str, source_col: str, text_col: str, weights
         """A null source joins as a key of its own, apart from every text."""
         return F.when(source.isNull(), F.lit("n")).otherwise(F.concat(F.lit("s"), source))
 
-    lookup = targets.select(key(F.col("source")).alias("_source"), F.struct("source_size", "target").alias("_of"))
+    lookup = targets.select(key(F.col("source")).alias("_source"), "_n", F.struct("source_size", "target").alias("_of"))
     rows = docs.select(F.struct("*").alias("_row"), F.col(id_col).alias("_id"), key(F.col(source_col)).alias("_source"))
-    if targets.count() <= BROADCAST_SOURCES:
+    sources, documents = targets.agg(F.count("*"), F.coalesce(F.sum("_n"), F.lit(0))).first()
+    if sources <= BROADCAST_SOURCES:
         joined = rows.join(F.broadcast(lookup), "_source")
     else:
-        joined = join_salted(rows, lookup, "_source", "_id")
+        joined = join_uneven(rows, lookup, "_source", documents)
     rate = F.when(F.col("_of.source_size") > 0, F.col("_of.target") / F.col("_of.source_size")).otherwise(0.0)
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("_id")), 11) / F.lit(float(1 << 53))
     copies = F.floor(rate) + (draw < rate - F.floor(rate)).cast("int")

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turbofleet.llm.components import component_roots
-from turbofleet.llm.spread import join_salted, kept
+from turbofleet.llm.spread import join_uneven, kept
 
 HASH_SEED = 42
 #: Generator of the [23, 12] Golay code: x^11 + x^9 + x^7 + x^6 + x^5 + x + 1.
@@ -127,8 +127,9 @@ def fingerprint_links(distinct: DataFrame) -> DataFrame:
     """(a, b) links that join up all of ``distinct`` (fp) that differ in two bits or fewer."""
     keyed = distinct.mapInArrow(_keyed, "fp long, key long")
     # A shared key has two different fingerprints; each of them becomes a candidate.
-    shared = keyed.groupBy("key").agg(F.min("fp").alias("low"), F.max("fp").alias("high")).where("low <> high").select("key")
-    candidates = join_salted(keyed, shared, "key", "fp").select("fp").distinct()
+    shared = keyed.groupBy("key").agg(F.min("fp").alias("low"), F.max("fp").alias("high"), F.count("*").alias("_n"))
+    shared = kept(shared.where("low <> high").select("key", "_n"))
+    candidates = join_uneven(keyed, shared, "key", distinct.count()).select("fp").distinct()
     flips = F.transform(F.sequence(F.lit(0), F.lit(63)), lambda i: F.col("fp").bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), i)))
     met = candidates.select("fp", F.explode(F.concat(F.array("fp"), flips)).alias("value"))
     groups = met.groupBy("value").agg(F.collect_list("fp").alias("fps")).where("size(fps) > 1")
@@ -146,12 +147,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     if max_distance != 2:
         raise ValueError("the keys are laid out for fingerprints that differ in two bits or fewer")
     prints = kept(fingerprints(docs, id_col, text_col, shingle_words))
-    first = kept(prints.groupBy("fp").agg(F.min("_id").alias("first_id")))
+    first = kept(prints.groupBy("fp").agg(F.min("_id").alias("first_id"), F.count("*").alias("_n")))
     roots = component_roots(fingerprint_links(first.select("fp")))
-    rooted = kept(first.join(roots, F.col("fp") == F.col("node"), "left").select("fp", "first_id", F.coalesce("root", "fp").alias("root")))
-    lowest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    labels = join_salted(rooted, lowest, "root", "fp").select("fp", "component_id")
-    return join_salted(prints, labels, "fp", "_id").select(F.col("_id").alias(id_col), "fp", "component_id")
+    linked = kept(first.join(roots, F.col("fp") == F.col("node")).select("fp", "root", "first_id", "_n"))
+    lowest = linked.groupBy("root").agg(F.min("first_id").alias("component_id"), F.count("*").alias("_n"))
+    of_linked = join_uneven(linked.drop("_n"), lowest, "root", linked.count()).select("fp", "component_id")
+    # A fingerprint that is linked to no other forms a group of its own.
+    labels = kept(first.join(of_linked, "fp", "left").select("fp", F.coalesce("component_id", "first_id").alias("component_id"), "_n"))
+    return join_uneven(prints, labels, "fp", prints.count()).select(F.col("_id").alias(id_col), "fp", "component_id")
 
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_distance: int = 2) -> DataFrame:

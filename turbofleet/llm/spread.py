@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from turbofleet.sources.storage import shared_work_root
 
-#: Tasks that the rows of one key are dealt to in a salted join.
-SALTS = 32
+#: A key with more than this part of all rows is crowded; so there are at most as many crowded keys.
+CROWDED_PART = 1000
 
 
 def kept(df: DataFrame) -> DataFrame:
@@ -17,12 +17,14 @@ def kept(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def join_salted(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
-    """Join ``rows`` with ``lookup``, which has one row for each ``key``.
+def join_uneven(rows: DataFrame, lookup: DataFrame, key: str, total: int) -> DataFrame:
+    """Join ``rows`` with ``lookup``, which has one row for each ``key`` and, in ``_n``, how many rows hold it.
 
-    A key may hold a large share of ``rows``: its rows are dealt to ``SALTS``
-    tasks by the hash of ``spread_by``, and ``lookup`` is repeated as often.
+    A key may hold a large share of the ``total`` rows.  There can only be few
+    such keys, so their part of ``lookup`` is broadcast and their rows stay
+    where they are; only the others are shuffled.  ``rows`` is read twice.
     """
-    salt = F.pmod(F.xxhash64(spread_by), F.lit(SALTS)).cast("int")
-    salted = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return rows.withColumn("_salt", salt).join(salted, [key, "_salt"], how).drop("_salt")
+    crowded = F.col("_n") > max(total // CROWDED_PART, 1000)
+    few = F.broadcast(lookup.where(crowded))
+    others = rows.join(few.select(key), key, "left_anti").join(lookup.where(~crowded), key)
+    return rows.join(few, key).unionByName(others).drop("_n")
