@@ -1,15 +1,18 @@
 """Token counts of documents without tokenizing every document.
 
-A pre-token is a word between ASCII white space.  Each task lists its
-documents' pre-tokens, one row for each with the documents that hold it and how
-often; so a word that every text holds costs one row per batch.  These rows
-meet the pre-token's number of pieces, counted once for each distinct
-pre-token, and the products are summed by document.
+A pre-token is a word between ASCII white space.  Its pieces are counted once
+for each distinct pre-token of the corpus.  These counts then meet the
+pre-tokens of every document and are summed by document; no ids are stored.
+
+A few pre-tokens make up most of all text, so the most frequent ones, up to a
+fixed number, are broadcast and summed where the documents are read.  Only the
+other ones are shuffled to be joined with their counts.
 """
 
 from __future__ import annotations
 
-import numpy as np
+from collections import Counter
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,46 +20,54 @@ from pyspark.sql import functions as F
 from turbofleet.llm.spread import kept
 from turbofleet.llm.word_pieces import read_definition, split_words, tokenizer
 
-#: Distinct pre-tokens after which a task hands on what it has listed, which bounds its memory.
-LISTED_PRETOKENS = 200_000
+#: Most pre-tokens that are broadcast, which takes about 20 MB.
+FREQUENT_PRETOKENS = 250_000
+#: Distinct pre-tokens after which a task hands on what it has counted, which bounds its memory.
+COUNTED_PRETOKENS = 300_000
+#: Rows that a task hands on at a time.
+BATCH_ROWS = 50_000
+
+
+def _occurrences(batches):
+    """How often each pre-token occurs in a task's documents."""
+    found: Counter[bytes] = Counter()
+    for batch in batches:
+        for text in batch.column(1):
+            found.update(split_words(text.as_buffer().to_pybytes()))
+            if len(found) >= COUNTED_PRETOKENS:
+                yield _counted(found)
+                found = Counter()
+    yield _counted(found)
+
 
+def _counted(found: Counter[bytes]) -> pa.RecordBatch:
+    return pa.record_batch([pa.array(list(found), pa.binary()), pa.array(list(found.values()), pa.int64())], ["pretoken", "n"])
 
-class _Places(dict):
-    """Numbers words in the order in which they are first looked up."""
+
+class _Frequent(dict):
+    """Pieces of the frequent pre-tokens; notes the others and gives 0 for them."""
+
+    def __init__(self, pieces: dict[bytes, int]):
+        super().__init__(pieces)
+        self.others: list[bytes] = []
 
     def __missing__(self, word: bytes) -> int:
-        self[word] = place = len(self)
-        return place
-
-
-def _listed(places: _Places, ids: list, found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    """Turn documents' (places, counts) round: for each pre-token its documents."""
-    words = np.concatenate([w for w, _ in found])
-    docs = np.repeat(np.arange(len(ids)), [len(w) for w, _ in found])
-    order = np.argsort(words, kind="stable")
-    offsets = pa.array(np.searchsorted(words[order], np.arange(len(places) + 1)).astype(np.int32))
-    counts = np.concatenate([n for _, n in found])[order]
-    holders = pa.array(ids).take(pa.array(docs[order]))
-    return pa.record_batch(
-        [pa.array(list(places), pa.binary()), pa.ListArray.from_arrays(offsets, holders), pa.ListArray.from_arrays(offsets, pa.array(counts.astype(np.int32)))],
-        ["pretoken", "docs", "counts"],
-    )
-
-
-def _pretokens(batches):
-    places, ids, found = _Places(), [], []
-    for batch in batches:
-        for doc, text in zip(batch.column(0), batch.column(1), strict=True):
-            words = split_words(text.as_buffer().to_pybytes())
-            if not words:
-                continue
-            ids.append(doc)
-            found.append(np.unique(np.fromiter(map(places.__getitem__, words), np.int32, len(words)), return_counts=True))
-            if len(places) >= LISTED_PRETOKENS:
-                yield _listed(places, ids, found)
-                places, ids, found = _Places(), [], []
-    if ids:
-        yield _listed(places, ids, found)
+        self.others.append(word)
+        return 0
+
+
+def _most_frequent(counted: DataFrame) -> dict[bytes, int]:
+    """Pieces of the pre-tokens that occur 2^k times or more, for the least k that leaves few enough."""
+    levels = dict(counted.groupBy(F.floor(F.log2("n")).alias("level")).count().collect())
+    lowest, total = 64, 0
+    for level in sorted(levels, reverse=True):
+        total += levels[level]
+        if total > FREQUENT_PRETOKENS:
+            break
+        lowest = level
+    if lowest == 64:
+        return {}
+    return {bytes(word): pieces for word, pieces in counted.where(F.floor(F.log2("n")) >= lowest).select("pretoken", "pieces").collect()}
 
 
 def token_counts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -74,14 +85,38 @@ def token_counts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
         for batch in batches:
             texts = [w.decode("utf-8", "replace") for w in batch.column(0).to_pylist()]
             counts = [len(e) for e in made.encode_batch_fast(texts, add_special_tokens=False)]
-            yield pa.record_batch([batch.column(0), pa.array(counts, pa.int64())], ["pretoken", "pieces"])
+            yield pa.record_batch([*batch.columns, pa.array(counts, pa.int64())], ["pretoken", "n", "pieces"])
 
     texts = docs.select(F.col(id_col).alias("_id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
+    occurring = texts.mapInArrow(_occurrences, "pretoken binary, n long").groupBy("pretoken").agg(F.sum("n").alias("n"))
+    counted = kept(occurring.mapInArrow(pieces, "pretoken binary, n long, pieces long"))
+    frequent = docs.sparkSession.sparkContext.broadcast(_most_frequent(counted))
+
+    def frequencies(batches):
+        """A document's row with the tokens of its frequent pre-tokens, and one for each of its others."""
+        known = _Frequent(frequent.value)
+        rows: list[tuple] = []
+        for batch in batches:
+            for doc, text in zip(batch.column(0), batch.column(1), strict=True):
+                content = text.as_buffer().to_pybytes()
+                tokens = sum(map(known.__getitem__, split_words(content)))
+                # A key of its own that no pre-token has: none holds white space.
+                rows.append((b" %d" % len(rows), doc, 0, len(content), tokens))
+                rows += ((word, doc, n, 0, 0) for word, n in Counter(known.others).items())
+                known.others.clear()
+                if len(rows) >= BATCH_ROWS:
+                    yield table(rows)
+                    rows = []
+        if rows:
+            yield table(rows)
+
+    def table(rows: list[tuple]) -> pa.RecordBatch:
+        words, ids, *numbers = zip(*rows, strict=True)
+        return pa.record_batch([pa.array(words, pa.binary()), pa.array(ids), *(pa.array(n, pa.int64()) for n in numbers)], names)
+
+    names = ["pretoken", "_id", "n", "n_bytes", "n_tokens"]
     kind = texts.schema["_id"].dataType.simpleString()
-    lists = texts.mapInArrow(_pretokens, f"pretoken binary, docs array<{kind}>, counts array<int>")
-    counted = kept(lists.select("pretoken").distinct().mapInArrow(pieces, "pretoken binary, pieces long"))
-    held = lists.join(counted, "pretoken").select("pieces", F.inline(F.arrays_zip("docs", "counts")))
-    tokens = held.groupBy(F.col("docs").alias("_id")).agg(F.sum(F.col("pieces") * F.col("counts")).alias("n_tokens"))
-    sizes = texts.select("_id", F.octet_length("text").cast("long").alias("n_bytes"), F.lit(0).cast("long").alias("n_tokens"))
-    both = sizes.unionByName(tokens.select("_id", F.lit(0).cast("long").alias("n_bytes"), "n_tokens"))
-    return both.groupBy(F.col("_id").alias(id_col)).agg(F.sum("n_bytes").alias("n_bytes"), F.sum("n_tokens").alias("n_tokens"))
+    held = texts.mapInArrow(frequencies, f"pretoken binary, _id {kind}, n long, n_bytes long, n_tokens long")
+    joined = held.join(counted.select("pretoken", "pieces"), "pretoken", "left")
+    tokens = F.col("n_tokens") + F.col("n") * F.coalesce("pieces", F.lit(0))
+    return joined.groupBy(F.col("_id").alias(id_col)).agg(F.sum("n_bytes").alias("n_bytes"), F.sum(tokens).alias("n_tokens"))
