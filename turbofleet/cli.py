@@ -23,14 +23,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from turbofleet.schemas import DEFAULT_TOPIC
-from turbofleet.streaming.ingest import AVAILABLE_NOW, DEFAULT_TRIGGER
+from turbofleet.streaming.ingest import AVAILABLE_NOW, DEFAULT_TRIGGER, PREVIEW_ROWS
+
+SHOWN_ROWS = 20
 
 
 def _show_by_engine(df: DataFrame) -> None:
-    """Print the first rows in engine order, cells untruncated."""
+    """Print the first rows in engine order, cells untruncated, and how many there are."""
     from turbofleet.operators.views import by_engine
 
-    by_engine(df).show(truncate=False)
+    total = df.count()
+    if total > SHOWN_ROWS:
+        print(f"{SHOWN_ROWS} of {total} engines:")
+    by_engine(df).show(SHOWN_ROWS, truncate=False)
 
 
 def _stream_source(spark: SparkSession, args: argparse.Namespace, starting_offsets: str) -> DataFrame:
@@ -70,7 +75,7 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.rejects:
         source = lines if args.lines_table else read_cycle_files(spark, args.files)
         replace_table(reject_lines(source), args.rejects)
-    capped = record_cap(fleet, None if args.records <= 0 else args.records, positions_from_names=bool(args.lines_table))
+    capped = record_cap(fleet, args.records or None, positions_from_names=bool(args.lines_table))
     messages = encode_messages(capped).select("value")
     if args.topic_folder:
         publish_to_folder(messages, args.topic_folder, args.topic)
@@ -79,22 +84,18 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace, backfill: bool = False) -> None:
-    from turbofleet.streaming.ingest import run_until_caught_up, start_ingest
+    from turbofleet.streaming.ingest import run_until_caught_up, run_until_one_ends, start_ingest
 
     offsets = "earliest" if backfill else (args.starting_offsets or "latest")
     trigger = AVAILABLE_NOW if backfill else args.trigger
     queries = start_ingest(
-        _stream_source(spark, args, offsets), args.silver, args.checkpoint, trigger, console=getattr(args, "console", False)
+        _stream_source(spark, args, offsets), args.silver, args.checkpoint, trigger, console=getattr(args, "console", False),
+        console_rows=getattr(args, "console_rows", PREVIEW_ROWS),
     )
     if trigger == AVAILABLE_NOW:
         run_until_caught_up(queries)
     else:
-        # Silver is the job; the optional preview stops with it.
-        try:
-            queries[0].awaitTermination()
-        finally:
-            for q in queries[1:]:
-                q.stop()
+        run_until_one_ends(queries)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -155,7 +156,7 @@ def build_parser() -> argparse.ArgumentParser:
     src = p.add_mutually_exclusive_group(required=True)
     src.add_argument("--files", nargs="+", help="cycle text files, in file-position order")
     src.add_argument("--lines-table", help="Parquet table of (file_name, line_no, line)")
-    p.add_argument("--records", type=int, default=50000, help="record cap; 0 publishes every reading")
+    p.add_argument("--records", type=int, help="publish only the first so many readings; without it, or with 0, all of them")
     p.add_argument("--rejects", help="write unreadable lines (with the reason) to this Parquet folder")
     topic_args(p)
 
@@ -169,6 +170,7 @@ def build_parser() -> argparse.ArgumentParser:
             p.add_argument("--trigger", default=DEFAULT_TRIGGER, help=f"interval, or {AVAILABLE_NOW}")
             p.add_argument("--starting-offsets", help="Kafka only: latest (default) or earliest")
             p.add_argument("--console", action="store_true", help="also print each micro-batch")
+            p.add_argument("--console-rows", type=int, default=PREVIEW_ROWS, help="rows printed of each micro-batch")
 
     p = jobs.add_parser("refresh-gold", help="Silver -> Gold behind quality gates")
     p.add_argument("--silver", required=True)

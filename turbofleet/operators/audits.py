@@ -57,23 +57,23 @@ def late_readings(silver: DataFrame) -> DataFrame:
     batch's highest cycle; a running maximum over an engine's earlier batches
     gives ``later_cycle_seen``.  That reduced table has one row per batch an
     engine appears in, so even an engine holding a large share of all
-    readings is cheap to window over.  The distinct (engine, cycle, batch)
-    rows are then matched to it by (engine, batch).
+    readings is cheap to window over.  Only batches whose lowest cycle is late
+    are then matched with their readings, by (engine, batch).
     """
     # A reading without a batch time is never earlier or later than another.
     rows = silver.where(
         F.col("engine_id").isNotNull() & F.col("cycle").isNotNull() & F.col("processed_at").isNotNull()
     ).select("engine_id", "cycle", "processed_at")
-    batches = rows.groupBy("engine_id", "processed_at").agg(F.max("cycle").alias("_batch_max"))
+    batches = rows.groupBy("engine_id", "processed_at").agg(F.max("cycle").alias("_batch_max"), F.min("cycle").alias("_batch_min"))
     earlier = Window.partitionBy("engine_id").orderBy("processed_at").rowsBetween(Window.unboundedPreceding, -1)
     seen = batches.withColumn("later_cycle_seen", F.max("_batch_max").over(earlier)).where(
-        F.col("later_cycle_seen").isNotNull()
+        F.col("_batch_min") < F.col("later_cycle_seen")
     )
-    distinct_rows = rows.distinct()
     return (
-        distinct_rows.join(seen.select("engine_id", "processed_at", "later_cycle_seen"), ["engine_id", "processed_at"])
+        rows.join(seen.select("engine_id", "processed_at", "later_cycle_seen"), ["engine_id", "processed_at"])
         .where(F.col("cycle") < F.col("later_cycle_seen"))
         .select("engine_id", "cycle", "processed_at", "later_cycle_seen")
+        .distinct()
     )
 
 
@@ -138,11 +138,12 @@ def gold_reconciliation(silver: DataFrame, gold: DataFrame) -> DataFrame:
         & (F.col("gold_total_records") == F.col("label_count_total"))
         & (F.col("gold_rows") == expected_rows)
     )
-    checked = F.when(laws, F.col("silver_rows")).otherwise(
-        F.raise_error(F.lit("Gold does not reconcile with Silver")).cast(T.LongType())
+    # As a filter the check runs whichever columns are asked for.
+    checked = F.when(laws, F.lit(True)).otherwise(
+        F.raise_error(F.lit("Gold does not reconcile with Silver")).cast(T.BooleanType())
     )
-    return both.select(
-        checked.alias("silver_rows"),
+    return both.where(checked).select(
+        "silver_rows",
         "gold_total_records",
         "label_count_total",
         "gold_rows",

@@ -90,9 +90,11 @@ def fleet_union_ordered(lines: DataFrame, positions: DataFrame, stride: int = ID
     """Like ``fleet_union`` with positions from an explicit (file_name, position) list.
 
     The list has one row per input file, so it is broadcast to the scan.
-    Files not on the list are dropped.
+    A reading of a file that is not on the list fails the job.
     """
-    readings = parse_lines(lines).join(F.broadcast(positions.select("file_name", "position")), "file_name")
+    listed = F.broadcast(positions.select("file_name", F.col("position").alias("_listed")))
+    unlisted = F.raise_error(F.concat(F.lit("file without a position: "), F.col("file_name"))).cast(T.IntegerType())
+    readings = parse_lines(lines).join(listed, "file_name", "left").withColumn("position", F.coalesce("_listed", unlisted))
     out = readings.withColumn("engine_id", fleet_engine_id(F.col("engine_id"), F.col("position"), stride))
     return out.select("file_name", "line_no", "position", *RAW_FIELD_NAMES)
 

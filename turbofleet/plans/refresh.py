@@ -5,7 +5,8 @@
    intact.
 2. All Silver history is relabelled with the current rule and summarised in
    one aggregation (one shuffle on ``engine_id``).
-3. Gold is overwritten, read back and counted; zero rows fail the refresh.
+3. The new Gold is written beside the old one, read back and counted.  Only if it
+   has rows does it take the old one's place.
 
 The returned DataFrame is Gold as read back from storage, so callers see the
 stored ``analytics_updated_at`` rather than a recomputation.
@@ -36,7 +37,7 @@ def refresh_gold(
 ) -> DataFrame:
     """Rebuild Gold at ``gold_path`` from all Silver history; return it as written."""
     silver = require_silver(spark, silver_path)
-    write_gold(engine_health(silver, rules, policy), gold_path)
+    write_gold(engine_health(silver, rules, policy), gold_path, require_rows=True)
     rows = verify_gold(spark, gold_path).first()["gold_rows"]
     log.info("Gold at %s written and verified: %d rows", gold_path, rows)
     return read_gold(spark, gold_path, missing_ok=False)

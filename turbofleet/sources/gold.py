@@ -1,8 +1,9 @@
 """Gold: one health row per engine, replaced on every refresh.
 
-``write_gold`` overwrites the folder; overwriting is not atomic, so readers
-that open Gold mid-write may find it missing — ``read_gold`` treats a missing
-folder as empty for the views, while ``verify_gold`` treats it as a failure.
+``write_gold`` writes the new table beside the old one and swaps them when it is
+complete, so a failed write leaves the old Gold.  Between the two renames
+readers may find no folder: ``read_gold`` treats that as empty for the views,
+``verify_gold`` as a failure.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turbofleet.schemas import GOLD_COLUMNS, GOLD_SCHEMA
-from turbofleet.sources.storage import path_exists, replace_table
+from turbofleet.sources.storage import path_exists, swap_table
 
 
 def read_gold(spark: SparkSession, path: str, missing_ok: bool = True) -> DataFrame:
@@ -23,13 +24,16 @@ def read_gold(spark: SparkSession, path: str, missing_ok: bool = True) -> DataFr
     return spark.read.schema(GOLD_SCHEMA).parquet(path)
 
 
-def write_gold(gold: DataFrame, path: str) -> None:
+def write_gold(gold: DataFrame, path: str, require_rows: bool = False) -> None:
     """Replace the Gold table with ``gold`` (17 columns, schema order).
 
+    With ``require_rows`` an empty result fails and leaves the old Gold.
+
     Only a previous Gold table is replaced: a folder holding anything else
     is left alone and the write fails, so a wrong path cannot wipe other data.
     """
-    replace_table(gold.select(*GOLD_COLUMNS), path)
+    spark = gold.sparkSession
+    swap_table(gold.select(*GOLD_COLUMNS), path, lambda written: verify_gold(spark, written) if require_rows else None)
 
 
 def verify_gold(spark: SparkSession, path: str) -> DataFrame:

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -117,13 +118,8 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def replace_table(df: DataFrame, path: str) -> None:
-    """Overwrite the Parquet table at ``path`` with ``df``.
-
-    Only a table with the same columns is replaced; a folder holding anything
-    else is left alone and the write fails, so a wrong path cannot wipe
-    unrelated data.
-    """
+def check_replaceable(df: DataFrame, path: str) -> None:
+    """Fail unless ``path`` is free or holds a table with the columns of ``df``."""
     spark = df.sparkSession
     # An interrupted write leaves only _temporary (and checksum dot-files);
     # such a folder may be replaced.  Anything else, a sink's _spark_metadata
@@ -139,4 +135,45 @@ def replace_table(df: DataFrame, path: str) -> None:
             same = False
         if not same:
             raise ValueError(f"{path} holds something other than this table; not overwriting it")
+
+
+def replace_table(df: DataFrame, path: str) -> None:
+    """Overwrite the Parquet table at ``path`` with ``df``.
+
+    Only a table with the same columns is replaced; a folder holding anything
+    else is left alone and the write fails, so a wrong path cannot wipe
+    unrelated data.
+    """
+    check_replaceable(df, path)
     df.write.mode("overwrite").parquet(path)
+
+
+def swap_table(df: DataFrame, path: str, check: Callable[[str], object]) -> None:
+    """Put ``df`` in place of the Parquet table at ``path`` once it is written and checked.
+
+    The new table is written beside the old one, and ``check`` gets its folder
+    and may raise.  Only then are the two renamed.  The old table stays beside
+    the new one as ``<path>.replaced-<id>``: removing it is left to the storage's
+    retention.  A failure at any point leaves the old table at ``path``.
+    """
+    spark = df.sparkSession
+    check_replaceable(df, path)
+    place, run = path.rstrip("/"), uuid.uuid4().hex[:12]
+    written, replaced = f"{place}.new-{run}", f"{place}.replaced-{run}"
+    df.write.parquet(written)
+    check(written)
+    had_table = path_exists(spark, place)
+    if had_table:
+        _rename(spark, place, replaced)
+    try:
+        _rename(spark, written, place)
+    except Exception:
+        if had_table:
+            _rename(spark, replaced, place)
+        raise
+
+
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    fs, old = _fs_and_path(spark, source)
+    if not fs.rename(old, _fs_and_path(spark, target)[1]):
+        raise OSError(f"could not rename {source} to {target}")

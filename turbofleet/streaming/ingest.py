@@ -13,7 +13,7 @@ already logged those batch ids), so starting that way is refused.
 from __future__ import annotations
 
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +26,8 @@ from turbofleet.sources.storage import list_children, new_work_dir
 
 AVAILABLE_NOW = "available-now"
 DEFAULT_TRIGGER = "5 seconds"
+#: Rows that the console preview prints of each micro-batch, beside their number.
+PREVIEW_ROWS = 20
 
 
 def to_silver(messages: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, channels: dict[str, str] | None = None) -> DataFrame:
@@ -121,17 +123,20 @@ def start_ingest(
     console: bool = False,
     rules: Sequence[Rule] = DEFAULT_RULES,
     query_name: str | None = None,
+    channels: dict[str, str] | None = None,
+    console_rows: int = PREVIEW_ROWS,
 ) -> list[StreamingQuery]:
     """Start the Silver stream; with ``console`` also a preview query.
 
     ``messages`` is any streaming DataFrame with a ``value`` column (a broker
     subscription or a recorded-topic folder).  The console preview is a
-    second, independent query that prints each micro-batch untruncated; its
-    progress is not kept between runs.
+    second, independent query that prints the number of rows of each
+    micro-batch and its first ``console_rows`` with whole cells; its progress is
+    not kept between runs.  ``channels`` names the sensor that feeds each channel.
     """
     spark = messages.sparkSession
     check_checkpoint_pairing(spark, silver_path, checkpoint)
-    silver = to_silver(messages, rules)
+    silver = to_silver(messages, rules, channels)
     writer = (
         silver.writeStream.format("parquet")
         .outputMode("append")
@@ -145,15 +150,37 @@ def start_ingest(
         # The preview only prints; it starts afresh each time, with its progress
         # in a new folder on the cluster's shared storage.
         preview = (
-            silver.writeStream.format("console")
+            silver.writeStream.foreachBatch(_print_batch(console_rows))
             .outputMode("append")
-            .option("truncate", False)
             .option("checkpointLocation", new_work_dir(spark, "console-preview"))
         )
         queries.append(apply_trigger(preview, trigger).start())
     return queries
 
 
+def _print_batch(rows: int) -> Callable[[DataFrame, int], None]:
+    def show(batch: DataFrame, batch_id: int) -> None:
+        total = batch.count()
+        print(f"Batch {batch_id}: {total} readings" + (f", of which {rows}:" if total > rows else ""))
+        batch.show(rows, truncate=False)
+
+    return show
+
+
+def run_until_one_ends(queries: Sequence[StreamingQuery], poll_seconds: float = 1.0) -> None:
+    """Wait until any of the queries ends, stop the others, and raise the error of one that failed."""
+    try:
+        while all(q.isActive for q in queries):
+            queries[0].awaitTermination(poll_seconds)
+        for q in queries:
+            if q.exception() is not None:
+                raise q.exception()
+    finally:
+        for q in queries:
+            if q.isActive:
+                q.stop()
+
+
 def run_until_caught_up(queries: Sequence[StreamingQuery], timeout_seconds: float | None = None) -> None:
     """Wait for ``available-now`` queries to finish.
 
