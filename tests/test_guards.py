@@ -24,13 +24,13 @@ def gold(spark, sf0001):
 def test_failed_or_empty_refresh_keeps_old_gold(spark, scratch, gold):
     path = f"{scratch}/gold"
     write_gold(gold, path)
-    before = sorted(read_gold(spark, path).collect(), key=str)
+    before = sorted(map(str, read_gold(spark, path).collect()))
     broken = gold.withColumn("health_status", F.when(F.col("total_records") > 0, F.raise_error(F.lit("made to fail"))).otherwise("x"))
     with pytest.raises(PySparkException):
         write_gold(broken, path, require_rows=True)
     with pytest.raises(ValueError, match="no rows"):
         write_gold(gold.where("engine_id < 0"), path, require_rows=True)
-    assert sorted(read_gold(spark, path).collect(), key=str) == before
+    assert sorted(map(str, read_gold(spark, path).collect())) == before
 
 
 def test_reconciliation_checks_whatever_is_asked_for(spark, sf0001, gold):
