@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turbofleet.functions.labels import DEFAULT_RULES, with_limit
-from turbofleet.operators import audits, raw, summary, views
+from turbofleet.operators import audits, history, raw, summary, views
 from turbofleet.operators.messages import decode_messages, encode_messages, quarantine_messages
+from turbofleet.plans.clean_history import rebuild_clean_history
 from turbofleet.plans.dashboard import refresh_dashboard
 from turbofleet.plans.end_to_end import PipelinePaths, text_to_gold
 from turbofleet.plans.refresh import refresh_gold
-from turbofleet.schemas import HIGH_TEMPERATURE
+from turbofleet.schemas import ALL_CHANNELS, HIGH_TEMPERATURE
 from turbofleet.sources import tables
 from turbofleet.sources.gold import read_gold, verify_gold
 from turbofleet.sources.silver import read_silver, require_silver
@@ -30,6 +31,7 @@ from turbofleet.streaming.aggregates import (
     start_engine_health_stream,
     start_label_totals_stream,
 )
+from turbofleet.streaming.alerts import read_alerts, start_alerts_stream
 from turbofleet.streaming.ingest import AVAILABLE_NOW, run_until_caught_up, start_ingest, to_silver
 from turbofleet.streaming.quarantine import read_quarantine, start_quarantine_stream
 from turbofleet.sources.broker import read_recorded_stream
@@ -190,6 +192,21 @@ def microbatch_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.microbatch_sizes(_silver(spark, data_dir))
 
 
+def condition_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored reading's channels scored against its operating condition."""
+    return history.condition_scores(_silver(spark, data_dir))
+
+
+def grade_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each engine's health grade changed, and from which grade."""
+    return history.grade_changes(_silver(spark, data_dir))
+
+
+def missing_cycle_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of cycles that the stored history lacks, for replay."""
+    return history.missing_cycles(_silver(spark, data_dir))
+
+
 # Gold views ------------------------------------------------------------------
 
 
@@ -231,6 +248,12 @@ def anomaly_series_long(spark: SparkSession, data_dir: str) -> DataFrame:
 # Jobs that write ---------------------------------------------------------------
 
 
+def clean_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored history with each reading once, written to a folder of its own."""
+    root = new_work_dir(spark, "clean-history")
+    return rebuild_clean_history(spark, tables.processed_readings_path(data_dir), f"{root}/clean", f"{root}/set-aside")
+
+
 def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gated rebuild of Gold from the stored history; returns Gold as written."""
     root = new_work_dir(spark, "gold-refresh")
@@ -280,6 +303,22 @@ def ingest_stream_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_silver(spark, f"{root}/silver")
 
 
+def chosen_sensor_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream every message into a history that keeps all 21 sensors, then return it."""
+    root = new_work_dir(spark, "all-sensors")
+    queries = start_ingest(_message_stream(spark, data_dir), f"{root}/silver", f"{root}/checkpoint", AVAILABLE_NOW, channels=ALL_CHANNELS)
+    run_until_caught_up(queries)
+    return read_silver(spark, f"{root}/silver", channels=ALL_CHANNELS)
+
+
+def stream_health_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts that a stream over all messages raises."""
+    root = new_work_dir(spark, "health-alerts")
+    query = start_alerts_stream(_message_stream(spark, data_dir), f"{root}/alerts", f"{root}/checkpoint", AVAILABLE_NOW)
+    run_until_caught_up([query])
+    return read_alerts(spark, f"{root}/alerts")
+
+
 def silver_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """One bounded run over all messages on the topic, then a resume that adds nothing."""
     root = new_work_dir(spark, "backfill")

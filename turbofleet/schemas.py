@@ -8,6 +8,8 @@ explicitly, so an empty or idle folder still has a well-defined shape.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import types as T
 
 SENSOR_COUNT = 21
@@ -28,6 +30,8 @@ CHANNELS = {
     "fuel_flow_sensor": "sensor_12",
 }
 CHANNEL_NAMES = list(CHANNELS)
+# Every sensor, the monitored ones first and under their channel names.
+ALL_CHANNELS = {**CHANNELS, **{s: s for s in SENSOR_NAMES if s not in CHANNELS.values()}}
 
 # Label values, in rule order after the default.
 NORMAL = "NORMAL"
@@ -73,22 +77,22 @@ BROKER_RECORD_SCHEMA = T.StructType(
     ]
 )
 
-READING_SCHEMA = T.StructType(
-    [
-        T.StructField("engine_id", T.IntegerType()),
-        T.StructField("cycle", T.IntegerType()),
-        *[T.StructField(n, T.DoubleType()) for n in SETTING_NAMES],
-        *[T.StructField(n, T.DoubleType()) for n in CHANNEL_NAMES],
-    ]
-)
 
-SILVER_SCHEMA = T.StructType(
-    [
-        *READING_SCHEMA.fields,
-        T.StructField("anomaly_status", T.StringType()),
-        T.StructField("processed_at", T.TimestampType()),
-    ]
-)
+
+def silver_schema(channels: Iterable[str]) -> T.StructType:
+    """The stored history's schema with the given channels."""
+    return T.StructType(
+        [
+            T.StructField("engine_id", T.IntegerType()),
+            T.StructField("cycle", T.IntegerType()),
+            *[T.StructField(n, T.DoubleType()) for n in (*SETTING_NAMES, *channels)],
+            T.StructField("anomaly_status", T.StringType()),
+            T.StructField("processed_at", T.TimestampType()),
+        ]
+    )
+
+
+SILVER_SCHEMA = silver_schema(CHANNEL_NAMES)
 SILVER_COLUMNS = SILVER_SCHEMA.fieldNames()
 
 SUMMARY_SCHEMA = T.StructType(

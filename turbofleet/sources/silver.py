@@ -14,19 +14,25 @@ only ``_spark_metadata``, from which no schema can be inferred.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from turbofleet.schemas import SILVER_SCHEMA
+from turbofleet.schemas import CHANNEL_NAMES, SILVER_SCHEMA, silver_schema
 from turbofleet.sources.storage import path_exists
 
 
-def read_silver(spark: SparkSession, path: str, missing_ok: bool = True) -> DataFrame:
-    """Every Silver row under the fixed schema; empty if absent and ``missing_ok``."""
+def read_silver(spark: SparkSession, path: str, missing_ok: bool = True, channels: Iterable[str] = CHANNEL_NAMES) -> DataFrame:
+    """Every Silver row under the fixed schema; empty if absent and ``missing_ok``.
+
+    ``channels`` names those that the ingest was told to keep.
+    """
+    schema = silver_schema(channels)
     if not path_exists(spark, path):
         if missing_ok:
-            return spark.createDataFrame([], SILVER_SCHEMA)
+            return spark.createDataFrame([], schema)
         raise FileNotFoundError(f"Silver folder not found: {path}")
-    return spark.read.schema(SILVER_SCHEMA).parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 def require_silver(spark: SparkSession, path: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from turbofleet.functions.labels import DEFAULT_RULES, Rule, anomaly_label
 from turbofleet.operators.messages import decode_messages
-from turbofleet.schemas import CHANNELS, SILVER_COLUMNS
+from turbofleet.schemas import CHANNELS, silver_schema
 from turbofleet.sources.storage import list_children, new_work_dir
 
 AVAILABLE_NOW = "available-now"
@@ -35,10 +35,11 @@ def to_silver(messages: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, channe
 
     ``processed_at`` is the micro-batch time, shared by the whole batch.
     """
-    readings = decode_messages(messages, channels or CHANNELS, keep=[])
+    channels = channels or CHANNELS
+    readings = decode_messages(messages, channels, keep=[])
     return readings.withColumn("anomaly_status", anomaly_label(rules)).withColumn(
         "processed_at", F.current_timestamp()
-    ).select(*SILVER_COLUMNS)
+    ).select(*silver_schema(channels).fieldNames())
 
 
 def apply_trigger(writer: DataStreamWriter, trigger: str) -> DataStreamWriter:
@@ -132,7 +133,8 @@ def start_ingest(
     subscription or a recorded-topic folder).  The console preview is a
     second, independent query that prints the number of rows of each
     micro-batch and its first ``console_rows`` with whole cells; its progress is
-    not kept between runs.  ``channels`` names the sensor that feeds each channel.
+    not kept between runs.  ``channels`` names the sensor that feeds each
+    channel to keep; the rules need theirs.
     """
     spark = messages.sparkSession
     check_checkpoint_pairing(spark, silver_path, checkpoint)
