@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turbofleet.functions.labels import DEFAULT_RULES, with_limit
-from turbofleet.operators import audits, history, raw, summary, views
+from turbofleet.operators import audits, forecast, history, raw, summary, views
 from turbofleet.operators.messages import decode_messages, encode_messages, quarantine_messages
 from turbofleet.plans.clean_history import rebuild_clean_history
 from turbofleet.plans.dashboard import refresh_dashboard
@@ -85,6 +85,11 @@ def encode_fleet_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return encode_messages(raw.fleet_union(tables.read_cycle_lines(spark, data_dir)))
 
 
+def remaining_life_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many cycles each engine has left at each of its raw readings."""
+    return forecast.remaining_life(tables.read_cycle_lines(spark, data_dir))
+
+
 # Messages -----------------------------------------------------------------
 
 
