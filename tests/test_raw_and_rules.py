@@ -11,6 +11,7 @@ from turbofleet.functions.grading import grade_reason, health_status
 from turbofleet.functions.labels import DEFAULT_RULES, anomaly_label, with_limit
 from turbofleet.operators.raw import (
     check_local_ids,
+    first_files,
     fleet_union,
     fleet_union_ordered,
     parse_lines,
@@ -214,6 +215,27 @@ def test_record_cap_puts_files_without_a_position_last(spark):
     assert sorted(r.file_name for r in record_cap(fleet, 3).collect())[-1] == "notes.txt"
 
 
+def test_first_files_bound_what_a_cap_reads(spark):
+    rows = [(f"0000{f}_x.txt", i, _line(GOOD) if i % 3 == 0 else "bad") for f in range(1, 6) for i in range(1, 7)]
+    lines = _lines(spark, [*rows, ("-notes.txt", 1, _line(GOOD))])
+    for n, files in ((1, 1), (2, 1), (3, 2), (10, 5)):
+        some = first_files(lines, n)
+        kept = {r.file_name for r in some.select("file_name").distinct().collect()} - {"-notes.txt"}
+        # A look ahead may double what was read, never less than the cap needs.
+        assert files <= len(kept) <= max(2 * files, 2) and kept == {f"0000{i}_x.txt" for i in range(1, len(kept) + 1)}
+        key = lambda df: sorted((r.file_name, r.line_no) for r in record_cap(fleet_union(df), n, 4, True).collect())
+        assert key(some) == key(lines)
+    assert first_files(lines, 11).count() == lines.count()
+
+
+def test_unnumbered_lines_are_read_once(spark, scratch):
+    with open(f"{scratch}/00000_x.txt", "w") as f:
+        f.write("a\nb\n")
+    lines = read_cycle_files(spark, f"{scratch}/00000_x.txt", numbered=False)
+    assert lines._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    assert sorted(map(tuple, lines.collect())) == [("00000_x.txt", None, "a"), ("00000_x.txt", None, "b")]
+
+
 def test_huge_and_overflowing_values(spark):
     from turbofleet.functions.numeric import finish_mean, mean_parts, mean_total
 

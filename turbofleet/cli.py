@@ -53,7 +53,7 @@ def _stream_source(spark: SparkSession, args: argparse.Namespace, starting_offse
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     from turbofleet.operators.messages import encode_messages
-    from turbofleet.operators.raw import fleet_union, position_from_name, record_cap, reject_lines
+    from turbofleet.operators.raw import first_files, fleet_union, position_from_name, record_cap, reject_lines
     from turbofleet.plans.end_to_end import load_fleet
     from turbofleet.sources.broker import publish_to_folder, write_kafka
     from turbofleet.sources.raw_files import read_cycle_files
@@ -68,10 +68,10 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
         if unnumbered:
             names = ", ".join(str(r.file_name) for r in unnumbered)
             raise SystemExit(f"file names need a five-digit position prefix to namespace engine ids: {names}")
-        fleet = fleet_union(lines)
+        fleet = fleet_union(first_files(lines, args.records))
     else:
         # Positions follow the order of the files on the command line.
-        fleet = load_fleet(spark, args.files)
+        fleet = load_fleet(spark, args.files, numbered=bool(args.records))
     if args.rejects:
         source = lines if args.lines_table else read_cycle_files(spark, args.files)
         replace_table(reject_lines(source), args.rejects)

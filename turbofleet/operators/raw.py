@@ -104,6 +104,30 @@ def check_local_ids(readings: DataFrame, stride: int = ID_STRIDE) -> DataFrame:
     return readings.where((F.col("engine_id") < 1) | (F.col("engine_id") > stride))
 
 
+def first_files(lines: DataFrame, n: int | None) -> DataFrame:
+    """``lines`` of as many files, in the order of their five-digit prefixes, as hold the first ``n`` readings.
+
+    Files are sized by their physical lines, without reading these.  Only the
+    lines of the files in question are then parsed to count the accepted ones;
+    each look ahead at least doubles what was read, so there are few.
+    """
+    if n is None or n <= 0:
+        return lines
+    placed = lines.where(position_from_name().isNotNull())
+    files = placed.groupBy("file_name").agg(F.count(F.lit(1)).alias("_lines"))
+    through = F.sum("_lines").over(Window.orderBy("file_name"))
+    accepted, read, last = 0, 0, ""
+    while accepted < n:
+        enough = max(n - accepted, read)
+        edge = files.where(F.col("file_name") > last).withColumn("_through", through).where(F.col("_through") >= enough).orderBy("file_name").first()
+        if edge is None:
+            return lines
+        accepted += parse_lines(placed.where((F.col("file_name") > last) & (F.col("file_name") <= edge["file_name"]))).count()
+        read += edge["_through"]
+        last = edge["file_name"]
+    return lines.where(F.col("file_name") <= last)
+
+
 CAP_BLOCK_LINES = 65536
 
 
@@ -151,10 +175,15 @@ def record_cap(
     if edge is None:
         return fleet
     needed = n - (edge["_through"] - edge["_rows"])
+    in_edge_file = F.lit(True)
     if positions_from_names and edge["_pos"] < 2**40:
         # Zero-padded name prefixes order files exactly as the names sort, so
         # everything kept has a name up to the edge file's.
         keyed = keyed.where(F.col("file_name") <= F.lit(edge["_file"]))
+        in_edge_file = F.col("file_name") == F.lit(edge["_file"])
+        if (edge["_block"] + 1) * block_lines < 2**31:
+            first_line = edge["_block"] * block_lines
+            in_edge_file &= F.col("line_no").between(first_line, first_line + block_lines - 1)
     same_file = (F.col("_pos") == F.lit(edge["_pos"])) & (F.col("_file") == F.lit(edge["_file"]))
     before = (
         (F.col("_pos") < F.lit(edge["_pos"]))
@@ -164,7 +193,7 @@ def record_cap(
     head = keyed.where(before)
     in_block = Window.orderBy("_line")
     tail = (
-        keyed.where(same_file & (F.col("_block") == F.lit(edge["_block"])))
+        keyed.where(in_edge_file & same_file & (F.col("_block") == F.lit(edge["_block"])))
         .withColumn("_rank", F.row_number().over(in_block))
         .where(F.col("_rank") <= F.lit(needed))
     )

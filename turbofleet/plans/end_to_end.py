@@ -37,11 +37,12 @@ class PipelinePaths:
         return cls(f"{root}/topic", f"{root}/silver", f"{root}/checkpoints/silver", f"{root}/gold")
 
 
-def load_fleet(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def load_fleet(spark: SparkSession, paths: Sequence[str], numbered: bool = True) -> DataFrame:
     """Accepted readings of an ordered list of raw cycle files, ids namespaced.
 
     The file at list position ``p`` adds ``1000 * p`` to its local engine ids
     (for example test then train files for each condition group, in turn).
+    Without ``numbered`` the lines have no numbers and the files are read once.
     """
     for path in paths:
         if not is_file(spark, path):
@@ -49,7 +50,7 @@ def load_fleet(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     names = [path.rstrip("/").rsplit("/", 1)[-1] for path in paths]
     if len(set(names)) != len(names):
         raise ValueError("file names must be distinct to take their list positions")
-    return fleet_union_ordered(read_cycle_files(spark, list(paths)), positions_from_list(spark, names))
+    return fleet_union_ordered(read_cycle_files(spark, list(paths), numbered), positions_from_list(spark, names))
 
 
 def publish_fleet(lines: DataFrame, topic_path: str) -> None:

@@ -76,7 +76,7 @@ def fleet_union(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def record_cap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 50,000 fleet readings in file order, then line order."""
-    fleet = raw.fleet_union(tables.read_cycle_lines(spark, data_dir))
+    fleet = raw.fleet_union(raw.first_files(tables.read_cycle_lines(spark, data_dir), RECORD_CAP))
     return raw.record_cap(fleet, RECORD_CAP, positions_from_names=True)
 
 

@@ -5,54 +5,22 @@ numbers.  Line numbers are rebuilt without moving any file through one task:
 each split is identified by its file and start offset (the hidden ``_metadata``
 columns), ``monotonically_increasing_id`` numbers rows within a split in read
 order, and a small per-split count table (one row per split) turns the
-within-split position into a file-wide line number.  That table is broadcast
-when the input's file listing bounds it (see ``smallest_split_bytes``);
-beyond the bound it is joined by a shuffle on the split, which puts at most
-one split's lines in a task.
+within-split position into a file-wide line number.  This takes a second scan,
+so callers that need no line numbers can leave them out.
 """
 
 from __future__ import annotations
 
-import math
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from turbofleet.sources.storage import file_sizes
+from turbofleet.sources.storage import new_work_dir
 
-# Broadcast the per-split table up to this many splits (~100 bytes each).
-BROADCAST_SPLITS = 200_000
-# Units of Spark byte-size settings.
-_UNITS = {
-    "": 1, "b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20,
-    "g": 1 << 30, "gb": 1 << 30, "t": 1 << 40, "tb": 1 << 40, "p": 1 << 50, "pb": 1 << 50,
-}
 
-
-def _bytes(setting: str) -> int:
-    """A Spark byte-size setting ('128MB', '4194304', '4194304b') in bytes."""
-    m = re.fullmatch(r"\s*(\d+)\s*([a-zA-Z]*)\s*", setting)
-    if not m or m.group(2).lower() not in _UNITS:
-        raise ValueError(f"unreadable byte size {setting!r}")
-    return int(m.group(1)) * _UNITS[m.group(2).lower()]
-
-
-def smallest_split_bytes(spark: SparkSession) -> int:
-    """A lower bound on the size of a file split the scan makes.
-
-    Spark cuts files into splits of min(maxPartitionBytes, max(openCostInBytes,
-    bytes per core)) bytes, so no split except a file's last is smaller than
-    min(maxPartitionBytes, openCostInBytes).
-    """
-    max_partition = _bytes(spark.conf.get("spark.sql.files.maxPartitionBytes", "128MB"))
-    open_cost = _bytes(spark.conf.get("spark.sql.files.openCostInBytes", "4MB"))
-    return max(1, min(max_partition, open_cost))
-
-
-def read_cycle_files(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
-    """One row per physical line of each file, blank lines included."""
+def read_cycle_files(spark: SparkSession, paths: Sequence[str] | str, numbered: bool = True) -> DataFrame:
+    """One row per physical line of each file, blank lines included; ``line_no`` is NULL unless ``numbered``."""
     if isinstance(paths, str):
         paths = [paths]
     raw = (
@@ -66,19 +34,18 @@ def read_cycle_files(spark: SparkSession, paths: Sequence[str] | str) -> DataFra
             F.col("value").alias("line"),
         )
     )
+    if not numbered:
+        return raw.select("file_name", F.lit(None).cast("long").alias("line_no"), "line")
     splits = raw.groupBy("_path", "_block").agg(F.min("_row").alias("_first"), F.count("*").alias("_n"))
     before = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).select(
         "_path", "_block", "_first", "_offset"
     )
-    try:
-        step = smallest_split_bytes(spark)
-    except ValueError:
-        step = None  # an unreadable setting: no bound, so no broadcast
-    if step is not None and sum(math.ceil(size / step) + 1 for size in file_sizes(spark, list(paths))) <= BROADCAST_SPLITS:
-        splits = F.broadcast(splits)
+    # Once stored, Spark knows the table's size and sends it to the lines if it is small.
+    stored = new_work_dir(spark, "line-offsets")
+    splits.write.parquet(stored)
     return (
-        raw.join(splits, ["_path", "_block"])
+        raw.join(spark.read.parquet(stored), ["_path", "_block"])
         .select(
             "file_name",
             # A long: a single very large file can hold more than 2^31 lines.

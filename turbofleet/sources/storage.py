@@ -58,23 +58,6 @@ def read_text(spark: SparkSession, path: str) -> str:
     return "" if row is None else row[0]
 
 
-def file_sizes(spark: SparkSession, paths: list[str]) -> list[int]:
-    """Sizes of the files the given paths (files, folders or globs) cover."""
-    sizes = []
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    for path in paths:
-        hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(conf)
-        for status in fs.globStatus(hpath) or []:
-            if status.isFile():
-                sizes.append(int(status.getLen()))
-            else:
-                files = fs.listFiles(status.getPath(), True)
-                while files.hasNext():
-                    sizes.append(int(files.next().getLen()))
-    return sizes
-
-
 def file_source_path(spark: SparkSession, path: str) -> str:
     """A path the streaming file source accepts: folders and globs as they are,
     a single file as a glob that matches only that file."""
