@@ -193,7 +193,7 @@ def test_gold_write_refuses_a_folder_of_other_data(spark, sf0001, scratch):
 
 
 def test_change_log_snapshots_give_the_same_latest_rows(spark, sf0001, scratch):
-    from turbofleet.streaming.changelog import SNAPSHOTS
+    from turbofleet.streaming.changelog import FILES_PER_BATCH, SNAPSHOTS
 
     topic = f"{scratch}/topic"
     _topic_files(spark, sf0001, topic, 5)
@@ -202,6 +202,8 @@ def test_change_log_snapshots_give_the_same_latest_rows(spark, sf0001, scratch):
         start_engine_health_stream(stream, f"{scratch}/health", f"{scratch}/cp", AVAILABLE_NOW, snapshot_every=2)
     ])
     assert sorted(os.listdir(f"{scratch}/health/{SNAPSHOTS}")) == ["upto=1", "upto=3"]
+    for batch in (n for n in os.listdir(f"{scratch}/health") if n.startswith("batch_id=")):
+        assert len([f for f in os.listdir(f"{scratch}/health/{batch}") if f.endswith(".parquet")]) <= FILES_PER_BATCH
     got = read_engine_health(spark, f"{scratch}/health")
     readings = decode_messages(read_messages(spark, sf0001), keep=[]).withColumn("processed_at", F.current_timestamp())
     want = grade(summarize_engines(readings)).select(*STREAM_HEALTH_SCHEMA.fieldNames())

@@ -27,6 +27,8 @@ from turbofleet.sources.storage import list_children, path_exists, read_text, wr
 BATCH_COLUMN = "batch_id"
 SNAPSHOTS = "_snapshots"
 DEFAULT_SNAPSHOT_EVERY = 100
+#: Files that hold one batch or snapshot; the state behind it has far more partitions.
+FILES_PER_BATCH = 4
 
 
 def changelog_writer(
@@ -44,10 +46,10 @@ def changelog_writer(
     root = path.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        finish(batch).write.mode("overwrite").parquet(f"{root}/{BATCH_COLUMN}={batch_id}")
+        finish(batch).repartition(FILES_PER_BATCH).write.mode("overwrite").parquet(f"{root}/{BATCH_COLUMN}={batch_id}")
         if schema is not None and snapshot_every > 0 and (batch_id + 1) % snapshot_every == 0:
             folded = read_latest(batch.sparkSession, root, keys, schema, upto=batch_id)
-            folded.write.mode("overwrite").parquet(f"{root}/{SNAPSHOTS}/upto={batch_id}")
+            folded.repartition(FILES_PER_BATCH).write.mode("overwrite").parquet(f"{root}/{SNAPSHOTS}/upto={batch_id}")
 
     return write
 
