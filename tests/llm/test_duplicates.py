@@ -13,13 +13,13 @@ import xxhash
 from turbofleet.llm import exact_dedup, simhash
 from turbofleet.llm.components import component_roots
 
-SCHEMA = "doc_id long, text string, _row string, _digest int, _n string, fp string"
+SCHEMA = "doc_id long, text string, _row string, _digest int, _n string, fp string, _id int"
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
 def documents(spark, texts):
     """Documents with columns that bear the operators' internal names."""
-    return spark.createDataFrame([(i, t, None, i, "x", t) for i, t in enumerate(texts)], SCHEMA)
+    return spark.createDataFrame([(i, t, None, i, "x", t, 7) for i, t in enumerate(texts)], SCHEMA)
 
 
 @pytest.fixture(scope="module")
@@ -99,3 +99,11 @@ def test_empty_tables(spark):
     none = documents(spark, [])
     for result in (exact_dedup.mark_copies(none), exact_dedup.drop_copies(none), simhash.near_duplicates(none), simhash.drop_near_copies(none)):
         assert result.collect() == []
+
+
+def test_one_near_copy_stays_whatever_the_ids(spark):
+    """Missing and repeated ids: no group is lost, and none keeps two rows."""
+    texts = ["a b c d", "x y z w q", "x y z w q", None, "k l m n o p"]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[2]), (None, texts[3]), (3, texts[0]), (3, texts[0]), (3, texts[4]), (4, texts[4])]
+    left = simhash.drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, left), key=str) == sorted([(3, texts[0]), (None, texts[1]), (None, None), (3, texts[4])], key=str)

@@ -17,7 +17,7 @@ def test_nearest_vectors(spark):
     values = rng.integers(-50, 50, (300, 8)).astype(float)
     values[100:200] = values[100]  # many ties
     rows = [(i, v.tolist(), "x") for i, v in enumerate(values)]
-    rows += [(900, None, "x"), (901, [1.0, None] + [0.0] * 6, "x"), (902, [math.inf] + [0.0] * 7, "x"), (903, [math.nan] * 8, "x"), (904, [], "x"), (950, [1.0, 2.0], "x")]
+    rows += [(900, None, "x"), (901, [1.0, None] + [0.0] * 6, "x"), (902, [math.inf] + [0.0] * 7, "x"), (903, [math.nan] * 8, "x"), (904, [], "x"), (950, [1.0, 2.0], "x"), (None, [99.0] * 8, "x")]
     table = spark.createDataFrame(rows, "id long, v array<double>, vector string")
     found = vector_search.nearest_vectors(table, table.where("id % 50 = 0"), 5, "id", "v").collect()
     assert {r.query_id for r in found} == set(range(0, 300, 50))

@@ -25,7 +25,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turbofleet.llm.components import component_roots
@@ -63,15 +63,20 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(counts * 2 > last).tobytes(), "big")
 
 
-def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle_words: int) -> DataFrame:
-    """(``_id``, ``fp``: the fingerprint as a signed long) per document."""
+def fingerprint_of(text: Column, shingle_words: int) -> Column:
+    """The fingerprint of each text as a signed long."""
 
     @F.arrow_udf("long")
     def of(texts: pa.Array) -> pa.Array:
         values = np.fromiter((fingerprint(t.as_buffer().to_pybytes() if t.is_valid else b"", shingle_words) for t in texts), np.uint64, len(texts))
         return pa.array(values.view(np.int64))
 
-    return docs.select(F.col(id_col).alias("_id"), of(F.col(text_col).cast("binary")).alias("fp"))
+    return of(text.cast("binary"))
+
+
+def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle_words: int) -> DataFrame:
+    """(``_id``, ``fp``) per document."""
+    return docs.select(F.col(id_col).alias("_id"), fingerprint_of(F.col(text_col), shingle_words).alias("fp"))
 
 
 @cache
@@ -136,14 +141,8 @@ def fingerprint_links(distinct: DataFrame) -> DataFrame:
     return groups.select(F.explode("fps").alias("a"), F.array_min("fps").alias("b")).where("a <> b").distinct()
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """One row per document: (id, fp, component_id).
-
-    ``component_id`` is the smallest id among all documents that a chain of
-    links reaches, the document itself included.  Documents without words have
-    the fingerprint 0 and are linked like any other.  An empty table gives an
-    empty result; other columns are ignored.
-    """
+def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, max_distance: int) -> DataFrame:
+    """(``_id``, ``fp``, ``component_id``, ``_group``: the group's smallest fingerprint) per document."""
     if max_distance != 2:
         raise ValueError("the keys are laid out for fingerprints that differ in two bits or fewer")
     prints = kept(fingerprints(docs, id_col, text_col, shingle_words))
@@ -151,17 +150,43 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     roots = component_roots(fingerprint_links(first.select("fp")))
     linked = kept(first.join(roots, F.col("fp") == F.col("node")).select("fp", "root", "first_id", "_n"))
     lowest = linked.groupBy("root").agg(F.min("first_id").alias("component_id"), F.count("*").alias("_n"))
-    of_linked = join_uneven(linked.drop("_n"), lowest, "root", linked.count()).select("fp", "component_id")
+    of_linked = join_uneven(linked.drop("_n"), lowest, "root", linked.count()).select("fp", "root", "component_id")
     # A fingerprint that is linked to no other forms a group of its own.
-    labels = kept(first.join(of_linked, "fp", "left").select("fp", F.coalesce("component_id", "first_id").alias("component_id"), "_n"))
-    return join_uneven(prints, labels, "fp", prints.count()).select(F.col("_id").alias(id_col), "fp", "component_id")
+    own = F.when(F.col("root").isNull(), F.col("first_id")).otherwise(F.col("component_id"))
+    labels = kept(first.join(of_linked, "fp", "left").select("fp", own.alias("component_id"), F.coalesce("root", "fp").alias("_group"), "_n"))
+    return join_uneven(prints, labels, "fp", prints.count())
+
+
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
+    """One row per document: (id, fp, component_id).
+
+    ``component_id`` is the smallest id among all documents that a chain of
+    links reaches, the document itself included; it is null where none of them
+    has an id.  Documents without words have the fingerprint 0 and are linked
+    like any other.  An empty table gives an empty result; other columns are
+    ignored.
+    """
+    found = _grouped(docs, id_col, text_col, shingle_words, max_distance)
+    return found.select(F.col("_id").alias(id_col), "fp", "component_id")
 
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """``docs`` with one document of each group of near copies: the one with the smallest id.
 
-    Of repeated rows of that id all stay.
+    Documents without an id stay only where their group has no other.  Where
+    several rows of a group bear its smallest id, or none has an id, the one
+    with the smallest fingerprint stays, and of those the last by its columns.
     """
-    labels = near_duplicates(docs, id_col, text_col, shingle_words, max_distance)
-    stay = labels.where(F.col(id_col) == F.col("component_id")).select(F.col(id_col).alias("_id")).distinct()
-    return docs.join(stay, docs[id_col] == stay["_id"], "left_semi")
+    found = kept(_grouped(docs, id_col, text_col, shingle_words, max_distance))
+    stay = found.where("_id <=> component_id").groupBy("_group").agg(F.min("_id").alias("_id"), F.min("fp").alias("fp"))
+    # An id names a row unless it is missing or repeated; such rows are told apart by their fingerprints.
+    unclear = kept(found.groupBy("_id").count().where("_id is null or count > 1").select("_id"))
+    named = stay if unclear.isEmpty() else stay.join(unclear, "_id", "left_anti").where("_id is not null")
+    out = docs.join(named, docs[id_col] == named["_id"], "left_semi")
+    if unclear.isEmpty():
+        return out
+    rows = docs.select(F.struct("*").alias("_row"), F.col(id_col).alias("_of"))
+    rows = rows.join(unclear, F.col("_of").eqNullSafe(F.col("_id")), "left_semi")
+    rows = rows.select("_row", "_of", fingerprint_of(F.col(f"_row.{text_col}"), shingle_words).alias("_print"))
+    matched = rows.join(stay, F.col("_of").eqNullSafe(F.col("_id")) & (F.col("_print") == F.col("fp")), "left_semi")
+    return out.unionByName(matched.groupBy("_of", "_print").agg(F.max("_row").alias("_row")).select("_row.*"))

@@ -64,13 +64,13 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int, id_col: str,
 
     ``queries`` and ``vectors`` share their columns; a query is not compared
     with vectors of its own id.  Returns (query_id, rank from 1, id, score:
-    double), ties to the smaller id.  Vectors that are null, empty or hold
-    null or non-finite components take no part, and vectors of different
-    lengths are not compared.  Scores of whole numbers are exact up to 2^53.
+    double), ties to the smaller id.  Rows without an id and vectors that are
+    null, empty or hold null or non-finite components take no part, and
+    vectors of different lengths are not compared.  Scores of whole numbers are exact up to 2^53.
     Repeated queries count once.
     """
     vector = F.col(vector_col).cast("array<double>")
-    usable = vector.isNotNull() & (F.size(vector) > 0) & F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
+    usable = F.col(id_col).isNotNull() & vector.isNotNull() & (F.size(vector) > 0) & F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
     shape = [F.col(id_col).alias("id"), vector.alias("vector")]
     asked = kept(queries.where(usable).select(*shape).dropDuplicates(["id"]))
     stored = kept(vectors.where(usable).select(*shape))
