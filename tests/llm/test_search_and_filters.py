@@ -50,6 +50,17 @@ def test_url_rules_and_mining(spark):
     assert url_filter.judge_urls(pages.where("page_id < 0"), rules).collect() == []
 
 
+def test_a_long_url_that_is_often_repeated_is_mined(spark):
+    deep = "http://a.net/fr/" + "/".join(f"part{i}" for i in range(40))
+    urls = [deep] * 50 + ["http://b.com/blog"] * 50 + ["http://c.org/part7", "http://c.org/blog"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    rules = [url_filter.Rule("allow", "com", "/"), url_filter.Rule("block", "net", "/fr/")]
+    found = url_filter.judge_urls(pages, rules)
+    assert {r.page_id for r in found.where("verdict = 'block'").collect()} == {*range(50), 100}
+    labelled = spark.createDataFrame([(["/a", "/b", "/c"], "block"), (["/a", "/b"], "allow"), (["/d"], "allow")], "tokens array<string>, verdict string")
+    assert url_filter.joined_tokens(labelled, 1) == {"/a": {"/a", "/b"}, "/c": {"/c"}, "/d": {"/d"}}
+
+
 def test_languages(spark):
     # Made-up languages: words from different syllables.
     rng = random.Random(4)

@@ -8,7 +8,7 @@ lead to blocking; they judge the URLs that no rule fits.
 from __future__ import annotations
 
 import string
-from collections import defaultdict
+from collections import Counter, defaultdict
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -52,41 +52,60 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.filter(F.array_distinct(F.concat(labels, segments)), lambda x: F.length(x) > 1)
 
 
-def mine_blocking_tokens(labelled: DataFrame, min_support: float, min_confidence: float) -> list[frozenset[str]]:
+def joined_tokens(labelled: DataFrame, min_rows: float) -> dict[str, frozenset[str]]:
+    """The sets of tokens that always occur together, in ``min_rows`` rows or more, each under its first token.
+
+    One token of a set is enough for mining.  With every further one there
+    would be twice as many combinations; a long URL that is often repeated
+    would have millions.  Two tokens are in the same rows if the hashes of these add up
+    to the same sums; the sums' parts are short enough never to overflow.
+    """
+    row = F.xxhash64("tokens")
+    parts = [F.shiftrightunsigned(row, at).bitwiseAND(0xFFFFF).alias(f"part{at}") for at in (0, 20, 40)]
+    held = labelled.select(F.explode("tokens").alias("token"), *parts).groupBy("token")
+    sums = held.agg(F.count("*").alias("n"), *(F.sum(f"part{at}").alias(f"part{at}") for at in (0, 20, 40))).where(F.col("n") >= min_rows)
+    sets = sums.groupBy("n", "part0", "part20", "part40").agg(F.collect_list("token").alias("tokens")).collect()
+    return {min(s.tokens): frozenset(s.tokens) for s in sets}
+
+
+def mine_blocking_tokens(labelled: DataFrame, min_support: float, min_confidence: float) -> list[list[frozenset[str]]]:
     """Token combinations of ``labelled`` (tokens, verdict) that lead to blocking.
 
+    Each place of a combination lists tokens of which any will do, as they
+    always occur together in ``labelled``.
+
     A combination needs ``min_support`` of all rows, together with the block
     label, and must be right in ``min_confidence`` of the rows that hold it.
     One that contains another is left out as it says no more.  The support
     bounds how many there are: they don't grow with the table.
     """
-    baskets = labelled.select(F.when(F.col("verdict") == BLOCK, F.concat("tokens", F.array(F.lit(BLOCK)))).otherwise(F.col("tokens")).alias("items"))
+    joined = joined_tokens(labelled, min_support * labelled.count())
+    tokens = F.filter("tokens", lambda x: x.isin(list(joined)))
+    baskets = labelled.select(F.when(F.col("verdict") == BLOCK, F.concat(tokens, F.array(F.lit(BLOCK)))).otherwise(tokens).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
     rows = model.associationRules.where(F.col("consequent") == F.array(F.lit(BLOCK))).select("antecedent").collect()
     found: list[frozenset[str]] = []
     for tokens in sorted((frozenset(r.antecedent) for r in rows), key=len):
         if not any(smaller <= tokens for smaller in found):
             found.append(tokens)
-    return found
+    return [[joined[t] for t in tokens] for tokens in found]
 
 
-def holds_any(tokens: Column, combinations: list[frozenset[str]]) -> Column:
-    """Whether a row's tokens include one of the combinations, found by an inverted index over these."""
-    index: dict[str, list[int]] = defaultdict(list)
-    for i, combination in enumerate(combinations):
-        for token in combination:
-            index[token].append(i)
+def holds_any(tokens: Column, combinations: list[list[frozenset[str]]]) -> Column:
+    """Whether a row's tokens fill all places of one of the combinations, found by an inverted index over these."""
+    index: dict[str, list[tuple[int, int]]] = defaultdict(list)
+    for i, places in enumerate(combinations):
+        for j, alternatives in enumerate(places):
+            for token in alternatives:
+                index[token].append((i, j))
     sizes = [len(c) for c in combinations]
 
     @F.arrow_udf("boolean")
     def match(column: pa.Array) -> pa.Array:
         out = []
         for row in column.to_pylist():
-            missing = dict.fromkeys((i for t in row or () for i in index.get(t, ())), 0)
-            for token in row or ():
-                for i in index.get(token, ()):
-                    missing[i] += 1
-            out.append(any(n == sizes[i] for i, n in missing.items()))
+            filled = Counter(i for i, _ in {place for t in row or () for place in index.get(t, ())})
+            out.append(any(n == sizes[i] for i, n in filled.items()))
         return pa.array(out, pa.bool_())
 
     return match(tokens)
