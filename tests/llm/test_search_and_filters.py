@@ -80,11 +80,14 @@ def test_languages(spark):
     assert language_id.keep_identified(table.where("doc_id < 0")).collect() == []
 
 
-def test_model_sums_to_one_and_matches_plain_counting(spark, scratch):
+@pytest.mark.parametrize("shard_words", [2_000_000, 300])
+def test_model_sums_to_one_and_matches_plain_counting(spark, scratch, monkeypatch, shard_words):
+    monkeypatch.setattr(ngram_lm, "SHARD_WORDS", shard_words)
     rng = random.Random(6)
     texts = [" ".join(rng.choices("a b c d e f g h".split(), weights=range(1, 9), k=rng.randint(0, 30))) for _ in range(200)] + [None, "once"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    model = ngram_lm.train(docs, f"{scratch}/model")
+    model = ngram_lm.train(docs, f"{scratch}/model-{shard_words}")
+    assert (len(model.crowded) > 0) == (shard_words == 300), "the smaller shards leave some words too frequent for one"
     lines = [["<s>", *(t or "").split(), "</s>"] for t in texts]
     tokens = Counter(w for line in lines for w in line[1:])
     assert (model.tokens, model.distinct) == (sum(tokens.values()), len(tokens))
@@ -111,7 +114,7 @@ def test_model_sums_to_one_and_matches_plain_counting(spark, scratch):
 
 def test_model_of_nothing(spark, scratch):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
-    model = ngram_lm.train(docs.where("doc_id < 0"), f"{scratch}/model")
+    model = ngram_lm.train(docs.where("doc_id < 0"), f"{scratch}/empty-model")
     (row,) = ngram_lm.score(docs, model).collect()
     assert (model.tokens, row.n_tokens, row.n_known) == (0, 3, 0) and math.isfinite(row.score)
 

@@ -1,8 +1,10 @@
 """An interpolated modified Kneser-Ney bigram model, counted and applied by Spark.
 
 Counting: tasks count the word pairs of their documents and deal them to
-shards by the first word, where the counts are added up.  A second, smaller
-exchange tells for each word in how many different pairs it comes second.
+shards by the first word, where the counts are added up.  Pairs of a word that
+would fill a shard by itself are spread over all shards.  A second, smaller
+exchange brings together what the shards know of each word: its pairs as the
+first word, and in how many different pairs it comes second.
 
 Storage: a shard is one file of arrays sorted by 64-bit hash, written by Spark
 to shared storage.  Workers map the files into memory, so the model takes no
@@ -29,14 +31,15 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turbofleet.llm.words import word_count
+from turbofleet.llm.spread import kept
 from turbofleet.sources.storage import list_children
 
 #: Stand for the start and the end of a text; no word has white space.
 START, END = (np.uint64(xxhash.xxh64_intdigest(x)) for x in (b"\n", b"\r"))
 #: Words of the corpus for each shard, and words that a task counts or scores at a time.
 SHARD_WORDS, BATCH_WORDS = 2_000_000, 1_000_000
-MOST_SHARD_BITS = 12
+#: A worker maps two files for each shard, and Linux allows a process 65,530 maps.
+MOST_SHARD_BITS = 14
 #: Used where a corpus is too small to estimate them: for counts of 1, 2, and 3 or more.
 DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
 
@@ -46,6 +49,7 @@ class Model(NamedTuple):
 
     root: str
     shard_bits: int
+    crowded: np.ndarray
     tokens: int
     distinct: int
     pair_discounts: tuple[float, ...]
@@ -73,6 +77,11 @@ def _shard_of(hashes: np.ndarray, bits: int) -> np.ndarray:
     return (hashes >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(hashes), np.int64)
 
 
+def _pair_shard(first: np.ndarray, second: np.ndarray, bits: int, crowded: np.ndarray) -> np.ndarray:
+    """The shard of the first word, or of the whole pair where that word is crowded."""
+    return _shard_of(np.where(np.isin(first, crowded), pair_hash(first, second), first), bits)
+
+
 def _texts(batches, column: int):
     """Groups of hashed texts with about BATCH_WORDS words, each with the rows they come from."""
     group, rows, size = [], [], 0
@@ -102,15 +111,25 @@ def _unpacked(data, kinds: tuple[str, ...]) -> list[np.ndarray]:
     return out
 
 
-#: In a message between tasks: first words, pairs of each, second words, counts.
+#: In a message with pairs: first words, pairs of each, second words, counts.
 COUNTED = ("<u8", "<u4", "<u8", "<u4")
-#: In a shard of pairs: pair hashes, counts; first words, their count, and how many of their pairs occur once, twice, more often; second words, different words before them; pairs that occur 1, 2, 3, 4 times.
-PAIRS = ("<u8", "<u4", "<u8", "<i8", "<u4", "<u4", "<u4", "<u8", "<u4", "<i8")
+#: In a shard of pairs: pair hashes, counts; pairs that occur 1, 2, 3, 4 times; and then as in a message with words.
+PAIRS = ("<u8", "<u4", "<i8", "<u8", "<i8", "<u4", "<u4", "<u4", "<u8", "<u4")
+#: In a message with words: first words, their count, and how many of their pairs occur once, twice, more often; second words, different words before them.
+TOLD = PAIRS[3:]
 #: In a shard of words: hashes, counts, pairs as first word by count 1, 2, more, different words before them.
 WORDS = ("<u8", "<i8", "<u4", "<u4", "<u4", "<i8")
 
 
-def _count_pairs(bits: int):
+def _frequent_words(batches):
+    """The words that make up much of a task's texts, and under null the number of tokens."""
+    for group, _ in _texts(batches, 0):
+        words, counts = np.unique(np.concatenate(group), return_counts=True)
+        many = counts > counts.sum() >> MOST_SHARD_BITS
+        yield pa.record_batch([pa.array([None, *words[many].view(np.int64).tolist()], pa.int64()), pa.array([counts.sum() - len(group), *counts[many]], pa.int64())], ["word", "n"])
+
+
+def _count_pairs(bits: int, crowded: np.ndarray):
     def run(batches):
         for group, _ in _texts(batches, 0):
             line = np.concatenate(group)
@@ -119,8 +138,10 @@ def _count_pairs(bits: int):
             pairs = np.delete(places[:-1] * len(words) + places[1:], ends[:-1])
             pairs, counts = np.unique(pairs, return_counts=True)
             first, second = words[pairs // len(words)], words[pairs % len(words)]
-            shards = _shard_of(first, bits)
-            own, begins = np.unique(shards, return_index=True)
+            shards = _pair_shard(first, second, bits, crowded)
+            order = np.argsort(shards, kind="stable")
+            first, second, counts = first[order], second[order], counts[order]
+            own, begins = np.unique(shards[order], return_index=True)
             blobs = []
             for a, b in zip(begins, [*begins[1:], len(pairs)], strict=True):
                 heads, sizes = np.unique(first[a:b], return_counts=True)
@@ -150,7 +171,7 @@ def _merge_pairs(table: pa.Table) -> pa.Table:
     once, twice, more = (np.bincount(places[hit], minlength=len(heads)).astype("<u4") for hit in (counts == 1, counts == 2, counts > 2))
     tails, befores = np.unique(second, return_counts=True)
     of_counts = np.array([(counts == n).sum() for n in (1, 2, 3, 4)], "<i8")
-    data = _packed(pairs, np.minimum(counts, 0xFFFFFFFF).astype("<u4"), heads, totals, once, twice, more, tails, befores.astype("<u4"), of_counts)
+    data = _packed(pairs, np.minimum(counts, 0xFFFFFFFF).astype("<u4"), of_counts, heads, totals, once, twice, more, tails, befores.astype("<u4"))
     return pa.table([table.column("shard")[:1], pa.array([data], pa.binary())], names=["shard", "data"])
 
 
@@ -195,59 +216,53 @@ def train(docs: DataFrame, path: str, text_col: str = "text") -> Model:
     """
     spark = docs.sparkSession
     texts = docs.select(F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
-    size = docs.agg(F.sum(word_count(F.col(text_col)) + 1)).first()[0] or 0
+    frequent = kept(texts.mapInArrow(_frequent_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
+    size = sum(r.n for r in frequent.where("word is null").collect())
     bits = min(MOST_SHARD_BITS, max(0, math.ceil(math.log2(max(size, 1) / SHARD_WORDS))))
+    # Those that hold more than an average shard: there are no more of them than shards.
+    crowded = np.array([r.word for r in frequent.where(F.col("word").isNotNull() & (F.col("n") > size >> bits)).collect()], np.int64).view(np.uint64)
     root = path.rstrip("/")
-    counted = texts.mapInArrow(_count_pairs(bits), "shard long, data binary")
+    counted = texts.mapInArrow(_count_pairs(bits, crowded), "shard long, data binary")
     _write(counted.groupBy("shard").applyInArrow(_merge_pairs, "shard long, data binary"), f"{root}/pairs")
     pairs = _reachable(spark, f"{root}/pairs")
     shards = [int(n.removeprefix("shard=")) for n in list_children(spark, f"{root}/pairs") if n.startswith("shard=")]
     listed = spark.createDataFrame([(s,) for s in shards], "shard long").repartition(max(1, len(shards)))
 
-    def befores(batches):
-        """Each shard's second words, dealt by their own hash; first words already lie in their own shard."""
+    def told(batches):
+        """What each shard of pairs knows of its words, dealt by the words' own hashes."""
         for batch in batches:
             for shard in batch.column(0).to_pylist():
-                *_, tails, counts, _ = _mapped(pairs, shard, PAIRS)
-                own, begins = np.unique(_shard_of(tails, bits), return_index=True)
-                blobs = [_packed(tails[a:b], counts[a:b]) for a, b in zip(begins, [*begins[1:], len(tails)], strict=True)]
-                yield pa.record_batch([pa.array(own), pa.array(blobs, pa.binary())], ["shard", "data"])
-                yield pa.record_batch([pa.array([shard]), pa.array([_packed(tails[:0], counts[:0])], pa.binary())], ["shard", "data"])
+                known = _mapped(pairs, shard, PAIRS)[3:]
+                heads, tails = (np.searchsorted(_shard_of(known[k], bits), np.arange((1 << bits) + 1)) for k in (0, 5))
+                for to in np.flatnonzero(np.diff(heads) + np.diff(tails)).tolist():
+                    parts = [x[heads[to] : heads[to + 1]] for x in known[:5]] + [x[tails[to] : tails[to + 1]] for x in known[5:]]
+                    yield pa.record_batch([pa.array([to]), pa.array([_packed(*parts)], pa.binary())], ["shard", "data"])
 
     def words(table: pa.Table) -> pa.Table:
-        parts = [_unpacked(x.as_buffer(), ("<u8", "<u4")) for x in table.column("data")]
-        shard = table.column("shard")[0].as_py()
-        own = _mapped(pairs, shard, PAIRS)
-        heads, *stats = own[2:7] if own else [np.zeros(0, k) for k in PAIRS[2:7]]
-        every = np.concatenate([heads, *(p[0] for p in parts)])
-        distinct, _, before = _add_up(every, np.concatenate([np.zeros(len(heads), "<u4"), *(p[1] for p in parts)]))
-        at = np.searchsorted(distinct, heads)
-        columns = []
-        for kind, values in zip(WORDS[1:5], stats, strict=True):
-            columns.append(np.zeros(len(distinct), kind))
-            columns[-1][at] = values
-        return pa.table([table.column("shard")[:1], pa.array([_packed(distinct, *columns, before)], pa.binary())], names=["shard", "data"])
-
-    _write(listed.mapInArrow(befores, "shard long, data binary").groupBy("shard").applyInArrow(words, "shard long, data binary"), f"{root}/words")
+        heads, *stats, tails, before = map(np.concatenate, zip(*(_unpacked(x.as_buffer(), TOLD) for x in table.column("data")), strict=True))
+        distinct, places = np.unique(np.concatenate([heads, tails]), return_inverse=True)
+        added = lambda at, values, kind: np.bincount(at, values, len(distinct)).astype(kind)
+        columns = [added(places[: len(heads)], v, k) for v, k in zip(stats, WORDS[1:5], strict=True)]
+        data = _packed(distinct, *columns, added(places[len(heads) :], before, WORDS[5]))
+        return pa.table([table.column("shard")[:1], pa.array([data], pa.binary())], names=["shard", "data"])
+
+    _write(listed.mapInArrow(told, "shard long, data binary").groupBy("shard").applyInArrow(words, "shard long, data binary"), f"{root}/words")
     folder = _reachable(spark, f"{root}/words")
 
     def summary(batches):
         for batch in batches:
             for shard in batch.column(0).to_pylist():
-                found = _mapped(folder, shard, WORDS)
-                if found:
-                    before = found[5]
-                    of_words = [int((before == n).sum()) for n in (1, 2, 3, 4)] + [int((before > 2).sum()), int(before.sum()), int((before > 0).sum())]
-                    own = _mapped(pairs, shard, PAIRS)
-                    of_pairs = own[9].tolist() if own else [0] * 4
-                    yield pa.record_batch([pa.array([x]) for x in of_words + of_pairs], names)
+                found, own = _mapped(folder, shard, WORDS), _mapped(pairs, shard, PAIRS)
+                before = found[5] if found else np.zeros(0, np.int64)
+                of_words = [int((before == n).sum()) for n in (1, 2, 3, 4)] + [int((before > 2).sum()), int(before.sum()), int((before > 0).sum())]
+                yield pa.record_batch([pa.array([x]) for x in of_words + (own[2].tolist() if own else [0] * 4)], names)
 
     names = ["w1", "w2", "w3", "w4", "w3_up", "pair_types", "distinct", "p1", "p2", "p3", "p4"]
     every = spark.range(1 << bits).select(F.col("id").alias("shard"))
     of = every.mapInArrow(summary, ", ".join(f"{n} long" for n in names)).agg(*(F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in names)).first()
     for_words = discounts(of.w1, of.w2, of.w3, of.w4)
     held_back = for_words[0] * of.w1 + for_words[1] * of.w2 + for_words[2] * of.w3_up
-    return Model(root, bits, size, of.distinct, discounts(of.p1, of.p2, of.p3, of.p4), for_words, of.pair_types, held_back / of.pair_types if of.pair_types else 1.0)
+    return Model(root, bits, crowded, size, of.distinct, discounts(of.p1, of.p2, of.p3, of.p4), for_words, of.pair_types, held_back / of.pair_types if of.pair_types else 1.0)
 
 
 def _look_up(folder: str, bits: int, kinds: tuple[str, ...], shards: np.ndarray, keys: np.ndarray, wanted: tuple[int, ...]) -> list[np.ndarray]:
@@ -294,7 +309,7 @@ def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str =
             backoff = np.where(count > 0, (d[0] * once + d[1] * twice + d[2] * more) / np.maximum(count, 1), 1.0)
             second = np.delete(np.arange(len(line)), np.cumsum([0, *lengths[:-1]]))  # all but the starts
             v, w = places[second - 1], places[second]
-            shards, keys = _shard_of(seen[v], model.shard_bits), pair_hash(seen[v], seen[w])
+            shards, keys = _pair_shard(seen[v], seen[w], model.shard_bits, model.crowded), pair_hash(seen[v], seen[w])
             order = np.argsort(keys, kind="stable")
             order = order[np.argsort(shards[order], kind="stable")]
             (both,) = _look_up(pairs, model.shard_bits, PAIRS, shards[order], keys[order], (1,))
