@@ -225,3 +225,9 @@ def test_anomaly_labels_match_python_rule(spark, request, folder):
         decoded = python_decode(r.value)
         temperature, pressure, _, fuel = decoded[5:]
         assert got[(r.topic, r.partition, r.offset)] == _python_label(temperature, pressure, fuel)
+
+
+def test_quarantine_parses_no_more_than_decoding(spark):
+    messages = spark.createDataFrame([(bytearray(b"{}"),)], "value binary")
+    parses = [df._jdf.queryExecution().optimizedPlan().toString().count("from_json") for df in (quarantine_messages(messages), decode_messages(messages))]
+    assert 0 < parses[0] <= parses[1]

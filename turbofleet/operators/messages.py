@@ -77,8 +77,9 @@ def quarantine_messages(messages: DataFrame) -> DataFrame:
     """
     keep = _present(messages, KEY_COLUMNS)
     parsed = _parsed(messages, [], keep)
-    flagged = parsed.withColumn("reason", quarantine_reason(F.col(_PARSED), F.col(_READABLE)))
-    return flagged.where(F.col("reason").isNotNull()).select(*keep, "reason", F.col(_TEXT).alias("payload"))
+    # A filter can't move below the explode, where Spark would repeat the whole parse for it.
+    reason = F.explode_outer(F.array(quarantine_reason(F.col(_PARSED), F.col(_READABLE)))).alias("reason")
+    return parsed.select(*keep, reason, F.col(_TEXT).alias("payload")).where(F.col("reason").isNotNull())
 
 
 def encode_messages(fleet: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ snapshots never mix with the batch folders.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,6 +67,17 @@ def _newest_snapshot(spark: SparkSession, root: str, upto: int | None) -> int |
     return best
 
 
+def _batches_after(spark: SparkSession, root: str, start: int | None, upto: int | None) -> list[int]:
+    """Batches of the log that follow a snapshot.
+
+    A stream numbers its batches without gaps, so they are looked up in turn;
+    a listing of the log would grow for as long as the stream runs.
+    """
+    first = 0 if start is None else start + 1
+    ids = takewhile(lambda n: path_exists(spark, f"{root}/{BATCH_COLUMN}={n}"), count(first))
+    return list(ids if upto is None else takewhile(lambda n: n <= upto, ids))
+
+
 def read_latest(
     spark: SparkSession, path: str, keys: Sequence[str], schema: T.StructType, upto: int | None = None
 ) -> DataFrame:
@@ -78,13 +90,7 @@ def read_latest(
     columns = schema.fieldNames()
     log_schema = T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])
     start = _newest_snapshot(spark, root, upto)
-    # Only the batch folders after the snapshot are listed to the reader.
-    ids = sorted(
-        int(n.split("=", 1)[1])
-        for n in list_children(spark, root)
-        if n.startswith(f"{BATCH_COLUMN}=") and n.split("=", 1)[1].isdigit()
-    )
-    ids = [i for i in ids if (start is None or i > start) and (upto is None or i <= upto)]
+    ids = _batches_after(spark, root, start, upto)
     parts = []
     if start is not None:
         base = spark.read.schema(schema).parquet(f"{root}/{SNAPSHOTS}/upto={start}")
