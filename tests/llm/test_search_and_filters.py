@@ -80,6 +80,17 @@ def test_languages(spark):
     assert language_id.keep_identified(table.where("doc_id < 0")).collect() == []
 
 
+def test_a_very_long_text_keeps_its_language(spark):
+    # Made-up languages: words from different syllables.
+    rng = random.Random(5)
+    words = {lang: ["".join(rng.choices(parts, k=3)) for _ in range(500)] for lang, parts in {"aa": ["ka", "to", "mi", "re", "lu"], "bb": ["sch", "ung", "erl", "ost", "ach"]}.items()}
+    docs = [(i, " ".join(rng.choices(words[lang], k=300)), lang) for i, lang in enumerate(["aa", "bb"] * 50)]
+    long = " ".join(rng.choices(words["aa"], k=1_900_000))
+    assert len(long) > 12_000_000
+    table = spark.createDataFrame([*docs, (1000, long, None)], "doc_id long, text string, lang string")
+    assert 1000 in {r.doc_id for r in language_id.keep_identified(table).select("doc_id").collect()}
+
+
 @pytest.mark.parametrize("shard_words", [2_000_000, 300])
 def test_model_sums_to_one_and_matches_plain_counting(spark, scratch, monkeypatch, shard_words):
     monkeypatch.setattr(ngram_lm, "SHARD_WORDS", shard_words)

@@ -21,6 +21,8 @@ UNKNOWN = "und"
 LEVEL = 3
 #: Texts shorter than this many bytes are encoded in several rotations, as whole bytes are too coarse for them.
 SHORT_TEXT, ROTATIONS = 400, 8
+#: Longer texts are encoded in blocks of this many bytes, each with the dictionary anew: a dictionary only helps with what follows it closely.
+BLOCK = 128 * 1024
 #: A sampled document gives its dictionary this many characters at most, so that none fills it alone.
 EXCERPT = 1000
 
@@ -60,8 +62,10 @@ def _encoder(dictionary: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(level=LEVEL, dict_data=content, write_content_size=False, write_checksum=False, write_dict_id=False)
 
 
-def _rotations(text: bytes) -> list[bytes]:
-    """A short text begun at each of its first words in turn; a longer one as it is."""
+def _parts(text: bytes) -> list[bytes]:
+    """What is encoded of a text: a short one begun at each of its first words in turn, a longer one in blocks."""
+    if len(text) > BLOCK:
+        return [text[at : at + BLOCK] for at in range(0, len(text), BLOCK)]
     out, at = [text], 0
     while len(text) < SHORT_TEXT and len(out) < ROTATIONS:
         at = text.find(b" ", at) + 1
@@ -75,7 +79,8 @@ def identify(text: Column, dictionaries: dict[str, bytes]) -> Column:
     """struct(lang, margin) of each text.
 
     ``margin`` is the share of bytes that the best dictionary saves over the
-    second best, from 0 to 1 (1 with one language only).  Ties go to the
+    second best, from 0 to 1 (1 with one language only), and doesn't shrink as
+    texts grow.  Ties go to the
     language that comes first in ``dictionaries``.  A text that is null or has
     no letter, and any text when nothing was learned, is ``und`` with 0.
     """
@@ -91,8 +96,8 @@ def identify(text: Column, dictionaries: dict[str, bytes]) -> Column:
                 langs.append(UNKNOWN)
                 margins.append(0.0)
                 continue
-            views = _rotations(letters)
-            sizes = [sum(len(e.compress(v)) for v in views) for e in encoders]
+            parts = _parts(letters)
+            sizes = [sum(len(e.compress(p)) for p in parts) for e in encoders]
             best = int(np.argmin(sizes))
             others = [s for i, s in enumerate(sizes) if i != best]
             langs.append(names[best])
