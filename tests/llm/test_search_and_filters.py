@@ -80,6 +80,15 @@ def test_languages(spark):
     assert language_id.keep_identified(table.where("doc_id < 0")).collect() == []
 
 
+def test_few_documents_fill_a_dictionary(spark):
+    # Made-up texts: 5 short ones and 15 of 50 KB.
+    docs = [(i, " ".join(random.Random(i).choices(["ka", "to", "mi"], k=100 if i < 5 else 17_000)), "aa") for i in range(20)]
+    table = spark.createDataFrame([*docs, (20, "one text", "bb"), (21, "12", "cc")], "doc_id long, text string, lang string")
+    learned = language_id.learn_dictionaries(table)
+    assert len(learned["aa"]) == 256 * 1024 and learned["bb"] == b"one text" and "cc" not in learned
+    assert all(text[:200].encode() in learned["aa"] for _, text, _ in docs[:5])
+
+
 def test_a_very_long_text_keeps_its_language(spark):
     # Made-up languages: words from different syllables.
     rng = random.Random(5)

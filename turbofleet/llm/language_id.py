@@ -23,8 +23,6 @@ LEVEL = 3
 SHORT_TEXT, ROTATIONS = 400, 8
 #: Longer texts are encoded in blocks of this many bytes, each with the dictionary anew: a dictionary only helps with what follows it closely.
 BLOCK = 128 * 1024
-#: A sampled document gives its dictionary this many characters at most, so that none fills it alone.
-EXCERPT = 1000
 
 
 def letters_only(text: Column) -> Column:
@@ -32,24 +30,46 @@ def letters_only(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}]+", " "))
 
 
-def learn_dictionaries(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", dictionary_bytes: int = 256 * 1024) -> dict[str, bytes]:
+def _filling_excerpt(lengths: list[int], wanted: int) -> int:
+    """The shortest excerpt with which texts of these lengths give ``wanted`` characters together, if they have them."""
+    for i, length in enumerate(sorted(lengths)):
+        share = -(-wanted // (len(lengths) - i))
+        if length >= share:
+            return share
+        wanted -= length
+    return max(lengths, default=0)
+
+
+def learn_dictionaries(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", dictionary_bytes: int = 256 * 1024, excerpt: int = 1000) -> dict[str, bytes]:
     """A dictionary for each value of ``lang_col``, most frequent language first.
 
     Learning takes a sample of rows, spread by the hash of their ids, that is
     large enough to fill ``dictionary_bytes`` for each language, however many
-    rows there are.  Rows without a language or without letters teach nothing.
+    rows there are.  Each gives ``excerpt`` characters from a place in its text
+    that its id draws, so that no document fills a dictionary alone.  Where
+    that leaves a language's dictionary unfilled, its excerpts are as much
+    longer as it takes, up to whole texts.  Rows without a language or without
+    letters teach nothing.
     """
     labelled = docs.where(F.col(lang_col).isNotNull())
     counts = {r[0]: r[1] for r in labelled.groupBy(lang_col).count().collect()}
     if not counts:
         return {}
-    wanted = 4 * dictionary_bytes // EXCERPT
+    wanted = max(4 * dictionary_bytes // excerpt, 100)
     rate = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, wanted / n))))
-    draw = F.shiftrightunsigned(F.xxhash64(id_col), 11) / F.lit(float(1 << 53))
-    text = F.substring(letters_only(F.col(text_col)), 1, EXCERPT).alias("text")
-    sample = labelled.where(draw < F.element_at(rate, F.col(lang_col))).select(F.col(lang_col).alias("lang"), draw.alias("draw"), text)
+    draw, place = (F.shiftrightunsigned(F.xxhash64(id_col, *more), 11) / F.lit(float(1 << 53)) for more in ((), (F.lit(1),)))
+    drawn = labelled.where(draw < F.element_at(rate, F.col(lang_col)))
+    sample = drawn.select(F.col(lang_col).alias("lang"), draw.alias("draw"), place.alias("place"), letters_only(F.col(text_col)).alias("text")).where("text <> ''")
+    lengths: dict[str, list[int]] = {}
+    for lang, length in sample.select("lang", F.length("text")).collect():
+        lengths.setdefault(lang, []).append(length)
+    if not lengths:
+        return {}
+    longest = F.create_map(*(F.lit(x) for lang, own in lengths.items() for x in (lang, max(excerpt, _filling_excerpt(own, dictionary_bytes)))))
+    cut = F.element_at(longest, F.col("lang"))
+    start = F.floor(F.col("place") * (F.greatest(F.length("text") - cut, F.lit(0)) + 1)).cast("int") + 1
     texts: dict[str, list[str]] = {lang: [] for lang in sorted(counts, key=lambda x: (-counts[x], x))}
-    for row in sorted(sample.where("text <> ''").distinct().collect(), key=lambda r: (r.draw, r.text)):
+    for row in sorted(sample.select("lang", "draw", F.substr("text", start, cut).alias("text")).distinct().collect(), key=lambda r: (r.draw, r.text)):
         texts[row.lang].append(row.text)
     return {lang: " ".join(rows).encode()[:dictionary_bytes] for lang, rows in texts.items() if rows}
 
