@@ -87,3 +87,9 @@ def test_chat_windows(spark, tokenizer_path):
             assert all(next(chat_format.read_turns(w.text)) == ("system", "rules <|im_end|>") for w in own)
             assert all(len(list(chat_format.read_turns(w.text[: w.new_from]))) > 1 for w in own[1:])
     assert chat_format.format_chats(given.where("conv_id > 9"), tokenizer_path).collect() == []
+
+
+def test_chat_texts_are_tokenized_before_they_are_brought_together(spark, tokenizer_path):
+    turns = spark.createDataFrame([(1, 0, "user", "text")], "conv_id long, turn int, role string, text string")
+    plan = chat_format.format_chats(turns, tokenizer_path)._jdf.queryExecution().executedPlan().toString()
+    assert "prepare(" in plan[plan.index("Exchange hashpartitioning(conv_id") :]

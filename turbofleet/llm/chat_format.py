@@ -56,10 +56,9 @@ def unescape(text: str) -> str:
     return re.sub(r"<\\(\\*)\|", r"<\1|", text)
 
 
-def format_turn(role: str, text: str, tokens: int) -> Turn:
-    """Line feeds in a role, which ends at the first, are written as %0A, and % as %25."""
+def format_turn(role: str, body: str, tokens: int) -> Turn:
+    """The turn of an escaped text.  Line feeds in a role, which ends at the first, are written as %0A, and % as %25."""
     head = f"{START}{escape(role.replace('%', '%25').replace(chr(10), '%0A'))}\n"
-    body = escape(text)
     return Turn(role, f"{head}{body}{END}\n", tokens + MARK_TOKENS, len(head), len(head) + len(body))
 
 
@@ -119,12 +118,25 @@ def format_chats(turns: DataFrame, tokenizer_path: str, budget: int = 2048, hist
     are empty.  Turns that share a number follow by role and text, repeated
     rows are turns of their own, and other columns are ignored.  The windows
     of a conversation lie together and in order in one partition.
+
+    Texts are tokenized and escaped where they are read, so a conversation that
+    holds much of the table leaves only the cutting of its windows to one task.
     """
     definition = read_definition(tokenizer_path)
     kind = turns.schema["conv_id"].dataType.simpleString()
 
-    def run(batches):
+    @F.arrow_udf("struct<tokens: long, escaped: string>")
+    def prepare(texts: pa.Array) -> pa.Array:
+        """Each text's tokens, and the escaped text where it differs."""
         words = word_ids(definition)
+        tokens, escaped = [], []
+        for text in texts.to_pylist():
+            tokens.append(len(text_ids(text.encode(), words)) // 4)
+            body = escape(text)
+            escaped.append(None if body == text else body)
+        return pa.StructArray.from_arrays([pa.array(tokens, pa.int64()), pa.array(escaped, pa.string())], ["tokens", "escaped"])
+
+    def run(batches):
         rows = (row for b in batches for row in zip(*(c.to_pylist() for c in b.columns), strict=True))
         row = next(rows, None)
         while row is not None:
@@ -133,7 +145,7 @@ def format_chats(turns: DataFrame, tokenizer_path: str, budget: int = 2048, hist
             def own() -> Iterator[Turn]:
                 nonlocal row
                 while row is not None and row[0] == conv:
-                    yield format_turn(row[1], row[2], len(text_ids(row[2].encode(), words)) // 4)
+                    yield format_turn(*row[1:])
                     row = next(rows, None)
 
             for number, w in enumerate(windows_of(own(), budget, history_tokens)):
@@ -151,6 +163,7 @@ def format_chats(turns: DataFrame, tokenizer_path: str, budget: int = 2048, hist
         ]
     )
     role, text = (F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("role", "text"))
-    ordered = turns.select("conv_id", "turn", role, text).repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
+    prepared = turns.select("conv_id", "turn", role, text).withColumn("made", prepare("text")).select("conv_id", "turn", "role", "text", "made.*")
+    ordered = prepared.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
     out = "conv_id long, window int, text string, n_tokens long, new_from long, loss array<struct<start: long, stop: long>>"
-    return ordered.select(F.col("conv_id").cast("long"), "role", "text").mapInArrow(run, out).withColumn("conv_id", F.col("conv_id").cast(kind))
+    return ordered.select(F.col("conv_id").cast("long"), "role", F.coalesce("escaped", "text"), "tokens").mapInArrow(run, out).withColumn("conv_id", F.col("conv_id").cast(kind))
