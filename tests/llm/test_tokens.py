@@ -37,6 +37,16 @@ def test_token_counts(spark, tokenizer_path, expected, monkeypatch, frequent):
     assert [rows[i].n_bytes for i in range(len(TEXTS))] == [len((t or "").encode()) for t in TEXTS]
 
 
+@pytest.mark.parametrize("frequent", [2, 250_000])
+def test_documents_that_share_an_id_are_counted_apart(spark, tokenizer_path, monkeypatch, frequent):
+    monkeypatch.setattr(token_counts, "FREQUENT_PRETOKENS", frequent)
+    rows = [("a", "one two"), ("a", "one two three"), ("a", "one two"), (None, "one"), (None, "one two"), (None, None), ("b", "one")]
+    found = token_counts.token_counts(spark.createDataFrame(rows, "doc_id string, text string"), tokenizer_path).collect()
+    made = Tokenizer.from_file(tokenizer_path)
+    want = [(i, len(t or ""), len(made.encode(t or "", add_special_tokens=False).ids)) for i, t in rows]
+    assert sorted(map(tuple, found), key=str) == sorted(want, key=str)
+
+
 def test_packing_keeps_every_id(spark, tokenizer_path, expected):
     rows = packing.pack(documents(spark, TEXTS), tokenizer_path, end_id=2, capacity=512).collect()
     for i, ids in enumerate(expected):

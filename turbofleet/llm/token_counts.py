@@ -12,6 +12,7 @@ other ones are shuffled to be joined with their counts.
 from __future__ import annotations
 
 from collections import Counter
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -44,6 +45,14 @@ def _counted(found: Counter[bytes]) -> pa.RecordBatch:
     return pa.record_batch([pa.array(list(found), pa.binary()), pa.array(list(found.values()), pa.int64())], ["pretoken", "n"])
 
 
+def _key(doc: pa.Scalar, content: bytes) -> tuple[int, int]:
+    """A document's key, from its id and text alone, so that it is the same whenever a task runs again."""
+    digest = blake2b(content, digest_size=16)
+    digest.update(b"\0" + repr(doc.as_py()).encode())
+    made = digest.digest()
+    return int.from_bytes(made[:8], "little", signed=True), int.from_bytes(made[8:], "little", signed=True)
+
+
 class _Frequent(dict):
     """Pieces of the frequent pre-tokens; notes the others and gives 0 for them."""
 
@@ -71,12 +80,12 @@ def _most_frequent(counted: DataFrame) -> dict[bytes, int]:
 
 
 def token_counts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document id: (id, n_bytes, n_tokens), as the tokenizer's library counts whole texts.
+    """One row per document: (id, n_bytes, n_tokens), as the tokenizer's library counts whole texts.
 
     The tokenizer is a ``tokenizers`` JSON file that drops white space.  No
     begin or end tokens are added; special tokens spelled out in a text count
-    as the library takes them.  A null or empty text has no tokens.  Rows that
-    repeat an id give one row with their sums.  Other columns are ignored.
+    as the library takes them.  A null or empty text has no tokens.  Ids may
+    repeat or be missing.  Other columns are ignored.
     """
     definition = read_definition(tokenizer_path)
 
@@ -100,23 +109,30 @@ def token_counts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
             for doc, text in zip(batch.column(0), batch.column(1), strict=True):
                 content = text.as_buffer().to_pybytes()
                 tokens = sum(map(known.__getitem__, split_words(content)))
-                # A key of its own that no pre-token has: none holds white space.
-                rows.append((b" %d" % len(rows), doc, 0, len(content), tokens))
-                rows += ((word, doc, n, 0, 0) for word, n in Counter(known.others).items())
+                key = _key(doc, content)
+                # A join key of its own that no pre-token has: none holds white space.
+                rows.append((b" %d" % len(rows), *key, doc, 0, len(content), tokens))
+                rows += ((word, *key, None, n, 0, 0) for word, n in Counter(known.others).items())
                 known.others.clear()
                 if len(rows) >= BATCH_ROWS:
-                    yield table(rows)
+                    yield table(rows, batch.column(0).type)
                     rows = []
         if rows:
-            yield table(rows)
+            yield table(rows, batch.column(0).type)
 
-    def table(rows: list[tuple]) -> pa.RecordBatch:
-        words, ids, *numbers = zip(*rows, strict=True)
-        return pa.record_batch([pa.array(words, pa.binary()), pa.array(ids), *(pa.array(n, pa.int64()) for n in numbers)], names)
+    def table(rows: list[tuple], id_type: pa.DataType) -> pa.RecordBatch:
+        types = [pa.binary(), pa.int64(), pa.int64(), id_type, pa.int64(), pa.int64(), pa.int64()]
+        return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names)
 
-    names = ["pretoken", "_id", "n", "n_bytes", "n_tokens"]
+    names = ["pretoken", "key", "key_2", "_id", "n", "n_bytes", "n_tokens"]
     kind = texts.schema["_id"].dataType.simpleString()
-    held = texts.mapInArrow(frequencies, f"pretoken binary, _id {kind}, n long, n_bytes long, n_tokens long")
+    held = texts.mapInArrow(frequencies, f"pretoken binary, key long, key_2 long, _id {kind}, n long, n_bytes long, n_tokens long")
     joined = held.join(counted.select("pretoken", "pieces"), "pretoken", "left")
     tokens = F.col("n_tokens") + F.col("n") * F.coalesce("pieces", F.lit(0))
-    return joined.groupBy(F.col("_id").alias(id_col)).agg(F.sum("n_bytes").alias("n_bytes"), F.sum(tokens).alias("n_tokens"))
+    own = F.col("n") == 0  # the row that each document has beside those of its words
+    sums = joined.groupBy("key", "key_2").agg(
+        F.first("_id", ignorenulls=True).alias("_id"), F.count_if(own).alias("copies"), F.sum("n_bytes").alias("n_bytes"), F.sum(tokens).alias("n_tokens")
+    )
+    # Documents alike in id and text share a key and its sums; each gets its row again.
+    each = sums.withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))))
+    return each.select(F.col("_id").alias(id_col), F.expr("n_bytes div copies").alias("n_bytes"), F.expr("n_tokens div copies").alias("n_tokens"))
