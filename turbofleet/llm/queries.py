@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from turbofleet.llm import chat_format, exact_dedup, language_id, mixing, ngram_lm, packing, simhash, token_counts, url_filter, vector_search
+from turbofleet.llm import chat_format, conversation_repair, exact_dedup, language_id, mixing, ngram_lm, packing, simhash, token_counts, url_filter, vector_search
 
 from turbofleet.sources.storage import new_work_dir
 
@@ -130,3 +130,39 @@ def chat_digests(turns: DataFrame, tokenizer_path: str) -> DataFrame:
 
     windows = chat_format.format_chats(turns, tokenizer_path)
     return windows.mapInArrow(read, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
+
+
+def repair_audit(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """What is wrong with each of ``conversations`` (conv_id) and how it is repaired.
+
+    One row per id: missing places, blank, repeated and truncated turns, pairs of
+    roles that can't follow each other, the cost and the initials of the edits,
+    and a digest of the repaired turns.  An id without turns has zeros.
+    """
+
+    def read(batches):
+        conv = None
+        for batch in batches:
+            for row in batch.to_pylist():
+                if row["step"] == 0:
+                    if conv is not None:
+                        yield result(conv, cost, edits, repaired)
+                    conv, cost, edits, repaired, mark = row["conv_id"], 0, [], hashlib.sha256(), ""
+                cost += row["cost"]
+                edits.append(row["edit"])
+                if row["edit"] != "D":
+                    repaired.update(f"{mark}{row['role']}:{row['text']}".encode())
+                    mark = "\n"
+        if conv is not None:
+            yield result(conv, cost, edits, repaired)
+
+    def result(conv, cost, edits, repaired):
+        values = (conv, cost, "".join(edits), repaired.hexdigest())
+        return pa.record_batch([pa.array([v]) for v in values], ["conv_id", "cost", "audit", "repaired_sha256"])
+
+    places = F.max("turn") - F.min("turn") + 1 - F.count_distinct("turn")
+    faults = [F.count_if(F.col("fault") == name).alias(name) for name in (conversation_repair.BLANK, conversation_repair.DUPLICATE, conversation_repair.TRUNCATED)]
+    found = conversation_repair.mark_faults(turns).groupBy("conv_id").agg(places.alias("gaps"), *faults, F.count_if("illegal").alias("illegal"))
+    repaired = conversation_repair.repair(turns).mapInArrow(read, "conv_id long, cost long, audit string, repaired_sha256 string")
+    nothing = {"gaps": 0, "blank": 0, "duplicate": 0, "truncated": 0, "illegal": 0, "cost": 0, "audit": "", "repaired_sha256": hashlib.sha256().hexdigest()}
+    return conversations.select("conv_id").distinct().join(found, "conv_id", "left").join(repaired, "conv_id", "left").fillna(nothing)
