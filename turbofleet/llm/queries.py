@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from turbofleet.llm import chat_format, conversation_repair, exact_dedup, language_id, mixing, ngram_lm, packing, simhash, token_counts, url_filter, vector_search
+from turbofleet.llm import chat_format, conversation_repair, exact_dedup, language_id, mixing, ngram_lm, packing, simhash, token_counts, toxicity, url_filter, vector_search
 
 from turbofleet.sources.storage import new_work_dir
 
@@ -88,6 +88,15 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.margin").alias("score"))
 
 
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned from three quarters of the labelled ones."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = toxicity.learn_toxicity(docs, _table(spark, data_dir, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
 def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How probable each document is under a model of four fifths of them."""
     docs = _table(spark, data_dir, "documents")
