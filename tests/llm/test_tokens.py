@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 import numpy as np
 import pytest
@@ -47,6 +48,24 @@ def test_documents_that_share_an_id_are_counted_apart(spark, tokenizer_path, mon
     assert sorted(map(tuple, found), key=str) == sorted(want, key=str)
 
 
+@pytest.mark.parametrize(
+    ("sizes", "fewest"),
+    [
+        ([2100] * 2048, 2048),
+        ([1400] * 2048, 1024),
+        ([1400] * 1024 + [2700] * 1024, 1536),  # a short and a long one don't fit together
+        ([100] * 1024 + [2100] * 1024, 1024),
+        ([1400 + 1600 * i // 2048 for i in range(2048)], None),
+    ],
+)
+def test_packing_of_long_documents_is_fast(sizes, fewest):
+    started = time.process_time()
+    window = packing.fitting_windows(np.array(sizes), 4096)
+    assert time.process_time() - started < 20  # far above the usual second, far below a step for each window
+    assert np.bincount(window, sizes).max() <= 4096
+    assert fewest is None or window.max() + 1 == fewest
+
+
 def test_packing_keeps_every_id(spark, tokenizer_path, expected):
     rows = packing.pack(documents(spark, TEXTS), tokenizer_path, end_id=2, capacity=512).collect()
     for i, ids in enumerate(expected):

@@ -59,14 +59,26 @@ def balanced_windows(sizes: np.ndarray, windows: int) -> np.ndarray:
 
 
 def fitting_windows(sizes: np.ndarray, capacity: int) -> np.ndarray:
-    """The window of each piece with as few more windows as it takes that none exceeds ``capacity``."""
-    windows = max(1, -(-int(sizes.sum()) // capacity))
-    while True:
+    """The window of each piece, with as few windows as it takes that none exceeds ``capacity``.
+
+    A window holds at most k pieces that are larger than a (k + 1)-th of it, which
+    tells how many it takes at least.  While that is too few, ever more are added;
+    then the least number that fits is searched between the last two.
+    """
+    too_few = max(1, -(-int(sizes.sum()) // capacity), *(-(-int((sizes * (k + 1) > capacity).sum()) // k) for k in range(1, 9))) - 1
+    windows, step, best = too_few + 1, 1, None
+    while best is None or windows > too_few:
         found = balanced_windows(sizes, windows)
-        over = np.bincount(found, sizes, windows).max() - capacity
-        if over <= 0:
-            return found
-        windows += 1
+        beyond = np.maximum(np.bincount(found, sizes, windows) - capacity, 0).sum()
+        if beyond:
+            too_few = windows
+            if best is None:
+                windows, step = windows + max(step, int(beyond // capacity)), step * 4
+                continue
+        else:
+            best, fitting = found, windows
+        windows = (too_few + fitting) // 2
+    return best
 
 
 def pack(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = 4096, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
