@@ -32,8 +32,9 @@ from turbofleet.streaming.aggregates import (
     start_label_totals_stream,
 )
 from turbofleet.streaming.alerts import read_alerts, start_alerts_stream
-from turbofleet.streaming.ingest import AVAILABLE_NOW, run_until_caught_up, start_ingest, to_silver
+from turbofleet.streaming.ingest import ANY_TIME, AVAILABLE_NOW, run_until_caught_up, start_ingest, to_silver
 from turbofleet.streaming.quarantine import read_quarantine, start_quarantine_stream
+from turbofleet.streaming.silence import engine_sessions, read_silence_alerts, start_silence_stream
 from turbofleet.sources.broker import read_recorded_stream
 
 # Parameters of the standard reports.
@@ -316,6 +317,27 @@ def chosen_sensor_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_silver(spark, f"{root}/silver", channels=ALL_CHANNELS)
 
 
+def ingest_without_replays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream every message into a history that stores a reading once, however often it is sent."""
+    root = new_work_dir(spark, "once")
+    queries = start_ingest(_message_stream(spark, data_dir), f"{root}/silver", f"{root}/checkpoint", AVAILABLE_NOW, replays_within=ANY_TIME)
+    run_until_caught_up(queries)
+    return read_silver(spark, f"{root}/silver")
+
+
+def silent_engine_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts for engines that sent nothing for more than 24 hours while the topic went on."""
+    root = new_work_dir(spark, "silence-alerts")
+    query = start_silence_stream(_message_stream(spark, data_dir), f"{root}/alerts", f"{root}/checkpoint", AVAILABLE_NOW)
+    run_until_caught_up([query])
+    return read_silence_alerts(spark, f"{root}/alerts")
+
+
+def operating_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each engine was sending: runs of messages no more than 24 hours apart."""
+    return engine_sessions(tables.read_messages(spark, data_dir))
+
+
 def stream_health_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that a stream over all messages raises."""
     root = new_work_dir(spark, "health-alerts")

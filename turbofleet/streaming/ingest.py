@@ -26,20 +26,47 @@ from turbofleet.sources.storage import list_children, new_work_dir
 
 AVAILABLE_NOW = "available-now"
 DEFAULT_TRIGGER = "5 seconds"
+#: Repeated readings are recognised however long ago the first one came.
+ANY_TIME = "any time"
+#: The broker's columns that together identify a message.
+MESSAGE_ID = ["topic", "partition", "offset"]
 #: Rows that the console preview prints of each micro-batch, beside their number.
 PREVIEW_ROWS = 20
 
 
-def to_silver(messages: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, channels: dict[str, str] | None = None) -> DataFrame:
-    """Silver rows of a message stream (or table): one per message.
-
-    ``processed_at`` is the micro-batch time, shared by the whole batch.
+def to_silver(
+    messages: DataFrame,
+    rules: Sequence[Rule] = DEFAULT_RULES,
+    channels: dict[str, str] | None = None,
+    replays_within: str | None = None,
+) -> DataFrame:
+    """Silver rows of a message stream (or table): one per message, or one per reading.
+
+    ``processed_at`` is the micro-batch time, shared by the whole batch.  With
+    ``replays_within``, a message whose engine and cycle were already seen is left
+    out: ever (``ANY_TIME``), or in the given interval before, such as ``7 days``.
+    Messages without an engine or a cycle can't be known as repeats and all stay.
     """
     channels = channels or CHANNELS
-    readings = decode_messages(messages, channels, keep=[])
-    return readings.withColumn("anomaly_status", anomaly_label(rules)).withColumn(
-        "processed_at", F.current_timestamp()
-    ).select(*silver_schema(channels).fieldNames())
+    readings = decode_messages(messages, channels, keep=[] if replays_within is None else MESSAGE_ID)
+    silver = readings.withColumn("anomaly_status", anomaly_label(rules)).withColumn("processed_at", F.current_timestamp())
+    if replays_within is not None:
+        silver = _without_replays(silver, replays_within)
+    return silver.select(*silver_schema(channels).fieldNames())
+
+
+def _without_replays(readings: DataFrame, within: str) -> DataFrame:
+    """Each (engine, cycle) once, by state that is spread over the cluster by both.
+
+    The interval runs by the time of processing, not by the broker's: a reading
+    that arrives very late is then still new and not dropped as too old.
+    """
+    unknown = F.col("engine_id").isNull() | F.col("cycle").isNull()
+    keyed = readings.withColumn("_message", F.when(unknown, F.struct(*MESSAGE_ID)))
+    keys = ["engine_id", "cycle", "_message"]
+    if within == ANY_TIME:
+        return keyed.dropDuplicates(keys)
+    return keyed.withWatermark("processed_at", within).dropDuplicatesWithinWatermark(keys)
 
 
 def apply_trigger(writer: DataStreamWriter, trigger: str) -> DataStreamWriter:
@@ -126,6 +153,7 @@ def start_ingest(
     query_name: str | None = None,
     channels: dict[str, str] | None = None,
     console_rows: int = PREVIEW_ROWS,
+    replays_within: str | None = None,
 ) -> list[StreamingQuery]:
     """Start the Silver stream; with ``console`` also a preview query.
 
@@ -134,11 +162,13 @@ def start_ingest(
     second, independent query that prints the number of rows of each
     micro-batch and its first ``console_rows`` with whole cells; its progress is
     not kept between runs.  ``channels`` names the sensor that feeds each
-    channel to keep; the rules need theirs.
+    channel to keep; the rules need theirs.  ``replays_within`` leaves out
+    readings that are sent again (see ``to_silver``); the checkpoint remembers
+    those seen, so it must be the same from the first run on.
     """
     spark = messages.sparkSession
     check_checkpoint_pairing(spark, silver_path, checkpoint)
-    silver = to_silver(messages, rules, channels)
+    silver = to_silver(messages, rules, channels, replays_within)
     writer = (
         silver.writeStream.format("parquet")
         .outputMode("append")
