@@ -19,6 +19,7 @@ from turbofleet.sources.storage import new_work_dir
 
 #: Decimal places to which the three settings are rounded to tell operating conditions apart.
 CONDITION_PLACES = (0, 2, 0)
+CONDITION_KEYS = ["condition_1", "condition_2", "condition_3"]
 #: Cycles that one task looks through for gaps.
 GAP_BLOCK_CYCLES = 65536
 
@@ -28,6 +29,19 @@ def has_keys() -> Column:
     return F.col("engine_id").isNotNull() & F.col("cycle").isNotNull()
 
 
+def is_finite(column: str) -> Column:
+    """True for numbers, false for NULL, NaN and the infinities."""
+    return F.coalesce(F.abs(column) < float("inf"), F.lit(False))
+
+
+def operating_condition() -> list[Column]:
+    """The rounded settings as ``CONDITION_KEYS``; all NULL unless all three are finite."""
+    known = is_finite(SETTING_NAMES[0]) & is_finite(SETTING_NAMES[1]) & is_finite(SETTING_NAMES[2])
+    # Adding zero turns minus zero into zero.
+    rounded = [F.when(known, F.round(s, places) + 0.0) for s, places in zip(SETTING_NAMES, CONDITION_PLACES, strict=True)]
+    return [setting.alias(key) for setting, key in zip(rounded, CONDITION_KEYS, strict=True)]
+
+
 def clean_readings(silver: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
     """Each (engine_id, cycle) once, as the whole row stored last, with its current label.
 
@@ -47,12 +61,9 @@ def condition_scores(silver: DataFrame) -> DataFrame:
     NULL where the value is not finite or the condition shows no spread, and
     everything is NULL for a reading whose settings are not all finite.
     """
-    known = _finite(SETTING_NAMES[0]) & _finite(SETTING_NAMES[1]) & _finite(SETTING_NAMES[2])
-    # Adding zero turns minus zero into zero.
-    settings = [F.when(known, F.round(s, places) + 0.0) for s, places in zip(SETTING_NAMES, CONDITION_PLACES, strict=True)]
-    keys = [f"condition_{i}" for i in (1, 2, 3)]
-    finite = [F.when(_finite(c), F.col(c)).alias(c) for c in CHANNELS]
-    rows = silver.select("engine_id", "cycle", "processed_at", *(s.alias(k) for s, k in zip(settings, keys, strict=True)), *finite)
+    keys = CONDITION_KEYS
+    finite = [F.when(is_finite(c), F.col(c)).alias(c) for c in CHANNELS]
+    rows = silver.select("engine_id", "cycle", "processed_at", *operating_condition(), *finite)
     spreads = []
     for c in CHANNELS:
         # Rounding errors must not pass for a spread.
@@ -66,11 +77,6 @@ def condition_scores(silver: DataFrame) -> DataFrame:
     return scored.select("engine_id", "cycle", "processed_at", *keys, *scores)
 
 
-def _finite(column: str) -> Column:
-    """True for numbers, false for NULL, NaN and the infinities."""
-    return F.coalesce(F.abs(column) < float("inf"), F.lit(False))
-
-
 def grade_changes(silver: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, policy: GradePolicy = DEFAULT_POLICY) -> DataFrame:
     """When each engine's grade changed, its first grade included.
 

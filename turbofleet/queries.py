@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turbofleet.functions.labels import DEFAULT_RULES, with_limit
-from turbofleet.operators import audits, forecast, history, raw, summary, views
+from turbofleet.operators import audits, forecast, history, joint_scores, raw, summary, views, wear
 from turbofleet.operators.messages import decode_messages, encode_messages, quarantine_messages
 from turbofleet.plans.clean_history import rebuild_clean_history
 from turbofleet.plans.dashboard import refresh_dashboard
 from turbofleet.plans.end_to_end import PipelinePaths, text_to_gold
+from turbofleet.plans.percentiles import add_daily_summaries, monthly_percentiles
 from turbofleet.plans.refresh import refresh_gold
 from turbofleet.schemas import ALL_CHANNELS, HIGH_TEMPERATURE
 from turbofleet.sources import tables
@@ -91,6 +92,16 @@ def remaining_life_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.remaining_life(tables.read_cycle_lines(spark, data_dir))
 
 
+def joint_sensor_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unusual the 21 sensors of each raw reading are together."""
+    return joint_scores.joint_sensor_scores(tables.read_cycle_lines(spark, data_dir))
+
+
+def survival_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of engines still running after each cycle, by file group."""
+    return wear.survival_curves(tables.read_cycle_lines(spark, data_dir))
+
+
 # Messages -----------------------------------------------------------------
 
 
@@ -213,6 +224,11 @@ def missing_cycle_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.missing_cycles(_silver(spark, data_dir))
 
 
+def wear_onset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cycle at which each engine's readings shift most clearly."""
+    return wear.wear_onset(_silver(spark, data_dir))
+
+
 # Gold views ------------------------------------------------------------------
 
 
@@ -260,6 +276,13 @@ def clean_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return rebuild_clean_history(spark, tables.processed_readings_path(data_dir), f"{root}/clean", f"{root}/set-aside")
 
 
+def channel_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly percentiles of each channel from daily summaries, which are stored first."""
+    summaries = new_work_dir(spark, "daily-summaries")
+    add_daily_summaries(_silver(spark, data_dir), summaries)
+    return monthly_percentiles(spark, summaries)
+
+
 def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gated rebuild of Gold from the stored history; returns Gold as written."""
     root = new_work_dir(spark, "gold-refresh")
