@@ -68,11 +68,11 @@ def test_publish_from_text_files_uses_list_positions(spark, scratch):
 
 def test_gold_stream_job(spark, sf0001, scratch, capsys):
     silver = os.path.join(sf0001, "processed_readings.parquet")
-    main(["gold-stream", "--silver", silver, "--gold-log", f"{scratch}/log", "--checkpoint", f"{scratch}/cp"], spark)
-    from turbofleet.streaming.gold_stream import read_streamed_gold
+    main(["gold-stream", "--silver", silver, "--gold", f"{scratch}/gold", "--checkpoint", f"{scratch}/cp"], spark)
+    from turbofleet.sources.gold import read_gold
     from turbofleet import queries as q
 
-    got = read_streamed_gold(spark, f"{scratch}/log").drop("analytics_updated_at")
+    got = read_gold(spark, f"{scratch}/gold").drop("analytics_updated_at")
     want = q.engine_health_summary(spark, sf0001).drop("analytics_updated_at")
     assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
 

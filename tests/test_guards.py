@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from turbofleet.cli import build_parser
 from turbofleet.operators.audits import gold_reconciliation
 from turbofleet.operators.raw import fleet_union_ordered, positions_from_list
 from turbofleet.operators.summary import engine_health
+from turbofleet.plans import dashboard
 from turbofleet.sources.broker import read_recorded_stream
 from turbofleet.sources.gold import read_gold, write_gold
 from turbofleet.sources.tables import read_cycle_lines, read_messages, read_processed_readings
@@ -33,6 +36,28 @@ def test_failed_or_empty_refresh_keeps_old_gold(spark, scratch, gold):
     assert sorted(map(str, read_gold(spark, path).collect())) == before
 
 
+def test_refreshes_leave_one_old_copy(spark, scratch, gold):
+    for _ in range(3):
+        write_gold(gold, f"{scratch}/gold", require_rows=True)
+    assert sorted(os.listdir(scratch)) == ["gold", "gold.previous"]
+    assert read_gold(spark, f"{scratch}/gold.previous").count() == gold.count()
+
+
+def test_a_view_that_fails_keeps_its_old_rows(spark, sf0001, scratch, monkeypatch):
+    silver = f"{sf0001}/processed_readings.parquet"
+    dashboard.refresh_dashboard(spark, silver, f"{scratch}/no-gold", f"{scratch}/views")
+    before = sorted(map(str, spark.read.parquet(f"{scratch}/views/latest_snapshot").collect()))
+
+    def fail(silver, rules):
+        return working(silver, rules).withColumn("cycle", F.raise_error(F.lit("made to fail")).cast("int"))
+
+    working = dashboard.views.latest_snapshot
+    monkeypatch.setattr(dashboard.views, "latest_snapshot", fail)
+    with pytest.raises(PySparkException):
+        dashboard.refresh_dashboard(spark, silver, f"{scratch}/no-gold", f"{scratch}/views")
+    assert sorted(map(str, spark.read.parquet(f"{scratch}/views/latest_snapshot").collect())) == before
+
+
 def test_reconciliation_checks_whatever_is_asked_for(spark, sf0001, gold):
     silver = read_processed_readings(spark, sf0001)
     assert gold_reconciliation(silver, gold).count() == 1

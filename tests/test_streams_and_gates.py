@@ -161,16 +161,16 @@ def test_dashboard_refresh_writes_every_view(spark, sf0001):
 
 def test_incremental_gold_equals_full_refresh(spark, sf0001, scratch):
     from turbofleet.operators.summary import engine_health
-    from turbofleet.streaming.gold_stream import read_streamed_gold, start_gold_stream
+    from turbofleet.streaming.gold_stream import start_gold_stream
 
     topic = f"{scratch}/topic"
     _topic_files(spark, sf0001, topic, 2)
     silver = _ingest(spark, topic, scratch)
 
     def run_gold():
-        run_until_caught_up([start_gold_stream(spark, f"{scratch}/silver", f"{scratch}/gold-log", f"{scratch}/gold-cp",
+        run_until_caught_up([start_gold_stream(spark, f"{scratch}/silver", f"{scratch}/gold", f"{scratch}/gold-cp",
                                                max_files_per_trigger=1)])
-        return read_streamed_gold(spark, f"{scratch}/gold-log").drop("analytics_updated_at")
+        return read_gold(spark, f"{scratch}/gold").drop("analytics_updated_at")
 
     def full():
         return engine_health(read_silver(spark, f"{scratch}/silver")).drop("analytics_updated_at")
@@ -192,24 +192,6 @@ def test_gold_write_refuses_a_folder_of_other_data(spark, sf0001, scratch):
     assert spark.read.parquet(other).count() == 1
 
 
-def test_change_log_snapshots_give_the_same_latest_rows(spark, sf0001, scratch):
-    from turbofleet.streaming.changelog import FILES_PER_BATCH, SNAPSHOTS
-
-    topic = f"{scratch}/topic"
-    _topic_files(spark, sf0001, topic, 5)
-    stream = read_recorded_stream(spark, topic, max_files_per_trigger=1)
-    run_until_caught_up([
-        start_engine_health_stream(stream, f"{scratch}/health", f"{scratch}/cp", AVAILABLE_NOW, snapshot_every=2)
-    ])
-    assert sorted(os.listdir(f"{scratch}/health/{SNAPSHOTS}")) == ["upto=1", "upto=3"]
-    for batch in (n for n in os.listdir(f"{scratch}/health") if n.startswith("batch_id=")):
-        assert len([f for f in os.listdir(f"{scratch}/health/{batch}") if f.endswith(".parquet")]) <= FILES_PER_BATCH
-    got = read_engine_health(spark, f"{scratch}/health")
-    readings = decode_messages(read_messages(spark, sf0001), keep=[]).withColumn("processed_at", F.current_timestamp())
-    want = grade(summarize_engines(readings)).select(*STREAM_HEALTH_SCHEMA.fieldNames())
-    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
-
-
 def test_a_started_checkpoint_without_commits_may_resume(spark, sf0001, scratch):
     import shutil
 
@@ -238,16 +220,24 @@ def test_a_checkpoint_that_stopped_early_is_refused(spark, sf0001, scratch):
         start_ingest(read_recorded_stream(spark, topic), f"{scratch}/silver", f"{scratch}/short-cp", AVAILABLE_NOW)
 
 
-def test_stream_refuses_a_batch_written_folder_and_a_foreign_log(spark, sf0001, scratch):
+def test_stream_refuses_a_batch_written_folder(spark, sf0001, scratch):
     topic = f"{scratch}/topic"
     _topic_files(spark, sf0001, topic, 2)
     spark.createDataFrame([(1,)], "x int").write.parquet(f"{scratch}/batch-silver")
     with pytest.raises(RuntimeError, match="no streaming sink log"):
         start_ingest(read_recorded_stream(spark, topic), f"{scratch}/batch-silver", f"{scratch}/cp1", AVAILABLE_NOW)
-    stream = read_recorded_stream(spark, topic, max_files_per_trigger=1)
-    run_until_caught_up([start_label_totals_stream(stream, f"{scratch}/totals", f"{scratch}/cp2", AVAILABLE_NOW)])
-    with pytest.raises(RuntimeError, match="another checkpoint"):
-        start_label_totals_stream(read_recorded_stream(spark, topic), f"{scratch}/totals", f"{scratch}/cp3", AVAILABLE_NOW)
+
+
+def test_a_kept_table_is_plain_and_a_new_checkpoint_rebuilds_it(spark, sf0001, scratch):
+    topic = f"{scratch}/topic"
+    _topic_files(spark, sf0001, topic, 3)
+    totals = []
+    for checkpoint in ("cp", "cp", "new-cp"):
+        stream = read_recorded_stream(spark, topic, max_files_per_trigger=1)
+        run_until_caught_up([start_label_totals_stream(stream, f"{scratch}/totals", f"{scratch}/{checkpoint}", AVAILABLE_NOW)])
+        totals.append(sorted(spark.read.parquet(f"{scratch}/totals").collect()))
+    assert totals[0] == totals[1] == totals[2] and totals[0]
+    assert sorted(n for n in os.listdir(scratch) if n.startswith("totals")) == ["totals", "totals.previous"]
 
 
 def test_a_sink_left_with_only_an_empty_log_may_restart(spark, scratch):
@@ -294,7 +284,7 @@ def test_catch_up_wait_times_out_cleanly(spark, sf0001, scratch):
 def test_equal_policies_record_equal_settings():
     from turbofleet.functions.grading import GradePolicy
     from turbofleet.functions.labels import DEFAULT_RULES
-    from turbofleet.streaming.changelog import settings_text
+    from turbofleet.streaming.kept_table import settings_text
 
     assert settings_text(DEFAULT_RULES, GradePolicy(20, 5, 643.5)) == settings_text(DEFAULT_RULES, GradePolicy(20.0, 5, 643.5))
     assert settings_text(DEFAULT_RULES, GradePolicy(max_temperature_above=643)) == settings_text(

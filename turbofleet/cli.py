@@ -107,13 +107,14 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _gold_stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    from turbofleet.streaming.gold_stream import read_streamed_gold, start_gold_stream
+    from turbofleet.sources.gold import read_gold
+    from turbofleet.streaming.gold_stream import start_gold_stream
     from turbofleet.streaming.ingest import run_until_caught_up
 
-    query = start_gold_stream(spark, args.silver, args.gold_log, args.checkpoint, args.trigger)
+    query = start_gold_stream(spark, args.silver, args.gold, args.checkpoint, args.trigger)
     if args.trigger == AVAILABLE_NOW:
         run_until_caught_up([query])
-        _show_by_engine(read_streamed_gold(spark, args.gold_log))
+        _show_by_engine(read_gold(spark, args.gold))
     else:
         query.awaitTermination()
 
@@ -178,7 +179,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     p = jobs.add_parser("gold-stream", help="keep Gold up to date from new Silver files")
     p.add_argument("--silver", required=True)
-    p.add_argument("--gold-log", required=True, help="folder of per-run Gold updates")
+    p.add_argument("--gold", required=True)
     p.add_argument("--checkpoint", required=True)
     p.add_argument("--trigger", default=AVAILABLE_NOW, help=f"{AVAILABLE_NOW} (default) or an interval")
 

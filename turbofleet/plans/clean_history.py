@@ -21,6 +21,6 @@ def rebuild_clean_history(
     stored history is only read.
     """
     silver = require_silver(spark, silver_path)
-    swap_table(silver.where(~has_keys()), set_aside_path, lambda path: None)
-    swap_table(clean_readings(silver, rules), clean_path, lambda path: None)
+    swap_table(silver.where(~has_keys()), set_aside_path)
+    swap_table(clean_readings(silver, rules), clean_path)
     return read_silver(spark, clean_path, missing_ok=False)

@@ -3,7 +3,7 @@
 Silver and Gold are opened leniently (a missing table reads as empty), each
 view is computed by Spark and written to ``<out>/<view>``, and the run returns
 one row per view with its row count.  Gold is small (one row per engine) and
-is cached for the run; Silver is not cached, and each view scans only the
+is cached for the run; a view that can't be written keeps its old rows; Silver is not cached, and each view scans only the
 columns it needs.
 """
 
@@ -18,7 +18,7 @@ from turbofleet.functions.labels import DEFAULT_RULES, Rule
 from turbofleet.operators import views
 from turbofleet.sources.gold import read_gold
 from turbofleet.sources.silver import read_silver
-from turbofleet.sources.storage import replace_table
+from turbofleet.sources.storage import swap_table
 
 
 def dashboard_views(
@@ -59,13 +59,16 @@ def refresh_dashboard(
     silver = read_silver(spark, silver_path)
     gold = read_gold(spark, gold_path).cache()
     try:
-        if engine_id is None:
-            engine_id = silver.agg(F.min("engine_id")).first()[0]
         root = out_path.rstrip("/")
-        counts = []
+        swap_table(views.engine_list(silver), f"{root}/engine_list")
+        engines = spark.read.parquet(f"{root}/engine_list")
+        counts = [("engine_list", engines.count())]
+        if engine_id is None:
+            engine_id = engines.agg(F.min("engine_id")).first()[0]
         for name, df in dashboard_views(silver, gold, engine_id, rules).items():
-            replace_table(df, f"{root}/{name}")
-            counts.append((name, spark.read.parquet(f"{root}/{name}").count()))
+            if name != "engine_list":
+                swap_table(df, f"{root}/{name}")
+                counts.append((name, spark.read.parquet(f"{root}/{name}").count()))
     finally:
         gold.unpersist()
     return spark.createDataFrame(counts, "view string, row_count bigint").withColumn(

@@ -33,6 +33,7 @@ from turbofleet.streaming.aggregates import (
     start_label_totals_stream,
 )
 from turbofleet.streaming.alerts import read_alerts, start_alerts_stream
+from turbofleet.streaming.gold_stream import start_gold_stream
 from turbofleet.streaming.ingest import ANY_TIME, AVAILABLE_NOW, run_until_caught_up, start_ingest, to_silver
 from turbofleet.streaming.quarantine import read_quarantine, start_quarantine_stream
 from turbofleet.streaming.silence import engine_sessions, read_silence_alerts, start_silence_stream
@@ -437,9 +438,7 @@ def raw_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold kept by a stateful stream over the stored history's files, then read back."""
-    from turbofleet.streaming.gold_stream import read_streamed_gold, start_gold_stream
-
     root = new_work_dir(spark, "incremental-gold")
-    query = start_gold_stream(spark, tables.processed_readings_path(data_dir), f"{root}/gold-log", f"{root}/checkpoint")
+    query = start_gold_stream(spark, tables.processed_readings_path(data_dir), f"{root}/gold", f"{root}/checkpoint")
     run_until_caught_up([query])
-    return read_streamed_gold(spark, f"{root}/gold-log")
+    return read_gold(spark, f"{root}/gold")

@@ -131,29 +131,32 @@ def replace_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def swap_table(df: DataFrame, path: str, check: Callable[[str], object]) -> None:
+def swap_table(df: DataFrame, path: str, check: Callable[[str], object] | None = None) -> None:
     """Put ``df`` in place of the Parquet table at ``path`` once it is written and checked.
 
-    The new table is written beside the old one, and ``check`` gets its folder
-    and may raise.  Only then are the two renamed.  The old table stays beside
-    the new one as ``<path>.replaced-<id>``: removing it is left to the storage's
-    retention.  A failure at any point leaves the old table at ``path``.
+    The new table is written beside the old one, over the copy that the last swap
+    left there, and ``check`` gets its folder and may raise.  Only then do the two
+    change places, so exactly one old table remains, as ``<path>.previous``.  A
+    failure at any point leaves the old table at ``path``.
     """
     spark = df.sparkSession
-    check_replaceable(df, path)
-    place, run = path.rstrip("/"), uuid.uuid4().hex[:12]
-    written, replaced = f"{place}.new-{run}", f"{place}.replaced-{run}"
-    df.write.parquet(written)
-    check(written)
+    place = path.rstrip("/")
+    previous, aside = f"{place}.previous", f"{place}.aside-{uuid.uuid4().hex[:12]}"
+    check_replaceable(df, place)
+    replace_table(df, previous)
+    if check is not None:
+        check(previous)
     had_table = path_exists(spark, place)
     if had_table:
-        _rename(spark, place, replaced)
+        _rename(spark, place, aside)
     try:
-        _rename(spark, written, place)
+        _rename(spark, previous, place)
     except Exception:
         if had_table:
-            _rename(spark, replaced, place)
+            _rename(spark, aside, place)
         raise
+    if had_table:
+        _rename(spark, aside, previous)
 
 
 def _rename(spark: SparkSession, source: str, target: str) -> None:

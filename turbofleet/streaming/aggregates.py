@@ -3,13 +3,12 @@
 * ``start_engine_health_stream`` keeps the per-engine health summary up to
   date: Spark's stateful streaming aggregation holds one state row per engine
   (counts, extremes, exact decimal means, non-finite tallies) in the
-  checkpointed state store, and each micro-batch publishes the engines it
-  changed.  Partial aggregation runs before the state shuffle, so a hot engine
-  sends one row per task per batch.
+  checkpointed state store.  Partial aggregation runs before the state shuffle,
+  so a hot engine sends one row per task per batch.
 * ``start_label_totals_stream`` keeps a fleet-wide count per label.
 
-Both restart from their checkpoints without double counting, and both publish
-through the change log of ``streaming.changelog``.  For large fleets, set the
+Both restart from their checkpoints without double counting, and both keep an
+ordinary table (see ``streaming.kept_table``).  For large fleets, set the
 RocksDB state store provider (``turbofleet.session`` does).
 """
 
@@ -27,8 +26,9 @@ from turbofleet.functions.labels import DEFAULT_RULES, Rule, anomaly_label
 from turbofleet.operators.messages import decode_messages
 from turbofleet.operators.summary import finish_summary, grade, labelled_channels, summary_aggregates
 from turbofleet.schemas import GOLD_SCHEMA
-from turbofleet.streaming.changelog import DEFAULT_SNAPSHOT_EVERY, changelog_writer, check_settings, read_latest, settings_text
-from turbofleet.streaming.ingest import DEFAULT_TRIGGER, apply_trigger, check_log_pairing
+from turbofleet.sources.storage import path_exists
+from turbofleet.streaming.ingest import DEFAULT_TRIGGER
+from turbofleet.streaming.kept_table import keep_table, settings_text
 
 # The streamed health summary: Gold without processing-time columns.
 STREAM_HEALTH_SCHEMA = T.StructType(
@@ -46,7 +46,7 @@ def engine_health_updates(messages: DataFrame, rules: Sequence[Rule] = DEFAULT_R
 
 
 def finish_engine_health(policy: GradePolicy = DEFAULT_POLICY):
-    """The per-batch step that turns updated state rows into graded summary rows."""
+    """The per-batch step that turns state rows into graded summary rows."""
     def finish(parts: DataFrame) -> DataFrame:
         graded = grade(finish_summary(parts, with_freshness=False), policy)
         return graded.select(*[F.col(f.name).cast(f.dataType) for f in STREAM_HEALTH_SCHEMA.fields])
@@ -61,25 +61,14 @@ def start_engine_health_stream(
     trigger: str = DEFAULT_TRIGGER,
     rules: Sequence[Rule] = DEFAULT_RULES,
     policy: GradePolicy = DEFAULT_POLICY,
-    snapshot_every: int = DEFAULT_SNAPSHOT_EVERY,
 ) -> StreamingQuery:
-    """Start the stateful per-engine health stream; updates go to ``output_path``."""
-    check_log_pairing(messages.sparkSession, output_path, checkpoint)
-    check_settings(messages.sparkSession, output_path, settings_text(rules, policy), checkpoint)
-    writer = (
-        engine_health_updates(messages, rules)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(
-            changelog_writer(output_path, finish_engine_health(policy), ["engine_id"], STREAM_HEALTH_SCHEMA, snapshot_every)
-        )
-    )
-    return apply_trigger(writer, trigger).start()
+    """Start the stateful per-engine health stream, which keeps the table at ``output_path``."""
+    return keep_table(engine_health_updates(messages, rules), finish_engine_health(policy), output_path, checkpoint, trigger, settings_text(rules, policy))
 
 
 def read_engine_health(spark: SparkSession, output_path: str) -> DataFrame:
     """The current streamed health summary, one row per engine."""
-    return read_latest(spark, output_path, ["engine_id"], STREAM_HEALTH_SCHEMA)
+    return _read(spark, output_path, STREAM_HEALTH_SCHEMA)
 
 
 def label_total_updates(messages: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
@@ -96,28 +85,15 @@ def start_label_totals_stream(
     checkpoint: str,
     trigger: str = DEFAULT_TRIGGER,
     rules: Sequence[Rule] = DEFAULT_RULES,
-    snapshot_every: int = DEFAULT_SNAPSHOT_EVERY,
 ) -> StreamingQuery:
-    """Start the running label totals stream; updates go to ``output_path``."""
-    check_log_pairing(messages.sparkSession, output_path, checkpoint)
-    check_settings(messages.sparkSession, output_path, settings_text(rules), checkpoint)
-    writer = (
-        label_total_updates(messages, rules)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(
-            changelog_writer(
-                output_path,
-                lambda b: b.select("anomaly_status", "reading_count"),
-                ["anomaly_status"],
-                LABEL_TOTALS_SCHEMA,
-                snapshot_every,
-            )
-        )
-    )
-    return apply_trigger(writer, trigger).start()
+    """Start the running label totals stream, which keeps the table at ``output_path``."""
+    return keep_table(label_total_updates(messages, rules), lambda totals: totals, output_path, checkpoint, trigger, settings_text(rules))
 
 
 def read_label_totals(spark: SparkSession, output_path: str) -> DataFrame:
     """The current label totals."""
-    return read_latest(spark, output_path, ["anomaly_status"], LABEL_TOTALS_SCHEMA)
+    return _read(spark, output_path, LABEL_TOTALS_SCHEMA)
+
+
+def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)

@@ -9,8 +9,7 @@ checkpointed state store.
 
 The labelling rule is fixed for the life of a checkpoint.  Because Gold
 relabels all history with the current rule, changing a limit means starting
-a new checkpoint with a new Gold log folder (a full rebuild), exactly like
-the batch refresh; a new checkpoint over an old log is refused.
+a new checkpoint, which rebuilds Gold like the batch refresh.
 """
 
 from __future__ import annotations
@@ -24,10 +23,10 @@ from pyspark.sql.streaming import StreamingQuery
 from turbofleet.functions.grading import DEFAULT_POLICY, GradePolicy
 from turbofleet.functions.labels import DEFAULT_RULES, Rule
 from turbofleet.operators.summary import finish_summary, grade, labelled_channels, summary_aggregates
-from turbofleet.schemas import GOLD_COLUMNS, GOLD_SCHEMA, SILVER_SCHEMA
+from turbofleet.schemas import GOLD_SCHEMA, SILVER_SCHEMA
 from turbofleet.sources.storage import file_source_path
-from turbofleet.streaming.changelog import DEFAULT_SNAPSHOT_EVERY, changelog_writer, check_settings, read_latest, settings_text
-from turbofleet.streaming.ingest import AVAILABLE_NOW, apply_trigger, check_log_pairing
+from turbofleet.streaming.ingest import AVAILABLE_NOW
+from turbofleet.streaming.kept_table import keep_table, settings_text
 
 
 def silver_stream(spark: SparkSession, silver_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -51,34 +50,19 @@ def _finish(policy: GradePolicy):
 def start_gold_stream(
     spark: SparkSession,
     silver_path: str,
-    gold_log_path: str,
+    gold_path: str,
     checkpoint: str,
     trigger: str = AVAILABLE_NOW,
     rules: Sequence[Rule] = DEFAULT_RULES,
     policy: GradePolicy = DEFAULT_POLICY,
     max_files_per_trigger: int | None = None,
-    snapshot_every: int = DEFAULT_SNAPSHOT_EVERY,
 ) -> StreamingQuery:
-    """Fold new Silver files into per-engine state and publish changed Gold rows.
+    """Fold new Silver files into per-engine state and replace Gold by the result.
 
     ``available-now`` (the default) suits a scheduled run: it processes the
-    files committed since the last run and stops.
+    files committed since the last run and stops.  Without new files Gold stays
+    as it is.
     """
-    check_log_pairing(spark, gold_log_path, checkpoint)
-    check_settings(spark, gold_log_path, settings_text(rules, policy), checkpoint)
     rows = labelled_channels(silver_stream(spark, silver_path, max_files_per_trigger), rules)
-    updates = rows.groupBy("engine_id").agg(*summary_aggregates())
-    writer = (
-        updates.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(changelog_writer(gold_log_path, _finish(policy), ["engine_id"], GOLD_SCHEMA, snapshot_every))
-    )
-    return apply_trigger(writer, trigger).start()
-
-
-def read_streamed_gold(spark: SparkSession, gold_log_path: str) -> DataFrame:
-    """The current Gold table kept by ``start_gold_stream``, one row per engine.
-
-    ``analytics_updated_at`` is the time of the run that last changed the row.
-    """
-    return read_latest(spark, gold_log_path, ["engine_id"], GOLD_SCHEMA).select(*GOLD_COLUMNS)
+    summary = rows.groupBy("engine_id").agg(*summary_aggregates())
+    return keep_table(summary, _finish(policy), gold_path, checkpoint, trigger, settings_text(rules, policy))

@@ -86,29 +86,6 @@ def _latest_batch_id(spark: SparkSession, log_dir: str) -> int | None:
     return max(ids) if ids else None
 
 
-def check_log_pairing(spark: SparkSession, log_path: str, checkpoint: str) -> None:
-    """Refuse a checkpoint that is not the change log's own (see ``streaming.changelog``).
-
-    Batch ids restart at 0 with a new checkpoint, so a new checkpoint over an
-    old log would be outranked by the old, higher batch folders.
-    """
-    ids = [int(n.split("=", 1)[1]) for n in list_children(spark, log_path) if n.startswith("batch_id=") and n.split("=", 1)[1].isdigit()]
-    committed = _latest_batch_id(spark, f"{checkpoint.rstrip('/')}/commits")
-    if committed is not None and (not ids or max(ids) < committed):
-        raise RuntimeError(
-            f"checkpoint {checkpoint} has committed batch {committed} but {log_path} lacks it; "
-            "the log was moved or emptied, so start a new checkpoint and log together"
-        )
-    if not ids:
-        return
-    offsets_batch = _latest_batch_id(spark, f"{checkpoint.rstrip('/')}/offsets")
-    if offsets_batch is None or offsets_batch < max(ids):
-        raise RuntimeError(
-            f"{log_path} already holds updates up to batch {max(ids)} from another checkpoint than {checkpoint}; "
-            "publish to a new folder when starting a new checkpoint"
-        )
-
-
 def check_checkpoint_pairing(spark: SparkSession, sink_path: str, checkpoint: str) -> None:
     """Refuse a checkpoint that is not the sink folder's own.
 
