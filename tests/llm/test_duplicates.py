@@ -107,3 +107,10 @@ def test_one_near_copy_stays_whatever_the_ids(spark):
     rows = [(None, texts[0]), (None, texts[1]), (None, texts[2]), (None, texts[3]), (3, texts[0]), (3, texts[0]), (3, texts[4]), (4, texts[4])]
     left = simhash.drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted(map(tuple, left), key=str) == sorted([(3, texts[0]), (None, texts[1]), (None, None), (3, texts[4])], key=str)
+
+
+def test_maps_and_repeated_ids_dont_stop_the_removal_of_copies(spark):
+    rows = [(1, "one two three four", {"a": 1}), (1, "ONE two three four", {"b": 2}), (None, "one two three four", None), (2, "something else altogether here", {})]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, more map<string, int>")
+    assert sorted(r.doc_id for r in exact_dedup.drop_copies(docs).collect()) == [1, 2]
+    assert sorted(r.doc_id for r in simhash.drop_near_copies(docs).collect()) == [1, 2]

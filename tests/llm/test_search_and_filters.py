@@ -29,6 +29,24 @@ def test_nearest_vectors(spark):
     assert vector_search.nearest_vectors(table.where("id < 0"), table.where("id < 0"), 5, "id", "v").collect() == []
 
 
+def test_nearest_vectors_with_text_ids(spark):
+    rows = [("b", [1.0, 2.0]), ("a", [1.0, 2.0]), ("é", [3.0, 0.0]), ("q", [0.0, 1.0])]
+    table = spark.createDataFrame(rows, "id string, v array<double>")
+    found = vector_search.nearest_vectors(table, table.where("id = 'q'"), 2, "id", "v").orderBy("rank").collect()
+    assert [tuple(r) for r in found] == [("q", 1, "a", 2.0), ("q", 2, "b", 2.0)]
+
+
+def test_rules_for_parts_of_a_domain_leave_the_rest(spark):
+    rules = [url_filter.Rule("block", "net", "/es/"), url_filter.Rule("block", "net", "/fr/")]
+    urls = [f"http://site{i}.net/{lang}/{i}" for i in range(60) for lang in ("es", "fr", "en")]
+    urls += [f"http://bad.org/ads/{i}" for i in range(5)] + [f"http://site{i}.net/fr/ads/{i}" for i in range(60)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    verdicts = {r.page_id: r.verdict for r in url_filter.judge_urls(pages, rules).collect()}
+    blocked = {url for i, url in enumerate(urls) if verdicts[i] == "block"}
+    # What mostly stands on blocked pages leads to blocking elsewhere too.
+    assert blocked == {url for url in urls if "/es/" in url or "/fr/" in url or "/ads/" in url}
+
+
 def test_url_rules_and_mining(spark):
     rules = [url_filter.Rule("allow", "com", "/"), url_filter.Rule("block", "example.com", "/en/"), url_filter.Rule("block", "net", "/fr/")]
     urls = [None, "no scheme", "http://", "HTTP://A.Example.COM/en/1?x://y/", "http://example.com", "http://notexample.com/en/1", "http://x.net/fr/#z", "http://x.net?/fr/"]

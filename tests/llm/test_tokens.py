@@ -122,3 +122,9 @@ def test_chat_texts_are_tokenized_before_they_are_brought_together(spark, tokeni
     turns = spark.createDataFrame([(1, 0, "user", "text")], "conv_id long, turn int, role string, text string")
     plan = chat_format.format_chats(turns, tokenizer_path)._jdf.queryExecution().executedPlan().toString()
     assert "prepare(" in plan[plan.index("Exchange hashpartitioning(conv_id") :]
+
+
+def test_chats_with_text_ids(spark, tokenizer_path):
+    turns = spark.createDataFrame([("x", 0, "user", "Hello."), ("x", 1, "assistant", "Yes.")], "conv_id string, turn long, role string, text string")
+    (window,) = chat_format.format_chats(turns, tokenizer_path).collect()
+    assert window.conv_id == "x" and "Hello." in window.text

@@ -21,6 +21,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from turbofleet.llm.word_pieces import read_definition, text_ids, word_ids
 
@@ -154,7 +155,7 @@ def format_chats(turns: DataFrame, tokenizer_path: str, budget: int = 2048, hist
 
     schema = pa.schema(
         [
-            ("conv_id", pa.int64()),
+            ("conv_id", to_arrow_type(turns.schema["conv_id"].dataType)),
             ("window", pa.int32()),
             ("text", pa.string()),
             ("n_tokens", pa.int64()),
@@ -165,5 +166,5 @@ def format_chats(turns: DataFrame, tokenizer_path: str, budget: int = 2048, hist
     role, text = (F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("role", "text"))
     prepared = turns.select("conv_id", "turn", role, text).withColumn("made", prepare("text")).select("conv_id", "turn", "role", "text", "made.*")
     ordered = prepared.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
-    out = "conv_id long, window int, text string, n_tokens long, new_from long, loss array<struct<start: long, stop: long>>"
-    return ordered.select(F.col("conv_id").cast("long"), "role", F.coalesce("escaped", "text"), "tokens").mapInArrow(run, out).withColumn("conv_id", F.col("conv_id").cast(kind))
+    out = f"conv_id {kind}, window int, text string, n_tokens long, new_from long, loss array<struct<start: long, stop: long>>"
+    return ordered.select("conv_id", "role", F.coalesce("escaped", "text"), "tokens").mapInArrow(run, out)

@@ -21,6 +21,7 @@ from dataclasses import dataclass, field
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 INSERT_COST, REROLE_COST, DELETE_COST, TRUNCATED_COST = 2, 2, 3, 1
 BLANK, DUPLICATE, TRUNCATED = "blank", "duplicate", "truncated"
@@ -177,7 +178,7 @@ def repair(turns: DataFrame, id_col: str = "conv_id", order_col: str = "turn") -
     """
     marked = mark_faults(turns, id_col, order_col)
     kind = marked.schema["conv_id"].dataType.simpleString()
-    types = [None, pa.int64(), pa.string(), pa.string(), pa.string(), pa.int64()]
+    types = [to_arrow_type(marked.schema["conv_id"].dataType), pa.int64(), pa.string(), pa.string(), pa.string(), pa.int64()]
     names = ["conv_id", "step", "edit", "role", "text", "cost"]
 
     def rows(conv: object, first: int, edits: list[Edit]) -> list[tuple]:

@@ -17,7 +17,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turbofleet.llm.spread import join_uneven, kept
+from turbofleet.llm.spread import join_uneven, kept, row_hash
 
 #: log2 of the filter's 64-bit words, which bounds its size: a million words are about 50 MB as a broadcast.
 FILTER_WORD_BITS = 20
@@ -83,13 +83,14 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row for each text: the one with the largest id.
 
-    Equal ids are told apart by the other columns, in their order.  Rows are
+    Equal ids are told apart by a hash of the other columns.  Rows are
     compared within each task first, so a text that fills a third of the table
     costs one row per task.
     """
     repeated = _repeated_bits(docs.select(text_digest(F.col(text_col)).alias("_digest")))
-    rows = docs.select(F.struct(F.col(id_col).alias("_id"), F.struct("*").alias("_row")).alias("_ranked"), text_digest(F.col(text_col)).alias("_digest"))
+    rank = F.struct(F.col(id_col).alias("id"), row_hash(docs).alias("hash")).alias("_rank")
+    rows = docs.select(F.struct("*").alias("_row"), rank, text_digest(F.col(text_col)).alias("_digest"))
     probed = _probe(rows, kept(repeated))
-    single = probed.where("not _maybe").select("_ranked")
-    best = probed.where("_maybe").groupBy("_digest").agg(F.max("_ranked").alias("_ranked")).select("_ranked")
-    return single.unionByName(best).select("_ranked._row.*")
+    single = probed.where("not _maybe").select("_row")
+    best = probed.where("_maybe").groupBy("_digest").agg(F.max_by("_row", "_rank").alias("_row")).select("_row")
+    return single.unionByName(best).select("_row.*")

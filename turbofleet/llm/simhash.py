@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turbofleet.llm.components import component_roots
-from turbofleet.llm.spread import join_uneven, kept
+from turbofleet.llm.spread import join_uneven, kept, row_hash
 
 HASH_SEED = 42
 #: Generator of the [23, 12] Golay code: x^11 + x^9 + x^7 + x^6 + x^5 + x + 1.
@@ -175,7 +175,7 @@ def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     Documents without an id stay only where their group has no other.  Where
     several rows of a group bear its smallest id, or none has an id, the one
-    with the smallest fingerprint stays, and of those the last by its columns.
+    with the smallest fingerprint stays, and of those one by a hash of its columns.
     """
     found = kept(_grouped(docs, id_col, text_col, shingle_words, max_distance))
     stay = found.where("_id <=> component_id").groupBy("_group").agg(F.min("_id").alias("_id"), F.min("fp").alias("fp"))
@@ -185,8 +185,8 @@ def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     out = docs.join(named, docs[id_col] == named["_id"], "left_semi")
     if unclear.isEmpty():
         return out
-    rows = docs.select(F.struct("*").alias("_row"), F.col(id_col).alias("_of"))
+    rows = docs.select(F.struct("*").alias("_row"), row_hash(docs).alias("_rank"), F.col(id_col).alias("_of"))
     rows = rows.join(unclear, F.col("_of").eqNullSafe(F.col("_id")), "left_semi")
-    rows = rows.select("_row", "_of", fingerprint_of(F.col(f"_row.{text_col}"), shingle_words).alias("_print"))
+    rows = rows.select("_row", "_rank", "_of", fingerprint_of(F.col(f"_row.{text_col}"), shingle_words).alias("_print"))
     matched = rows.join(stay, F.col("_of").eqNullSafe(F.col("_id")) & (F.col("_print") == F.col("fp")), "left_semi")
-    return out.unionByName(matched.groupBy("_of", "_print").agg(F.max("_row").alias("_row")).select("_row.*"))
+    return out.unionByName(matched.groupBy("_of", "_print").agg(F.max_by("_row", "_rank").alias("_row")).select("_row.*"))

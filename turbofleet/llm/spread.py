@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turbofleet.sources.storage import shared_work_root
@@ -17,6 +17,11 @@ def kept(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def row_hash(df: DataFrame) -> Column:
+    """A hash of a row's columns, but for maps, which have no order."""
+    return F.xxhash64(*(F.col(f"`{f.name}`") for f in df.schema.fields if "map<" not in f.dataType.simpleString()))
+
+
 def join_uneven(rows: DataFrame, lookup: DataFrame, key: str, total: int) -> DataFrame:
     """Join ``rows`` with ``lookup``, which has one row for each ``key`` and, in ``_n``, how many rows hold it.
 

@@ -115,13 +115,16 @@ def judge_urls(pages: DataFrame, rules: list[Rule], id_col: str = "page_id", url
     """One row per page: (id, host, path, rule, verdict).
 
     ``rule`` is null where no listed rule fits; then the mined combinations
-    decide, and a URL with none of them is allowed.  A null URL or one without
+    decide, and a URL with none of them is allowed.  A combination must lead to
+    blocking in ``min_confidence`` of all pages that hold it, where pages without
+    a rule count as not blocked.  A null URL or one without
     ``://`` has an empty host and path and is allowed.
     """
     host, path = url_parts(F.col(url_col))
     parts = pages.select(F.col(id_col).alias("_id"), host.alias("host"), path.alias("path"))
     parts = kept(parts.withColumn("fit", fitting_rule(F.col("host"), F.col("path"), rules)).withColumn("tokens", url_tokens(F.col("host"), F.col("path"))))
-    labelled = parts.where("fit is not null").select("tokens", "fit.verdict")
+    # A page without a rule isn't known to be bad: else all of a domain would be blocked where no rule allows a part of it.
+    labelled = parts.select("tokens", F.coalesce("fit.verdict", F.lit(ALLOW)).alias("verdict"))
     combinations = [] if labelled.isEmpty() else mine_blocking_tokens(labelled, min_support, min_confidence)
     mined = F.when(holds_any(F.col("tokens"), combinations), BLOCK).otherwise(ALLOW)
     return parts.select(F.col("_id").alias(id_col), "host", "path", "fit.rule", F.coalesce("fit.verdict", mined).alias("verdict"))

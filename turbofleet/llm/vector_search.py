@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from turbofleet.llm.spread import kept
 
@@ -88,6 +89,9 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int, id_col: str,
             out.append(np.rint((values - low) / step).astype(np.uint8).tobytes())
         return pa.array(out, pa.binary())
 
+    id_type = stored.schema["id"].dataType
+    arrow_id = to_arrow_type(id_type)
+
     def search(asked_block: pa.Table, block: pa.Table) -> pa.Table:
         found: list[tuple[np.ndarray, ...]] = [(np.zeros(0, np.int64),) * 2 + (np.zeros(0),)]
         if asked_block.num_rows and block.num_rows:
@@ -96,15 +100,17 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int, id_col: str,
             low, step = grids[width]
             near = low + step * np.frombuffer(b"".join(block.column("cells").to_pylist()), np.uint8).reshape(-1, width)
             asked_ids, ids = (t.column("id").to_numpy() for t in (asked_block, block))
+            order = np.unique(ids, return_inverse=True)[1]  # also ids that are texts have an order
             slacks = np.abs(wanted) @ step * 0.5000001
             for at in range(0, len(wanted), BOUNDS_AT_ONCE):
                 bounds = wanted[at : at + BOUNDS_AT_ONCE] @ near.T
                 bounds[asked_ids[at : at + BOUNDS_AT_ONCE, None] == ids[None]] = -np.inf
                 for i, scores in enumerate(bounds, at):
                     if scores.max() > -np.inf:
-                        places, exact_scores = best_of_block(wanted[i], scores, slacks[i], exact, ids, k)
+                        places, exact_scores = best_of_block(wanted[i], scores, slacks[i], exact, order, k)
                         found.append((np.full(len(places), asked_ids[i]), ids[places], exact_scores))
-        return pa.table([pa.array(np.concatenate(c)) for c in zip(*found, strict=True)], names=["query_id", "id", "score"])
+        columns = zip(*found, strict=True)
+        return pa.table([pa.array(np.concatenate(c).tolist(), t) for c, t in zip(columns, (arrow_id, arrow_id, pa.float64()), strict=True)], names=["query_id", "id", "score"])
 
     blocks, query_blocks = (-(-t.count() // size) or 1 for t, size in ((stored, VECTOR_BLOCK), (asked, QUERY_BLOCK)))
     own = lambda n, salt: F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(n))
@@ -113,6 +119,6 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int, id_col: str,
     left = asked.select("id", "vector", F.size("vector").alias("width"), own(query_blocks, 1).alias("query_block"), every(blocks).alias("block"))
     right = stored.select("id", "vector", cells("vector").alias("cells"), F.size("vector").alias("width"), own(blocks, 2).alias("block"))
     right = right.withColumn("query_block", every(query_blocks))
-    met = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(search, "query_id long, id long, score double")
+    met = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(search, f"query_id {id_type.simpleString()}, id {id_type.simpleString()}, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return met.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(id_col), "score")
