@@ -27,7 +27,7 @@ def test_fuzzy_lexicon_equals_edit_distances():
     fuzzy = FuzzyLexicon(terms)
     for _ in range(2000):
         word = "".join(rng.choices("abcd", k=rng.randrange(0, 13)))
-        near = [(distance(word, t), t) for t in terms if distance(word, t) <= edit_limit(t)]
+        near = [(distance(word[1:], t[1:]), t) for t in terms if word[:1] == t[0] and distance(word[1:], t[1:]) <= edit_limit(t)]
         assert sorted(fuzzy.near(word)) == sorted(t for d, t in near if d == min(near)[0])
 
 

@@ -35,13 +35,13 @@ NOT_A_LETTER = re.compile(r"[\W\d_]")
 #: Words before and after a hit that belong to its context.
 CONTEXT = 8
 #: Least log-likelihood gain of a lexicon term.
-MIN_EVIDENCE = 4.0
+MIN_EVIDENCE = 8.0
 #: Characters of a text that are split into words at a time, and words and states that a task remembers.
 BLOCK_CHARS, REMEMBERED = 1 << 18, 500_000
 
 
 def edit_limit(term: str) -> int:
-    """Edits by which a misspelled word may differ from a term; short terms must match."""
+    """Edits by which a misspelled word may differ from a term after its first letter; short terms must match."""
     return 0 if len(term) < 5 else 1 if len(term) < 9 else 2
 
 
@@ -70,10 +70,12 @@ class FuzzyLexicon:
         self.states: list[dict[int, int]] = []
         self.steps: list[dict[str, int]] = []
         self.start = self._number({0: 0})
+        # The first letter must be right, so most words end here.
+        self.steps[self.start] = {letter: self._number({child: 0}) for letter, child in self.children[0].items()}
 
     def _number(self, reached: dict[int, int]) -> int:
         """The number of a state: the trie nodes reached, each with its fewest edits; -1 if there are none."""
-        todo = list(reached)
+        todo = [node for node in reached if node]
         while todo:  # letters that the word lacks
             node = todo.pop()
             edits = reached[node] + 1
@@ -109,9 +111,11 @@ class FuzzyLexicon:
         state = self.start
         for letter in word:
             following = self.steps[state].get(letter)
-            state = self._step(state, letter) if following is None else following
-            if state < 0:
+            if following is None:
+                following = self._step(state, letter) if state != self.start else -1
+            if following < 0:
                 return []
+            state = following
         found = [(edits, self.term[node]) for node, edits in self.states[state].items() if node in self.term and edits <= edit_limit(self.term[node])]
         return [term for edits, term in found if edits == min(found)[0]]
 
