@@ -37,7 +37,7 @@ CONTEXT = 8
 #: Least log-likelihood gain of a lexicon term.
 MIN_EVIDENCE = 8.0
 #: Characters of a text that are split into words at a time, and words and states that a task remembers.
-BLOCK_CHARS, REMEMBERED = 1 << 18, 500_000
+BLOCK_CHARS, REMEMBERED = 1 << 18, 200_000
 
 
 def edit_limit(term: str) -> int:
@@ -108,14 +108,15 @@ class FuzzyLexicon:
         """The terms with the fewest edits, if any is within its limit."""
         if len(self.states) > REMEMBERED:
             self.forget()
-        state = self.start
-        for letter in word:
-            following = self.steps[state].get(letter)
-            if following is None:
-                following = self._step(state, letter) if state != self.start else -1
-            if following < 0:
+        steps = self.steps
+        state = steps[self.start].get(word[:1], -1)
+        if state < 0:
+            return []
+        for letter in word[1:]:
+            following = steps[state].get(letter)
+            state = self._step(state, letter) if following is None else following
+            if state < 0:
                 return []
-            state = following
         found = [(edits, self.term[node]) for node, edits in self.states[state].items() if node in self.term and edits <= edit_limit(self.term[node])]
         return [term for edits, term in found if edits == min(found)[0]]
 
@@ -157,7 +158,10 @@ class _Hits(dict):
     def __missing__(self, word: str) -> tuple[float, bool] | None:
         if len(self) > REMEMBERED:
             self.clear()
-        toxic, clean = self._known(word) if word in self.model.words else (0, 0)
+        if word not in self.model.words and word[0] not in self.fuzzy.children[0]:
+            self[word] = None
+            return None
+        toxic, clean = self._known(word)
         found = evidence(toxic, clean, self.texts) if toxic else 0.0
         misspelled = not found and not clean and word not in MARKS
         if misspelled:
