@@ -73,7 +73,7 @@ def fitting_windows(sizes: np.ndarray, capacity: int) -> np.ndarray:
         if beyond:
             too_few = windows
             if best is None:
-                windows, step = windows + max(step, int(beyond // capacity)), step * 4
+                windows, step = windows + max(step // 2, 1, int(beyond // capacity)), step * 2
                 continue
         else:
             best, fitting = found, windows
