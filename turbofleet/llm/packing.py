@@ -62,22 +62,25 @@ def fitting_windows(sizes: np.ndarray, capacity: int) -> np.ndarray:
     """The window of each piece, with as few windows as it takes that none exceeds ``capacity``.
 
     A window holds at most k pieces that are larger than a (k + 1)-th of it, which
-    tells how many it takes at least.  While that is too few, ever more are added;
-    then the least number that fits is searched between the last two.
+    tells how many it takes at least.  If that is too few, the next number leaves
+    as much room as the fullest window lacked; then the least number that fits is
+    searched from there down.
     """
-    too_few = max(1, -(-int(sizes.sum()) // capacity), *(-(-int((sizes * (k + 1) > capacity).sum()) // k) for k in range(1, 9))) - 1
-    windows, step, best = too_few + 1, 1, None
+    total = int(sizes.sum())
+    too_few = max(1, -(-total // capacity), *(-(-int((sizes * (k + 1) > capacity).sum()) // k) for k in range(1, 9))) - 1
+    windows, up, down, best = too_few + 1, 1, 1, None
     while best is None or windows > too_few:
         found = balanced_windows(sizes, windows)
-        beyond = np.maximum(np.bincount(found, sizes, windows) - capacity, 0).sum()
-        if beyond:
+        fullest = int(np.bincount(found, sizes, windows).max())
+        if fullest > capacity:
             too_few = windows
             if best is None:
-                windows, step = windows + max(step // 2, 1, int(beyond // capacity)), step * 2
+                room = capacity - (fullest - total / windows)
+                windows, up = max(windows + up, int(np.ceil(total / room)) if room > capacity / 2 else 0), up * 2
                 continue
         else:
             best, fitting = found, windows
-        windows = (too_few + fitting) // 2
+        windows, down = max((too_few + fitting) // 2, fitting - down), down * 2
     return best
 
 
