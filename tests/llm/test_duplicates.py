@@ -49,9 +49,19 @@ def test_exact_copies(spark, texts):
 
 
 def test_a_crowded_filter_keeps_results(spark, texts, monkeypatch):
-    monkeypatch.setattr(exact_dedup, "FILTER_WORD_BITS", 1)
-    rows = exact_dedup.mark_copies(documents(spark, texts)).where("kept").count()
-    assert rows == len({(t or "").translate(LOWER) for t in texts})
+    monkeypatch.setattr(exact_dedup, "PART_BITS", 8)
+    monkeypatch.setattr(exact_dedup, "MOST_PARTS_LOG2", 1)
+    different = len({(t or "").translate(LOWER) for t in texts})
+    assert exact_dedup.mark_copies(documents(spark, texts)).where("kept").count() == different
+    assert exact_dedup.drop_copies(documents(spark, texts)).count() == different
+
+
+def test_the_filter_passes_few_texts_without_a_copy(spark):
+    keys = spark.range(100_000).selectExpr("sha2(string(id), 256) as _key")
+    copies = spark.range(1000).selectExpr("sha2(string(id), 256) as _key")
+    repeated = exact_dedup._filter(keys.unionByName(copies), 101_000, set_by=2)
+    assert exact_dedup._probe(copies, "_key", repeated).where("_maybe").count() == 1000
+    assert 1000 <= exact_dedup._probe(keys, "_key", repeated).where("_maybe").count() <= 1000 + 0.015 * 100_000
 
 
 def test_repeated_rows_leave_one(spark):

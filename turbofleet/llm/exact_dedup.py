@@ -5,13 +5,15 @@ counts as empty.  The first pass marks the filter bits that more than one
 document sets.  The second pass probes that filter: a document with a bit that
 nobody else sets is certainly the only one of its kind and passes straight
 through, so only documents that may be repeated are shuffled and grouped by
-their digest.  A crowded filter costs more shuffling, never a wrong result.
+their digest.  The filter grows with the number of documents up to a limit;
+beyond it more documents are shuffled, and the result stays the same.
 
 Everything is built from Spark's own functions.
 """
 
 from __future__ import annotations
 
+import math
 import string
 
 from pyspark.sql import Column, DataFrame
@@ -19,8 +21,12 @@ from pyspark.sql import functions as F
 
 from turbofleet.llm.spread import join_uneven, kept, row_hash
 
-#: log2 of the filter's 64-bit words, which bounds its size: a million words are about 50 MB as a broadcast.
-FILTER_WORD_BITS = 20
+#: Filter bits for each document: at most some 1.5 % of the documents without a copy are then shuffled too.
+BITS_PER_DOCUMENT = 16
+#: Bits of one part of the filter, which is one of Spark's bitmaps of 4 KB.
+PART_BITS = 32768
+#: log2 of the most parts: 256 MB as a broadcast, enough for 130 million documents; a billion have most of theirs shuffled.
+MOST_PARTS_LOG2 = 16
 
 
 def text_digest(text: Column) -> Column:
@@ -29,33 +35,28 @@ def text_digest(text: Column) -> Column:
     return F.sha2(lowered.cast("binary"), 256)
 
 
-def _filter_slot(digest: Column) -> dict[str, Column]:
-    """The filter word of a digest and its two different bits in that word."""
-    h = F.xxhash64(digest)
-    first = h.bitwiseAND(63)
-    second = F.pmod(first + 1 + F.pmod(F.shiftrightunsigned(h, 6).bitwiseAND(0xFFFF), F.lit(63)), F.lit(64))
-    return {"_word": F.shiftrightunsigned(h, 64 - FILTER_WORD_BITS), "_bits": F.array(first, second)}
-
-
-def _repeated_bits(digests: DataFrame) -> DataFrame:
-    """First pass: per filter word, the bits that at least two rows set."""
-    return (
-        digests.select(*(c.alias(n) for n, c in _filter_slot(F.col("_digest")).items()))
-        .select("_word", F.explode("_bits").alias("_bit"))
-        .groupBy("_word", "_bit")
-        .agg(F.count("*").alias("_n"))
-        .where("_n > 1")
-        .groupBy("_word")
-        .agg(F.expr("bit_or(shiftleft(1L, int(_bit)))").alias("_repeated"))
-    )
+def _places(key: Column, parts_log2: int) -> dict[str, Column]:
+    """The filter part of a key and its two bits there."""
+    h = F.xxhash64(key)
+    first, second = (F.pmod(F.shiftrightunsigned(h, shift), F.lit(PART_BITS)) for shift in (0, 20))
+    return {"_part": F.shiftrightunsigned(h, 64 - parts_log2), "_places": F.array(first, second)}
+
 
+def _filter(keys: DataFrame, documents: int, set_by: int) -> tuple[DataFrame, int]:
+    """The bits that at least ``set_by`` of the ``_key`` values set, by part, and log2 of the number of parts."""
+    parts_log2 = min(MOST_PARTS_LOG2, max(1, math.ceil(math.log2(max(documents, 1) * BITS_PER_DOCUMENT / PART_BITS))))
+    bits = keys.select(*(c.alias(n) for n, c in _places(F.col("_key"), parts_log2).items())).select("_part", F.explode("_places").alias("_place"))
+    often = bits.groupBy("_part", "_place").agg(F.count("*").alias("_n")).where(F.col("_n") >= set_by)
+    return kept(often.groupBy("_part").agg(F.bitmap_construct_agg("_place").alias("_bitmap"))), parts_log2
 
-def _probe(rows: DataFrame, repeated: DataFrame) -> DataFrame:
-    """Second pass: ``_maybe`` is false where the row's text certainly occurs once."""
-    both = F.expr("shiftleft(1L, int(_bits[0])) | shiftleft(1L, int(_bits[1]))")
-    probed = rows.withColumns(_filter_slot(F.col("_digest"))).join(F.broadcast(repeated), "_word", "left")
-    hit = F.coalesce(F.col("_repeated").bitwiseAND(both) == both, F.lit(False))
-    return probed.withColumn("_maybe", hit).drop("_word", "_bits", "_repeated")
+
+def _probe(rows: DataFrame, key: str, found: tuple[DataFrame, int]) -> DataFrame:
+    """``rows`` with ``_maybe``: false where the filter certainly lacks the row's key."""
+    bitmaps, parts_log2 = found
+    is_set = "(shiftright(int(conv(hex(substring(_bitmap, int(_places[{0}] div 8) + 1, 1)), 16, 10)), int(_places[{0}] % 8)) & 1) = 1"
+    probed = rows.withColumns(_places(F.col(key), parts_log2)).join(F.broadcast(bitmaps), "_part", "left")
+    both = F.coalesce(F.expr(is_set.format(0)) & F.expr(is_set.format(1)), F.lit(False))
+    return probed.withColumn("_maybe", both).drop("_part", "_places", "_bitmap")
 
 
 def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -66,11 +67,12 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     An empty table gives an empty result; other columns are ignored.
     """
     digests = kept(docs.select(F.col(id_col).alias("_id"), text_digest(F.col(text_col)).alias("_digest")))
-    probed = _probe(digests, _repeated_bits(digests))
+    total = digests.count()
+    probed = _probe(digests, "_digest", _filter(digests.select(F.col("_digest").alias("_key")), total, set_by=2))
     single = probed.where("not _maybe").select("_id", "_digest", F.col("_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"))
     maybe = probed.where("_maybe").drop("_maybe")
     groups = maybe.groupBy("_digest").agg(F.max("_id").alias("keep_id"), F.count("*").alias("group_size"), F.count("*").alias("_n"))
-    grouped = join_uneven(maybe, groups, "_digest", digests.count())
+    grouped = join_uneven(maybe, groups, "_digest", total)
     return single.unionByName(grouped).select(
         F.col("_id").alias(id_col),
         "keep_id",
@@ -83,14 +85,21 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row for each text: the one with the largest id.
 
-    Equal ids are told apart by a hash of the other columns.  Rows are
-    compared within each task first, so a text that fills a third of the table
-    costs one row per task.
+    Equal ids are told apart by a hash of the other columns.  The rows that stay
+    are found by ids and digests alone and marked in a second filter, so rows
+    that go are dropped where they are read and their texts are not shuffled.
     """
-    repeated = _repeated_bits(docs.select(text_digest(F.col(text_col)).alias("_digest")))
+    digest = text_digest(F.col(text_col)).alias("_digest")
     rank = F.struct(F.col(id_col).alias("id"), row_hash(docs).alias("hash")).alias("_rank")
-    rows = docs.select(F.struct("*").alias("_row"), rank, text_digest(F.col(text_col)).alias("_digest"))
-    probed = _probe(rows, kept(repeated))
+    keys = kept(docs.select(digest, rank))
+    total = keys.count()
+    repeated = _filter(keys.select(F.col("_digest").alias("_key")), total, set_by=2)
+    best = _probe(keys, "_digest", repeated).where("_maybe").groupBy("_digest").agg(F.max("_rank").alias("_rank"))
+    staying = _filter(best.select(F.struct("_digest", "_rank").alias("_key")), total, set_by=1)
+
+    probed = _probe(docs.select(F.struct("*").alias("_row"), rank, digest), "_digest", repeated)
     single = probed.where("not _maybe").select("_row")
-    best = probed.where("_maybe").groupBy("_digest").agg(F.max_by("_row", "_rank").alias("_row")).select("_row")
-    return single.unionByName(best).select("_row.*")
+    maybe = probed.where("_maybe").select("_row", "_rank", "_digest", F.struct("_digest", "_rank").alias("_key"))
+    # The few others that pass the second filter by chance, and repeated rows, go here.
+    chosen = _probe(maybe, "_key", staying).where("_maybe").groupBy("_digest").agg(F.max_by("_row", "_rank").alias("_row")).select("_row")
+    return single.unionByName(chosen).select("_row.*")
