@@ -19,8 +19,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 from turbofleet.llm.spread import kept
 
 CELLS = 256
-#: Vectors and queries that meet at a time.
-VECTOR_BLOCK, QUERY_BLOCK = 8192, 1024
+#: Vectors and queries that meet at a time.  Each vector is sent once to every block of queries.
+VECTOR_BLOCK, QUERY_BLOCK = 8192, 8192
 #: Queries whose bounds are held at once.
 BOUNDS_AT_ONCE = 128
 
