@@ -4,6 +4,7 @@ Jobs
   publish        raw cycle files -> one JSON message per accepted reading, to Kafka or a topic folder
   ingest         message stream -> Silver (runs until stopped; --trigger available-now to catch up and stop)
   backfill       every message already on the topic -> Silver, in one bounded run
+  repair-history add to Silver the readings that the topic has and Silver lacks
   refresh-gold   Silver -> gated Gold rebuild and verification
   gold-stream    Silver -> Gold kept incrementally (only new Silver files are read)
   verify-gold    read Gold back and report its row count; fails when it is empty
@@ -98,6 +99,20 @@ def _ingest(spark: SparkSession, args: argparse.Namespace, backfill: bool = Fals
         run_until_one_ends(queries)
 
 
+def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    from turbofleet.plans.repair_history import repair_history
+    from turbofleet.schemas import BROKER_RECORD_SCHEMA
+    from turbofleet.sources.broker import read_kafka
+
+    if args.topic_folder:
+        messages = spark.read.schema(BROKER_RECORD_SCHEMA).parquet(args.topic_folder)
+    elif args.servers:
+        messages = read_kafka(spark, args.servers, args.topic)
+    else:
+        raise SystemExit("give --servers (Kafka) or --topic-folder (recorded broker records)")
+    print(f"Readings added: {repair_history(messages, args.silver).count()}")
+
+
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     from turbofleet.plans.refresh import refresh_gold
 
@@ -173,6 +188,10 @@ def build_parser() -> argparse.ArgumentParser:
             p.add_argument("--console", action="store_true", help="also print each micro-batch")
             p.add_argument("--console-rows", type=int, default=PREVIEW_ROWS, help="rows printed of each micro-batch")
 
+    p = jobs.add_parser("repair-history", help="add to Silver what only the topic has")
+    topic_args(p)
+    p.add_argument("--silver", required=True)
+
     p = jobs.add_parser("refresh-gold", help="Silver -> Gold behind quality gates")
     p.add_argument("--silver", required=True)
     p.add_argument("--gold", required=True)
@@ -202,6 +221,7 @@ JOBS = {
     "publish": _publish,
     "ingest": _ingest,
     "backfill": lambda spark, args: _ingest(spark, args, backfill=True),
+    "repair-history": _repair,
     "refresh-gold": _refresh,
     "gold-stream": _gold_stream,
     "verify-gold": _verify,

@@ -54,6 +54,20 @@ def clean_readings(silver: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) ->
     return once.withColumn("anomaly_status", anomaly_label(rules)).select(*SILVER_COLUMNS)
 
 
+def readings_not_stored(readings: DataFrame, silver: DataFrame) -> DataFrame:
+    """Decoded messages whose (engine_id, cycle) no row of ``silver`` has, each pair once, as sent last.
+
+    ``readings`` also have the broker's timestamp, topic, partition and offset,
+    which decide in this order.  Messages without an engine or a cycle are left out.
+    """
+    sent = [c for c in readings.columns if c not in ("engine_id", "cycle")]
+    order = ["timestamp", "topic", "partition", "offset"]
+    newest = F.max(F.struct(*order, *(c for c in sent if c not in order))).alias("_row")
+    once = readings.where(has_keys()).groupBy("engine_id", "cycle").agg(newest)
+    stored = silver.where(has_keys()).select("engine_id", "cycle").distinct()
+    return once.join(stored, ["engine_id", "cycle"], "left_anti").select("engine_id", "cycle", "_row.*")
+
+
 def condition_scores(silver: DataFrame) -> DataFrame:
     """Every reading's channels as standard deviations from the mean of its operating condition.
 

@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turbofleet.functions.labels import DEFAULT_RULES, with_limit
-from turbofleet.operators import audits, forecast, history, joint_scores, raw, summary, views, wear
+from turbofleet.operators import audits, forecast, history, joint_scores, raw, summary, views, warning_limits as limits, wear
 from turbofleet.operators.messages import decode_messages, encode_messages, quarantine_messages
 from turbofleet.plans.clean_history import rebuild_clean_history
 from turbofleet.plans.dashboard import refresh_dashboard
 from turbofleet.plans.end_to_end import PipelinePaths, text_to_gold
 from turbofleet.plans.percentiles import add_daily_summaries, monthly_percentiles
 from turbofleet.plans.refresh import refresh_gold
+from turbofleet.plans.repair_history import repair_history
 from turbofleet.schemas import ALL_CHANNELS, HIGH_TEMPERATURE
 from turbofleet.sources import tables
 from turbofleet.sources.gold import read_gold, verify_gold
@@ -103,6 +104,11 @@ def survival_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return wear.survival_curves(tables.read_cycle_lines(spark, data_dir))
 
 
+def warning_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The limit of each sensor and operating condition that best tells engines near failure from others."""
+    return limits.warning_limits(tables.read_cycle_lines(spark, data_dir))
+
+
 # Messages -----------------------------------------------------------------
 
 
@@ -277,6 +283,15 @@ def clean_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return rebuild_clean_history(spark, tables.processed_readings_path(data_dir), f"{root}/clean", f"{root}/set-aside")
 
 
+def history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings that the topic has and the stored history lacked, as added to it.
+
+    They are written to a folder of their own, as the data folder is only read.
+    """
+    repairs = new_work_dir(spark, "history-repairs")
+    return repair_history(tables.read_messages(spark, data_dir), tables.processed_readings_path(data_dir), repairs)
+
+
 def channel_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly percentiles of each channel from daily summaries, which are stored first."""
     summaries = new_work_dir(spark, "daily-summaries")

@@ -56,6 +56,14 @@ def read_kafka_stream(
     return reader.load()
 
 
+def read_kafka(spark: SparkSession, servers: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Every message that the topic holds now, as a table of broker records."""
+    reader = spark.read.format("kafka")
+    for k, v in kafka_source_options(servers, topic, "earliest", None).items():
+        reader = reader.option(k, v)
+    return reader.load()
+
+
 def write_kafka(messages: DataFrame, servers: str, topic: str = DEFAULT_TOPIC) -> None:
     """Publish one keyless message per row of ``messages`` (a ``value`` column)."""
     writer = messages.select(F.col("value").cast("binary").alias("value")).write.format("kafka")

@@ -19,7 +19,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from turbofleet.schemas import BROKER_RECORD_SCHEMA, SILVER_SCHEMA
+from turbofleet.schemas import BROKER_RECORD_SCHEMA
+from turbofleet.sources.silver import read_silver
 
 CYCLE_LINES_SCHEMA = T.StructType(
     [
@@ -51,7 +52,7 @@ def read_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_processed_readings(spark: SparkSession, folder: str) -> DataFrame:
     """The stored Silver history under its fixed schema."""
-    return spark.read.schema(SILVER_SCHEMA).parquet(table_path(folder, PROCESSED_READINGS))
+    return read_silver(spark, table_path(folder, PROCESSED_READINGS), missing_ok=False)
 
 
 def processed_readings_path(folder: str) -> str:
