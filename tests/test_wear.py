@@ -51,6 +51,17 @@ def test_wear_onset_of_odd_engines(spark):
     assert next(r for r in found if r.engine_id == 4)[3:] == (1.0, 3.0, 1.0)
 
 
+@pytest.mark.parametrize("block_cycles", [65536, 3])
+def test_wear_onset_of_channels_with_values_at_other_cycles(spark, block_cycles):
+    # Made-up temperature, pressure, rpm and fuel flow of one engine; its last reading is stored twice.
+    values = [(1.0, 7.0, None, None), (1.0, 7.0, None, None), (5.0, 7.0, None, None), (5.0, None, math.nan, None), *[(None, None, 2.0, None)] * 3, *[(None, None, 8.0, None)] * 2]
+    rows = [(1, min(i, 8), None, None, None, *channels, "NORMAL", datetime(2026, 9, 1)) for i, channels in enumerate(values, 1)]
+    found = wear.wear_onset(spark.createDataFrame(rows, SILVER_SCHEMA), block_cycles).collect()
+    onsets = {r.channel: tuple(r)[2:] for r in found}
+    assert len(found) == 2 and onsets == {"temperature_sensor": pytest.approx((3, 1.0, 5.0, 1.0)), "rpm_sensor": pytest.approx((8, 2.0, 8.0, 1.0))}
+    assert not wear.wear_onset(spark.createDataFrame([], SILVER_SCHEMA), block_cycles).collect()
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_survival_curves_match_reference_sql(spark, request, folder):
     data_dir = request.getfixturevalue(folder)

@@ -7,7 +7,7 @@ than its cycles.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from turbofleet.operators.history import GAP_BLOCK_CYCLES, has_keys, is_finite
@@ -28,48 +28,64 @@ def wear_onset(silver: DataFrame, block_cycles: int = GAP_BLOCK_CYCLES) -> DataF
 
     Every split is judged from running sums.  These run within blocks of cycles,
     which start from the totals of the blocks before, so a long-lived engine is
-    spread over many tasks.
+    spread over many tasks.  A cycle's channels share one row until the best
+    splits of its block are known, as every row is sorted and shuffled.
     """
     rows = silver.where(has_keys()).select("engine_id", "cycle", F.floor(F.col("cycle") / block_cycles).alias("block"), *(F.when(is_finite(c), F.col(c)).alias(c) for c in CHANNELS))
 
-    def by_channel(keys: list[str], measures: dict) -> DataFrame:
-        parts = [F.struct(F.lit(c).alias("channel"), *(of(c).alias(name) for name, of in measures.items())).alias(c) for c in CHANNELS]
-        return rows.groupBy(*keys).agg(*parts).select(*keys, F.inline(F.array(*CHANNELS))).where("n > 0")
+    def measured(keys: list[str], measures: dict) -> DataFrame:
+        """One column for each measure and channel, such as ``rpm_sensor_total``."""
+        return rows.groupBy(*keys).agg(*(of(c).alias(f"{c}_{name}") for name, of in measures.items() for c in CHANNELS))
 
-    blocks = by_channel(["engine_id", "block"], {"n": F.count, "total": F.sum, "variance": F.var_pop, "least": F.min, "greatest": F.max})
-    engine = Window.partitionBy("engine_id", "channel")
-    before = engine.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumns({"all_n": F.sum("n").over(engine), "mean": F.sum("total").over(engine) / F.sum("n").over(engine)})
-    off_mean = F.col("n") * (F.col("variance") + F.pow(F.col("total") / F.col("n") - F.col("mean"), 2))
-    starts = blocks.select(
-        "engine_id", "channel", "block", "all_n", "mean",
-        F.sum(off_mean).over(engine).alias("spread"),
-        (F.min("least").over(engine) < F.max("greatest").over(engine)).alias("varies"),
-        F.coalesce(F.sum("n").over(before), F.lit(0)).alias("n_before"),
-        F.coalesce(F.sum("total").over(before), F.lit(0.0)).alias("total_before"),
-    )
-
-    cycles = by_channel(["engine_id", "block", "cycle"], {"n": F.count, "total": F.sum})
-    block = Window.partitionBy("engine_id", "channel", "block")
+    blocks = measured(["engine_id", "block"], {"n": F.count, "total": F.sum, "variance": F.var_pop, "least": F.min, "greatest": F.max})
+    engine = Window.partitionBy("engine_id")
+    starts = blocks.withColumns({f"{c}_mean": F.try_divide(F.sum(f"{c}_total").over(engine), F.sum(f"{c}_n").over(engine)) for c in CHANNELS})
+    starts = starts.select("engine_id", "block", *(column for c in CHANNELS for column in _block_start(c, engine)))
+
+    cycles = measured(["engine_id", "block", "cycle"], {"n": F.count, "total": F.sum})
+    block = Window.partitionBy("engine_id", "block")
     earlier = block.orderBy("cycle").rowsBetween(Window.unboundedPreceding, -1)
-    sums = cycles.withColumns({"n_inside": F.coalesce(F.sum("n").over(earlier), F.lit(0)), "total_inside": F.coalesce(F.sum("total").over(earlier), F.lit(0.0))})
-    splits = sums.join(starts.where("varies"), ["engine_id", "channel", "block"]).withColumn("left", F.col("n_before") + F.col("n_inside")).where(F.col("left") > 0)
-    right, shift = F.col("all_n") - F.col("left"), F.col("total_before") + F.col("total_inside") - F.col("left") * F.col("mean")
-    judged = splits.select(
-        "engine_id", "channel", "block",
-        F.col("cycle").alias("onset_cycle"),
-        (F.col("mean") + shift / F.col("left")).alias("mean_before"),
-        (F.col("mean") - shift / right).alias("mean_after"),
-        (shift * shift * F.col("all_n") / (F.col("left") * right) / F.col("spread")).alias("explained"),
-    )
+    inside = {f"{c}_{name}_inside": F.coalesce(F.sum(f"{c}_{name}").over(earlier), F.lit(0)) for name in ("n", "total") for c in CHANNELS}
+    splits = cycles.withColumns(inside).join(starts, ["engine_id", "block"])
+    judged = splits.select("engine_id", "block", "cycle", *(column for c in CHANNELS for column in _judged_split(c)))
     # The best of each block are few, so that an engine's best are found among few rows.
-    best = _near_best(_near_best(judged, block), engine)
+    near = [F.when(F.col(f"{c}_explained") >= F.max(f"{c}_explained").over(block) - TIE, _as_row(c)).alias(c) for c in CHANNELS]
+    best = judged.select("engine_id", *near).select("engine_id", F.inline(F.array_compact(F.array(*CHANNELS))))
+    channel = Window.partitionBy("engine_id", "channel")
+    best = best.withColumn("_best", F.max("explained").over(channel)).where(F.col("explained") >= F.col("_best") - TIE)
     first = F.min(F.struct("onset_cycle", "mean_before", "mean_after", "explained")).alias("first")
     return best.groupBy("engine_id", "channel").agg(first).select("engine_id", "channel", "first.*")
 
 
-def _near_best(splits: DataFrame, among: Window) -> DataFrame:
-    return splits.withColumn("_best", F.max("explained").over(among)).where(F.col("explained") >= F.col("_best") - TIE).drop("_best")
+def _block_start(c: str, engine: WindowSpec) -> list[Column]:
+    """What a block needs to know of channel ``c`` in the engine's other blocks; ``spread`` is NULL if all values are equal."""
+    n, total, mean = F.col(f"{c}_n"), F.col(f"{c}_total"), F.col(f"{c}_mean")
+    before = engine.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    off_mean = n * (F.col(f"{c}_variance") + F.pow(F.try_divide(total, n) - mean, 2))
+    varies = F.min(f"{c}_least").over(engine) < F.max(f"{c}_greatest").over(engine)
+    return [
+        mean,
+        F.sum(n).over(engine).alias(f"{c}_all_n"),
+        F.when(varies, F.sum(off_mean).over(engine)).alias(f"{c}_spread"),
+        F.coalesce(F.sum(n).over(before), F.lit(0)).alias(f"{c}_n_before"),
+        F.coalesce(F.sum(total).over(before), F.lit(0.0)).alias(f"{c}_total_before"),
+    ]
+
+
+def _judged_split(c: str) -> list[Column]:
+    """Both means of channel ``c`` and the share that the split explains; NULL where the cycle does not split its values."""
+    mean, left = F.col(f"{c}_mean"), F.col(f"{c}_n_before") + F.col(f"{c}_n_inside")
+    right, shift = F.col(f"{c}_all_n") - left, F.col(f"{c}_total_before") + F.col(f"{c}_total_inside") - left * mean
+    splits = (F.col(f"{c}_n") > 0) & (left > 0)
+    return [
+        F.when(splits, mean + shift / left).alias(f"{c}_mean_before"),
+        F.when(splits, mean - shift / right).alias(f"{c}_mean_after"),
+        F.when(splits, shift * shift * F.col(f"{c}_all_n") / (left * right) / F.col(f"{c}_spread")).alias(f"{c}_explained"),
+    ]
+
+
+def _as_row(c: str) -> Column:
+    return F.struct(F.lit(c).alias("channel"), F.col("cycle").alias("onset_cycle"), *(F.col(f"{c}_{name}").alias(name) for name in ("mean_before", "mean_after", "explained")))
 
 
 def file_group() -> Column:
